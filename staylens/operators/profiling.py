@@ -37,33 +37,37 @@ def missing_profile(df: DataFrame) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of ``columns`` on pairwise-complete rows.
 
-    Uses regr_sxy / sqrt(regr_sxx · regr_syy), which skips rows where either
-    value is null and yields null (not an error) for a constant column or
-    fewer than two rows.  Only the upper triangle is aggregated.
+    Each row is unpivoted into one (pair, x, y) row per unordered pair, and a
+    small aggregate of regr_sxy / sqrt(regr_sxx · regr_syy) runs per pair.
+    The regr_* functions skip rows where either value is null and give null
+    (not an error) for a constant column or fewer than two rows.  Map-side
+    partial aggregation leaves one row per pair and task to shuffle, and the
+    narrow aggregate keeps whole-stage code generation small.
     """
     cols = list(columns)
     vals = {c: nan_to_null(F.col(c).cast("double")) for c in cols}
-    exprs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            tag = f"{i}_{cols.index(b)}"
-            exprs += [
-                F.regr_sxy(vals[b], vals[a]).alias(f"sxy_{tag}"),
-                F.regr_sxx(vals[b], vals[a]).alias(f"sxx_{tag}"),
-                F.regr_syy(vals[b], vals[a]).alias(f"syy_{tag}"),
-                F.regr_count(vals[b], vals[a]).alias(f"n_{tag}"),
-            ]
-    row = df.agg(*exprs)
-    entries = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            tag = f"{lo}_{hi}"
-            denom = F.sqrt(F.col(f"sxx_{tag}") * F.col(f"syy_{tag}"))
-            r = F.when((F.col(f"n_{tag}") >= 2) & (denom > 0), F.col(f"sxy_{tag}") / denom)
-            r = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
-            entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
-    return row.select(F.explode(F.array(*entries)).alias("e")).select("e.col_a", "e.col_b", "e.r")
+    pairs = [
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), vals[a].alias("x"), vals[b].alias("y"))
+        for i, a in enumerate(cols)
+        for b in cols[i:]
+    ]
+    long = df.select(F.explode(F.array(*pairs)).alias("p")).select("p.col_a", "p.col_b", "p.x", "p.y")
+    sums = long.groupBy("col_a", "col_b").agg(
+        F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+        F.regr_count("y", "x").alias("n"),
+    )
+    denom = F.sqrt(F.col("sxx") * F.col("syy"))
+    r = F.when((F.col("n") >= 2) & (denom > 0), F.col("sxy") / denom)
+    r = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
+    both = F.array(
+        F.struct(F.col("col_a"), F.col("col_b"), r.alias("r")),
+        F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), r.alias("r")),
+    )
+    # Self-pairs would appear twice; keep the first orientation only.
+    oriented = F.when(F.col("col_a") == F.col("col_b"), F.slice(both, 1, 1)).otherwise(both)
+    return sums.select(F.explode(oriented).alias("e")).select("e.col_a", "e.col_b", "e.r")
 
 
 def column_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -102,12 +102,18 @@ def top_reviewers(spark: SparkSession, base_dir: str, top: int = 100) -> DataFra
 
 
 def area_reviewers_approx(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Exact reviews and approximate distinct guests (HyperLogLog++) per area."""
-    rev = tables.reviews(spark, base_dir).select("review_id", "listing_id", "reviewer_id")
+    """Exact reviews and approximate distinct guests (HyperLogLog++) per area.
+
+    Reviews are de-duplicated by ``review_id`` first (rows with one id are
+    copies), so the exact count is a plain count.  Mixing an exact distinct
+    count with the sketch in one aggregate would make Spark build a sketch
+    per (area, review) pair; this way there is one sketch per area and task.
+    """
+    rev = distinct_reviews(tables.reviews(spark, base_dir).select("review_id", "listing_id", "reviewer_id"))
     areas = tables.listings(spark, base_dir).select(F.col("id").alias("listing_id"), "neighbourhood")
     joined = rev.join(areas, "listing_id", "inner")
     return joined.groupBy("neighbourhood").agg(
-        F.countDistinct("review_id").alias("reviews"),
+        F.count(F.lit(1)).alias("reviews"),
         F.approx_count_distinct("reviewer_id", rsd).alias("reviewers"),
     )
 
