@@ -48,6 +48,8 @@ REPORTS: dict[str, Report] = {
     "price_extent": market.price_extent,
     "superhost_prices": market.superhost_prices,
     "host_portfolios": market.host_portfolios,
+    "license_coverage": market.license_coverage,
+    "amenity_frequencies": market.amenity_frequencies,
     # calendar
     "calendar_enrich": calendar_reports.calendar_enrich,
     "daily_availability": calendar_reports.daily_availability,

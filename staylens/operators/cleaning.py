@@ -102,8 +102,12 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
 
 def distinct_by_key(df: DataFrame, key: Iterable[str]) -> DataFrame:
-    """One row per key, for feeds whose rows with equal keys are copies.
+    """One row per key, for feeds whose rows with equal keys are exact copies.
 
-    Cheaper than comparing every column: the shuffle hashes only the key.
+    Rows are hash-partitioned by the key only, then exact copies are removed
+    with a hash aggregate over all columns; that aggregate is satisfied by the
+    key partitioning, so there is a single shuffle, and later aggregations or
+    joins keyed by the same columns reuse it.  (Keeping the first row per key
+    instead would need a sort-based aggregate for text columns.)
     """
-    return df.dropDuplicates(list(key))
+    return df.repartition(*key).dropDuplicates()

@@ -1,15 +1,15 @@
 """Review text operators: language detection, lexicon sentiment, word counts.
 
 Text is tokenised with built-in regular expressions into lower-cased letter
-runs; lookups against the small reference tables (word profiles, lexicon,
-stop words) are size-checked broadcast joins, so the token stream is never
-shuffled.  Per-review results are grouped by ``review_id``, the key the
-review table is already de-duplicated on, so that grouping reuses the
-de-duplication shuffle.
+runs.  The small reference tables (word profiles, lexicon, stop words) are joined
+as size-checked broadcasts, so the exploded token stream is never shuffled;
+per-review sums group by ``review_id``, the key reviews are already
+partitioned by after de-duplication, so those aggregates run in place.
 """
 
 from __future__ import annotations
 
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -18,6 +18,8 @@ from staylens.functions.text import tokens
 from staylens.operators.broadcast import sized_broadcast
 
 UNDETERMINED = "und"
+# Languages are packed below this power of two next to their score.
+_RANK_SPAN = 1 << 20
 # Words that flip the valence of a lexicon word within the next three tokens.
 NEGATORS = ["not", "no", "never"]
 NEGATION_FACTOR = -0.74
@@ -25,30 +27,51 @@ NEGATION_FACTOR = -0.74
 COMPOUND_ALPHA = 15.0
 
 
-def detect_language(reviews: DataFrame, profiles: DataFrame, text_col: str = "comments") -> DataFrame:
-    """Best-matching language per review: (review_id, language, score).
+def detect_language(
+    reviews: DataFrame, profiles: DataFrame, text_col: str = "comments", keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Best-matching language per review: (review_id, language, score, *keep).
 
     A language scores the sum of its profile weights over the review's token
     occurrences; the highest positive score wins, ties to the smaller code.
-    Reviews with no matching token get 'und' and score 0.
+    Reviews with no matching token get 'und' and score 0.  Columns named in
+    ``keep`` are carried from ``reviews``.
+
+    Tokens are exploded and joined to the (size-checked, broadcast) profiles;
+    scores are summed per (review, language) and the winner is the maximum
+    of one packed number, score · 2^20 minus the language's rank, so every
+    aggregate is a hash aggregate.  When ``reviews`` is partitioned by
+    ``review_id`` (as after de-duplication) none of this shuffles.
     """
-    weights = sized_broadcast(profiles.dropDuplicates(["language", "word"]).select("word", "language", "weight"))
+    distinct_profiles = profiles.dropDuplicates(["language", "word"])
+    ranks = distinct_profiles.select("language").distinct().withColumn(
+        "_lang_rank", F.row_number().over(Window.orderBy("language")) - 1
+    )
+    weights = sized_broadcast(
+        distinct_profiles.join(ranks, "language").select("word", "_lang_rank", "weight")
+    )
     toks = reviews.select("review_id", F.explode(tokens(text_col)).alias("word"))
     scored = (
         toks.join(weights, "word", "inner")
-        .groupBy("review_id", "language")
+        .groupBy("review_id", "_lang_rank")
         .agg(F.sum("weight").alias("score"))
         .where(F.col("score") > 0)
     )
-    best = scored.groupBy("review_id").agg(F.min(F.struct((-F.col("score")).alias("neg"), F.col("language"))).alias("b"))
-    best = best.select("review_id", F.col("b.language").alias("language"), (-F.col("b.neg")).alias("score"))
+    packed = F.col("score") * F.lit(_RANK_SPAN) + (F.lit(_RANK_SPAN - 1) - F.col("_lang_rank"))
+    best = scored.groupBy("review_id").agg(F.max(packed).alias("_packed")).select(
+        "review_id",
+        F.floor(F.col("_packed") / F.lit(_RANK_SPAN)).cast("long").alias("score"),
+        (F.lit(_RANK_SPAN - 1) - F.pmod(F.col("_packed"), F.lit(_RANK_SPAN))).alias("_lang_rank"),
+    )
+    best = best.join(F.broadcast(ranks), "_lang_rank").select("review_id", "language", "score")
     return (
-        reviews.select("review_id")
+        reviews.select("review_id", *keep)
         .join(best, "review_id", "left")
         .select(
             "review_id",
             F.coalesce("language", F.lit(UNDETERMINED)).alias("language"),
             F.coalesce("score", F.lit(0)).cast("long").alias("score"),
+            *keep,
         )
     )
 
@@ -65,13 +88,21 @@ def negation_flags(toks):
     )
 
 
-def sentiment_scores(reviews: DataFrame, lexicon: DataFrame, text_col: str = "comments") -> DataFrame:
-    """Lexicon sentiment per review: (review_id, neg, neu, pos, compound).
+def sentiment_scores(
+    reviews: DataFrame, lexicon: DataFrame, text_col: str = "comments", keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Lexicon sentiment per review: (review_id, neg, neu, pos, compound, *keep).
 
     A lexicon word's valence is multiplied by -0.74 when a negator is among
     the three tokens before it.  compound = s/sqrt(s² + 15) for the sum s;
     pos/neg/neu are the shares of Σ(v+1) over positive words, Σ(1-v) over
-    negative words and the count of other tokens, rounded to 3 places.
+    negative words and the count of other tokens, rounded to 3 places; all
+    0 for a review without tokens.
+
+    Negation flags are computed on the token array; tokens are then exploded,
+    looked up in the (size-checked, broadcast) lexicon and summed per review
+    with hash aggregates that need no shuffle when ``reviews`` is partitioned
+    by ``review_id``.
     """
     valences = sized_broadcast(lexicon.select("word", "valence"))
     with_toks = reviews.select("review_id", tokens(text_col).alias("toks"))
@@ -100,7 +131,7 @@ def sentiment_scores(reviews: DataFrame, lexicon: DataFrame, text_col: str = "co
     )
     zero = F.lit(0.0)
     return (
-        reviews.select("review_id")
+        reviews.select("review_id", *keep)
         .join(scored, "review_id", "left")
         .select(
             "review_id",
@@ -108,6 +139,7 @@ def sentiment_scores(reviews: DataFrame, lexicon: DataFrame, text_col: str = "co
             F.coalesce("neu", zero).alias("neu"),
             F.coalesce("pos", zero).alias("pos"),
             F.coalesce("compound", zero).alias("compound"),
+            *keep,
         )
     )
 

@@ -5,7 +5,8 @@ in (listing_id, date) are copies, so de-duplicating on that key is exact and
 hashes two columns instead of all of them.  Reports keyed by listing first
 hash-partition the calendar by ``listing_id``: the de-duplication (keyed by
 listing and day) and the per-listing aggregation then reuse that single
-shuffle.  Every listing holds at most a year of rows, so no key is hot.
+shuffle.  Every listing holds at most a year of rows (plus copies), so no
+key is hot.
 """
 
 from __future__ import annotations
@@ -19,9 +20,13 @@ from staylens.sources import tables
 CALENDAR_KEY = ["listing_id", "date"]
 
 
-def distinct_calendar(calendar: DataFrame) -> DataFrame:
-    """The calendar with re-delivered copies removed."""
-    return distinct_by_key(calendar, CALENDAR_KEY)
+def distinct_calendar(calendar: DataFrame, partition_by: list[str] = CALENDAR_KEY) -> DataFrame:
+    """The calendar with re-delivered copies removed, hash-partitioned by ``partition_by``.
+
+    ``partition_by`` must be a subset of (listing_id, date): copies share it,
+    so they meet in one task.
+    """
+    return distinct_by_key(calendar, partition_by)
 
 
 def weekday_name(date_col: str = "date"):
@@ -85,7 +90,7 @@ def area_monthly_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def listing_availability_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per listing: open and closed days, next open day, mean asked price when open."""
-    cal = distinct_calendar(tables.calendar(spark, base_dir).repartition("listing_id"))
+    cal = distinct_calendar(tables.calendar(spark, base_dir), ["listing_id"])
     is_open = F.col("available") == "t"
     return cal.groupBy("listing_id").agg(
         F.count(F.when(is_open, 1)).alias("open_days"),
@@ -107,8 +112,8 @@ def weekday_price_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def calendar_price_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Advertised listing price against its mean calendar price (stale or wrong prices)."""
-    cal = tables.calendar(spark, base_dir).where(F.col("price").isNotNull()).repartition("listing_id")
-    means = distinct_calendar(cal).groupBy("listing_id").agg(F.avg("price").alias("calendar_mean"))
+    cal = tables.calendar(spark, base_dir).where(F.col("price").isNotNull())
+    means = distinct_calendar(cal, ["listing_id"]).groupBy("listing_id").agg(F.avg("price").alias("calendar_mean"))
     lst = tables.listings(spark, base_dir).where(F.col("price").isNotNull()).select(
         F.col("id").alias("listing_id"), F.col("price").alias("listing_price")
     )

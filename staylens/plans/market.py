@@ -170,3 +170,33 @@ def host_portfolios(spark: SparkSession, base_dir: str) -> DataFrame:
         F.avg("price").alias("mean_price"),
         F.max("host_listings_count").alias("reported_count"),
     )
+
+
+def license_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registration status of listings per area (all listings, no radius).
+
+    A license text other than 'Exempt' counts as registered; 'Exempt' and a
+    missing value are counted apart.  Blank text counts as missing.
+    """
+    df = tables.listings(spark, base_dir).withColumn("_lic", F.trim("license"))
+    registered = F.col("_lic").isNotNull() & (F.col("_lic") != "") & (F.col("_lic") != "Exempt")
+    return df.groupBy("neighbourhood").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count(F.when(registered, 1)).alias("registered"),
+        F.count(F.when(F.col("_lic") == "Exempt", 1)).alias("exempt"),
+        F.count(F.when(F.col("_lic").isNull() | (F.col("_lic") == ""), 1)).alias("missing"),
+    ).withColumn("registered_share", F.col("registered") / F.col("listings"))
+
+
+def amenity_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings offering each amenity, their share of all listings and their mean price.
+
+    Amenity lists are exploded per listing (a repeated name in one list
+    counts once); the counts combine map-side, so common amenities are cheap.
+    """
+    df = tables.listings(spark, base_dir).select("id", "price", F.array_distinct("amenities").alias("amenities"))
+    total = df.select(F.count(F.lit(1))).scalar()
+    per = df.select("id", "price", F.explode("amenities").alias("amenity"))
+    return per.groupBy("amenity").agg(
+        F.count(F.lit(1)).alias("listings"), F.avg("price").alias("mean_price")
+    ).withColumn("share", F.col("listings") / total)

@@ -20,10 +20,10 @@ def review_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def english_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct reviews detected as English, with their text."""
+    """Distinct reviews detected as English, with their listing and text."""
     rev = distinct_reviews(tables.reviews(spark, base_dir).select("review_id", "listing_id", "comments"))
-    langs = text.detect_language(rev, tables.language_profiles(spark, base_dir))
-    return rev.join(langs.where(F.col("language") == ENGLISH).select("review_id"), "review_id", "left_semi")
+    langs = text.detect_language(rev, tables.language_profiles(spark, base_dir), keep=("listing_id", "comments"))
+    return langs.where(F.col("language") == ENGLISH).select("review_id", "listing_id", "comments")
 
 
 def detect_language(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,9 +70,7 @@ def word_frequencies(spark: SparkSession, base_dir: str, top: int = 200) -> Data
 def area_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean compound score and share of negative English reviews per area."""
     en = english_reviews(spark, base_dir)
-    scores = text.sentiment_scores(en, tables.lexicon(spark, base_dir)).join(
-        en.select("review_id", "listing_id"), "review_id"
-    )
+    scores = text.sentiment_scores(en, tables.lexicon(spark, base_dir), keep=("listing_id",))
     areas = tables.listings(spark, base_dir).select(F.col("id").alias("listing_id"), "neighbourhood")
     return (
         scores.join(areas, "listing_id", "inner")
@@ -95,11 +93,12 @@ def review_sentiment_report(spark: SparkSession, base_dir: str, out_dir: str | N
     """
     out = out_dir or run_folder(spark, "review_sentiment_report")
     rev = distinct_reviews(tables.reviews(spark, base_dir).select("review_id", "comments"))
-    text.detect_language(rev, tables.language_profiles(spark, base_dir)).write.mode("overwrite").parquet(
-        f"{out}/review_languages"
-    )
-    langs = spark.read.parquet(f"{out}/review_languages")
-    en = rev.join(langs.where(F.col("language") == ENGLISH).select("review_id"), "review_id", "left_semi")
+    text.detect_language(rev, tables.language_profiles(spark, base_dir), keep=("comments",)).write.mode(
+        "overwrite"
+    ).parquet(f"{out}/review_languages")
+    labelled = spark.read.parquet(f"{out}/review_languages")
+    langs = labelled.select("review_id", "language", "score")
+    en = labelled.where(F.col("language") == ENGLISH).select("review_id", "comments")
     text.sentiment_scores(en, tables.lexicon(spark, base_dir)).write.mode("overwrite").parquet(f"{out}/review_sentiment")
     scores = spark.read.parquet(f"{out}/review_sentiment")
     reports = {

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.operators.cleaning import distinct_by_key
 from staylens.functions.geo import CENTRE_LAT, CENTRE_LON, haversine_km, parse_coordinate
 from staylens.session import run_folder
 from staylens.sources import tables
@@ -87,7 +88,7 @@ def ingest_calendar(spark: SparkSession, calendar: DataFrame, out_dir: str) -> D
     then each task writes its rows into the month folders; readers filtering
     on ``month`` prune whole folders.
     """
-    deduped = calendar.dropDuplicates(["listing_id", "date"]).withColumn("month", F.trunc("date", "month"))
+    deduped = distinct_by_key(calendar, ["listing_id", "date"]).withColumn("month", F.trunc("date", "month"))
     deduped.write.mode("overwrite").partitionBy("month").parquet(f"{out_dir}/calendar")
     return spark.read.parquet(f"{out_dir}/calendar")
 
@@ -103,7 +104,7 @@ def calendar_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
 def ingest_reviews(spark: SparkSession, reviews: DataFrame, out_dir: str) -> DataFrame:
     """Drop re-delivered reviews (equal review_id) and write the review table."""
-    reviews.dropDuplicates(["review_id"]).write.mode("overwrite").parquet(f"{out_dir}/reviews")
+    distinct_by_key(reviews, ["review_id"]).write.mode("overwrite").parquet(f"{out_dir}/reviews")
     return spark.read.parquet(f"{out_dir}/reviews")
 
 
