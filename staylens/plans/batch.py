@@ -10,6 +10,7 @@ keep their partitioning.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,16 +44,27 @@ DASHBOARD_REPORTS: dict[str, tuple[Callable[[SparkSession, str], DataFrame], boo
 }
 
 
-def market_report_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def market_report_refresh(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, parallelism: int = 8
+) -> DataFrame:
     """Write every dashboard report under ``out_dir``; one row per written table.
 
-    Returns (table_name, path, rows), read back from the written files.
+    The reports are independent, so their write jobs are submitted from a
+    small thread pool and Spark schedules them side by side.  Returns
+    (table_name, path, rows), read back from the written files.
     """
     out = out_dir or run_folder(spark, "market_report_refresh")
-    summary = None
-    for name, (report, small) in DASHBOARD_REPORTS.items():
+
+    def write(item):
+        name, (report, small) = item
         df = report(spark, base_dir)
         (df.coalesce(1) if small else df).write.mode("overwrite").parquet(f"{out}/{name}")
+        return name
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        names = list(pool.map(write, DASHBOARD_REPORTS.items()))
+    summary = None
+    for name in names:
         written = spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), F.lit(f"{out}/{name}").alias("path"), "rows"
         )

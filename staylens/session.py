@@ -71,3 +71,14 @@ def ensure_parent(path: str) -> None:
     """Create the parent folder of a local output path (no-op for URIs)."""
     if is_local_path(path):
         os.makedirs(os.path.dirname(path.replace("file:", "")) or ".", exist_ok=True)
+
+
+def reliable_checkpoint(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used before a frame feeds several heavy branches (for example both sides
+    of a neighbour search): it is computed once, and a lost executor costs a
+    re-read of the checkpoint files, not a recomputation from the sources.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
