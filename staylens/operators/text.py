@@ -27,6 +27,19 @@ NEGATION_FACTOR = -0.74
 COMPOUND_ALPHA = 15.0
 
 
+# Name of an optional column holding a review's tokens, computed once upstream.
+TOKENS = "tokens"
+
+
+def with_tokens(reviews: DataFrame, text_col: str = "comments") -> DataFrame:
+    """Add the review's token array, so several text operators share one tokenisation."""
+    return reviews.withColumn(TOKENS, tokens(text_col))
+
+
+def _token_array(reviews: DataFrame, text_col: str):
+    return F.col(TOKENS) if TOKENS in reviews.columns else tokens(text_col)
+
+
 def detect_language(
     reviews: DataFrame, profiles: DataFrame, text_col: str = "comments", keep: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -50,7 +63,7 @@ def detect_language(
     weights = sized_broadcast(
         distinct_profiles.join(ranks, "language").select("word", "_lang_rank", "weight")
     )
-    toks = reviews.select("review_id", F.explode(tokens(text_col)).alias("word"))
+    toks = reviews.select("review_id", F.explode(_token_array(reviews, text_col)).alias("word"))
     scored = (
         toks.join(weights, "word", "inner")
         .groupBy("review_id", "_lang_rank")
@@ -105,7 +118,7 @@ def sentiment_scores(
     by ``review_id``.
     """
     valences = sized_broadcast(lexicon.select("word", "valence"))
-    with_toks = reviews.select("review_id", tokens(text_col).alias("toks"))
+    with_toks = reviews.select("review_id", _token_array(reviews, text_col).alias("toks"))
     flagged = with_toks.select(
         "review_id", F.posexplode(F.arrays_zip(F.col("toks").alias("word"), negation_flags(F.col("toks")).alias("negated")))
     ).select("review_id", F.col("col.word").alias("word"), F.col("col.negated").alias("negated"))
@@ -186,7 +199,7 @@ def word_frequencies(reviews: DataFrame, stopwords: DataFrame, language: str = "
     cheap; the final ``orderBy().limit()`` is a distributed top-k.
     """
     stops = sized_broadcast(stopwords.where(F.col("language") == language).select("word").distinct())
-    words = reviews.select(F.explode(tokens(text_col)).alias("word")).where(F.char_length("word") > 1)
+    words = reviews.select(F.explode(_token_array(reviews, text_col)).alias("word")).where(F.char_length("word") > 1)
     counts = words.join(stops, "word", "left_anti").groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
     best = counts.orderBy(F.desc("occurrences"), "word").limit(top)
     rank = F.row_number().over(Window.orderBy(F.desc("occurrences"), "word"))

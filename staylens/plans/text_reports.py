@@ -20,10 +20,13 @@ def review_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def english_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct reviews detected as English, with their listing and text."""
-    rev = distinct_reviews(tables.reviews(spark, base_dir).select("review_id", "listing_id", "comments"))
-    langs = text.detect_language(rev, tables.language_profiles(spark, base_dir), keep=("listing_id", "comments"))
-    return langs.where(F.col("language") == ENGLISH).select("review_id", "listing_id", "comments")
+    """Distinct reviews detected as English, with their listing and tokens.
+
+    The text is tokenised once; detection and the later scoring share it.
+    """
+    rev = text.with_tokens(distinct_reviews(tables.reviews(spark, base_dir).select("review_id", "listing_id", "comments")))
+    langs = text.detect_language(rev, tables.language_profiles(spark, base_dir), keep=("listing_id", text.TOKENS))
+    return langs.where(F.col("language") == ENGLISH).select("review_id", "listing_id", text.TOKENS)
 
 
 def detect_language(spark: SparkSession, base_dir: str) -> DataFrame:
