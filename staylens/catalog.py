@@ -50,6 +50,8 @@ REPORTS: dict[str, Report] = {
     "host_portfolios": market.host_portfolios,
     "license_coverage": market.license_coverage,
     "amenity_frequencies": market.amenity_frequencies,
+    "property_room_pivot": market.property_room_pivot,
+    "common_property_types": market.common_property_types,
     # calendar
     "calendar_enrich": calendar_reports.calendar_enrich,
     "daily_availability": calendar_reports.daily_availability,

@@ -200,3 +200,31 @@ def amenity_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
     return per.groupBy("amenity").agg(
         F.count(F.lit(1)).alias("listings"), F.avg("price").alias("mean_price")
     ).withColumn("share", F.col("listings") / total)
+
+
+def property_room_pivot(spark: SparkSession, base_dir: str, km: float = DEFAULT_KM) -> DataFrame:
+    """Listings per property type (rows) and room type (columns) within ``km``; empty cells are null.
+
+    The room types become columns, so their (few) distinct values are read
+    first and passed to ``pivot`` in sorted order; a null room type is not a
+    column.
+    """
+    df = _dash(spark, base_dir, km, zero_fill=False)
+    rooms = sorted(r[0] for r in df.where(F.col("room_type").isNotNull()).select("room_type").distinct().collect())
+    return df.groupBy("property_type").pivot("room_type", rooms).count()
+
+
+def common_property_types(
+    spark: SparkSession, base_dir: str, km: float = DEFAULT_KM, total_columns: int | None = 3, min_total: int = 100
+) -> DataFrame:
+    """Property types whose listings over the first ``total_columns`` room types reach ``min_total``.
+
+    Totals the pivot's first room-type columns in sorted order (all of them
+    when ``total_columns`` is None), keeps totals of at least ``min_total``,
+    orders by total and drops the total column, as the dashboard does.
+    """
+    pivot = property_room_pivot(spark, base_dir, km)
+    rooms = [c for c in pivot.columns if c != "property_type"]
+    summed = rooms if total_columns is None else rooms[:total_columns]
+    total = sum((F.coalesce(F.col(f"`{c}`"), F.lit(0)) for c in summed), F.lit(0))
+    return pivot.withColumn("_total", total).where(F.col("_total") >= min_total).orderBy("_total", "property_type").drop("_total")
