@@ -30,6 +30,8 @@ DASHBOARD_REPORTS: dict[str, tuple[Callable[[SparkSession, str], DataFrame], boo
     "response_time_counts": (market.response_time_counts, True),
     "price_extent": (market.price_extent, True),
     "superhost_prices": (market.superhost_prices, True),
+    "property_room_pivot": (market.property_room_pivot, True),
+    "common_property_types": (market.common_property_types, True),
     "host_response_report": (profiles.host_response_report, True),
     "review_score_histograms": (profiles.review_score_histograms, True),
     "point_clusters": (maps.point_clusters, True),
