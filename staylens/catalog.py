@@ -123,6 +123,7 @@ REPORTS: dict[str, Report] = {
     "quote_scoring": price_models.quote_scoring,
     "model_roundtrip": price_models.model_roundtrip,
     "auto_preprocess": price_models.auto_preprocess,
+    "price_feature_importance": price_models.price_feature_importance,
     # batch jobs
     "market_report_refresh": batch.market_report_refresh,
 }

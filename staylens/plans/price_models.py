@@ -226,3 +226,45 @@ def auto_preprocess(spark: SparkSession, base_dir: str, seed: int = 42) -> DataF
     return prep.transform(split).select(
         "id", "split", F.col(TARGET).cast("double").alias("price"), vector_to_array("features").alias("features")
     )
+
+
+def _feature_names(prep: PipelineModel, sample: DataFrame) -> list[str]:
+    """Readable names of the assembled feature vector's slots."""
+    attrs = prep.transform(sample).schema["features"].metadata["ml_attr"]["attrs"]
+    slots = sorted((a["idx"], a["name"]) for group in attrs.values() for a in group)
+    indexer = next(s for s in prep.stages if hasattr(s, "labelsArray"))
+    labels = dict(zip(indexer.getInputCols(), indexer.labelsArray))
+    names = []
+    for _, raw in slots:
+        if raw.startswith("_imp_"):
+            names.append(raw[len("_imp_"):])
+        elif raw.startswith("_tev_"):
+            names.append(f"{raw[len('_tev_'):]} (target mean)")
+        elif raw.startswith("_oh_"):
+            column, _, position = raw[len("_oh_"):].rpartition("_")
+            values = labels.get(column, [])
+            if position.isdigit() and int(position) < len(values):
+                names.append(f"{column}={values[int(position)]}")
+            else:
+                names.append(f"{column}=(other)")
+        else:
+            names.append(raw)
+    return names
+
+
+def price_feature_importance(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """Which inputs drive listing prices: random-forest importances by feature.
+
+    A forest pipeline is fitted on the seeded 70% training share; one row per
+    slot of the assembled vector (numeric features, one-hot label values,
+    target-encoded labels) with its importance (the importances sum to 1).
+    """
+    split = training_split(tables.listings(spark, base_dir), 0.3, seed)
+    train = split.where("split = 'train'")
+    estimator = RandomForestRegressor(featuresCol="features", labelCol=TARGET, numTrees=40, maxDepth=8, seed=seed)
+    model = selection.fit_price_pipeline(train, LABEL_COLUMNS, NUMERIC_FEATURES, TARGET, estimator)
+    prep = PipelineModel(stages=model.stages[:-1])
+    names = _feature_names(prep, train.limit(1))
+    weights = model.stages[-1].featureImportances.toArray().tolist()
+    rows = [(n, float(w)) for n, w in zip(names, weights)]
+    return spark.createDataFrame(rows, "feature string, importance double").orderBy(F.desc("importance"), "feature")

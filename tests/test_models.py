@@ -9,6 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from staylens.ml import regression, selection
+from staylens.plans.price_models import price_feature_importance
 
 
 @pytest.fixture(scope="module")
@@ -72,3 +73,11 @@ def test_saved_pipeline_predicts_identically(spark, planted, tmp_path):
     before = {r.id: r.prediction for r in model.transform(data).collect()}
     after = {r.id: r.prediction for r in PipelineModel.load(path).transform(data).collect()}
     assert before == after
+
+
+def test_feature_importances_are_named_and_sum_to_one(spark, tiny):
+    rows = price_feature_importance(spark, tiny).collect()
+    assert sum(r.importance for r in rows) == pytest.approx(1.0)
+    names = {r.feature for r in rows}
+    assert {"minimum_nights", "accommodates"} <= names
+    assert any(n.startswith("room_type=") for n in names)
