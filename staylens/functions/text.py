@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 # A token is a maximal run of Unicode letters.
 LETTER_RUN = r"\p{L}+"
 # Markup line breaks as delivered in comments: <br/> or <br /> in any case.
-BR_TAG = r"(?i)<br\s?/>"
+BR_TAG = r"(?i)<br ?/>"
+# White space collapsed in comments: spaces, tabs, carriage returns, line feeds.
+SPACE_RUN = r"[ \t\r\n]+"
 
 
 def tokens(text: Column | str) -> Column:
@@ -22,6 +24,6 @@ def clean_comment(text: Column | str) -> Column:
     """Replace <br/> tags by spaces, collapse white space, trim; blank → null."""
     c = F.col(text) if isinstance(text, str) else text
     no_tags = F.regexp_replace(c, BR_TAG, " ")
-    collapsed = F.regexp_replace(no_tags, r"\s+", " ")
+    collapsed = F.regexp_replace(no_tags, SPACE_RUN, " ")
     trimmed = F.regexp_replace(collapsed, r"^ | $", "")
     return F.when(trimmed != "", trimmed)
