@@ -20,13 +20,15 @@ from staylens.sources import tables
 CALENDAR_KEY = ["listing_id", "date"]
 
 
-def distinct_calendar(calendar: DataFrame, partition_by: list[str] = CALENDAR_KEY) -> DataFrame:
+def distinct_calendar(calendar: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
     """The calendar with re-delivered copies removed, hash-partitioned by ``partition_by``.
 
-    ``partition_by`` must be a subset of (listing_id, date): copies share it,
-    so they meet in one task.
+    ``partition_by`` must be a subset of (listing_id, date), so that copies
+    meet in one task.  The default, ``listing_id``, also serves every later
+    join or aggregation keyed by listing without another shuffle; a listing
+    has at most a year of rows, so the partitioning is never skewed.
     """
-    return distinct_by_key(calendar, partition_by)
+    return distinct_by_key(calendar, partition_by or ["listing_id"])
 
 
 def weekday_name(date_col: str = "date"):
@@ -90,7 +92,7 @@ def area_monthly_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def listing_availability_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per listing: open and closed days, next open day, mean asked price when open."""
-    cal = distinct_calendar(tables.calendar(spark, base_dir), ["listing_id"])
+    cal = distinct_calendar(tables.calendar(spark, base_dir))
     is_open = F.col("available") == "t"
     return cal.groupBy("listing_id").agg(
         F.count(F.when(is_open, 1)).alias("open_days"),
@@ -113,7 +115,7 @@ def weekday_price_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def calendar_price_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Advertised listing price against its mean calendar price (stale or wrong prices)."""
     cal = tables.calendar(spark, base_dir).where(F.col("price").isNotNull())
-    means = distinct_calendar(cal, ["listing_id"]).groupBy("listing_id").agg(F.avg("price").alias("calendar_mean"))
+    means = distinct_calendar(cal).groupBy("listing_id").agg(F.avg("price").alias("calendar_mean"))
     lst = tables.listings(spark, base_dir).where(F.col("price").isNotNull()).select(
         F.col("id").alias("listing_id"), F.col("price").alias("listing_price")
     )

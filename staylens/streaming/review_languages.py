@@ -2,27 +2,24 @@
 
 The review feed re-delivers rows and delivers some rows months late, so the
 job must count each ``review_id`` once and never drop a late row.  A
-watermark would drop late rows, and stateful de-duplication without one
-keeps every id in state forever; instead each micro-batch is processed with
-``foreachBatch``:
-
-1. rows of the batch are de-duplicated by ``review_id``;
-2. ids already labelled by earlier batches are removed with an anti-join
-   against the labelled table (only partitions of earlier batch ids, so a
-   re-run of the same batch after a failure sees the same history);
-3. the new reviews are labelled with :func:`staylens.operators.text.detect_language`
-   and written to the labelled table under their batch id, overwriting any
-   partial output of an earlier attempt of that batch.
-
-The stream's checkpoint records which files each batch consumed, so a stop
-and restart resumes after the last committed batch; together with the
-idempotent per-batch write this gives exactly-once counts.  The counts are
-an aggregation over the labelled table.
+watermark would drop late rows, so the stream de-duplicates by ``review_id``
+with no watermark: the seen ids live in the state store, spread over the
+executors by key and checkpointed with every batch (for very large feeds
+run the session with the RocksDB state store provider).  Each batch then
+goes through ``foreachBatch``: its new reviews are labelled with
+:func:`staylens.operators.text.detect_language` and written to the labelled
+table under their batch id, overwriting any partial output of an earlier
+attempt of that batch.
+
+The checkpoint records which files and which state each batch committed, so
+a stop and restart resumes after the last committed batch and a replayed
+batch sees the same input and state; with the idempotent per-batch write
+this gives exactly-once counts.  The counts are an aggregation over the
+labelled table.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,14 +34,6 @@ def _labelled_path(state_dir: str) -> str:
     return f"{state_dir}/labelled"
 
 
-def _labelled_so_far(spark: SparkSession, path: str) -> DataFrame | None:
-    """The labelled table, or None before the first batch has written it."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def stream_source_path(path: str) -> str:
     """A path the file stream source accepts.
 
@@ -57,14 +46,10 @@ def stream_source_path(path: str) -> str:
     return path
 
 
-def label_batch(spark: SparkSession, batch: DataFrame, batch_id: int, profiles: DataFrame, state_dir: str) -> None:
-    """Label the reviews of one micro-batch that no earlier batch has labelled."""
-    rows = batch.dropDuplicates(["review_id"])
+def label_batch(batch: DataFrame, batch_id: int, profiles: DataFrame, state_dir: str) -> None:
+    """Label the (already de-duplicated) reviews of one micro-batch and write them."""
+    rows = batch
     labelled = _labelled_path(state_dir)
-    history = _labelled_so_far(spark, labelled)
-    if history is not None:
-        seen = history.where(F.col("batch_id") < batch_id).select("review_id")
-        rows = rows.join(seen, "review_id", "left_anti")
     langs = detect_language(rows.select("review_id", "comments"), profiles)
     out = langs.join(rows.select("review_id", "date"), "review_id").select(
         "review_id", "language", F.trunc("date", "month").alias("month")
@@ -87,10 +72,10 @@ def start_language_stream(
     reader = spark.readStream.schema(REVIEWS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(stream_source_path(reviews_path))
+    stream = reader.parquet(stream_source_path(reviews_path)).dropDuplicates(["review_id"])
     cached_profiles = profiles.cache()
     return (
-        stream.writeStream.foreachBatch(lambda df, bid: label_batch(spark, df, bid, cached_profiles, state_dir))
+        stream.writeStream.foreachBatch(lambda df, bid: label_batch(df, bid, cached_profiles, state_dir))
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
