@@ -40,6 +40,133 @@ def _token_array(reviews: DataFrame, text_col: str):
     return F.col(TOKENS) if TOKENS in reviews.columns else tokens(text_col)
 
 
+def _language_table(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(word → list of (rank, weight)) and (rank → language) from the word profiles.
+
+    Languages are ranked by code, so the smallest code has rank 0.
+    """
+    distinct_profiles = profiles.dropDuplicates(["language", "word"])
+    ranks = distinct_profiles.select("language").distinct().withColumn(
+        "_lang_rank", F.row_number().over(Window.orderBy("language")) - 1
+    )
+    by_word = (
+        distinct_profiles.join(F.broadcast(ranks), "language")
+        .groupBy("word")
+        .agg(F.collect_list(F.struct("_lang_rank", "weight")).alias("_langs"))
+    )
+    return by_word, ranks
+
+
+def score_reviews(
+    reviews: DataFrame,
+    profiles: DataFrame | None = None,
+    lexicon: DataFrame | None = None,
+    text_col: str = "comments",
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """Language and/or lexicon sentiment of every review in one pass over its tokens.
+
+    Returns (review_id, *keep, [language, score], [neg, neu, pos, compound]):
+    the language columns when ``profiles`` is given, the sentiment columns
+    when ``lexicon`` is given.  Columns named in ``keep`` must hold one value
+    per review (such as its listing); they are carried through the grouping.
+
+    Language: a language scores the sum of its profile weights over the
+    review's token occurrences; the highest positive score wins, ties to the
+    smaller code; 'und' with score 0 when no token matches.
+
+    Sentiment: a lexicon word's valence is multiplied by -0.74 when a negator
+    is among the three tokens before it.  compound = s/sqrt(s² + 15) for the
+    sum s; pos/neg/neu are the shares of Σ(v+1) over positive words, Σ(1-v)
+    over negative words and the count of other tokens, rounded to 3 places;
+    all 0 for a review without tokens.
+
+    Each review is tokenised once and its tokens exploded with
+    ``explode_outer``, so a review without tokens keeps one (null) row and no
+    join back to the input is needed.  Tokens are looked up in one
+    size-checked broadcast table (word → language weights, valence); a word
+    of several languages fans out to one row per language, and its sentiment
+    counts only on the first.  Both aggregations are keyed by ``review_id``
+    first, so on reviews partitioned by ``review_id`` (as after
+    de-duplication) the whole operator runs without a shuffle.
+    """
+    if profiles is None and lexicon is None:
+        raise ValueError("score_reviews needs word profiles, a lexicon, or both")
+    keep = tuple(keep)
+    key = ["review_id", *keep]
+    toks = reviews.select(*key, _token_array(reviews, text_col).alias("_toks"))
+    if lexicon is not None:
+        items = F.arrays_zip(F.col("_toks").alias("word"), negation_flags(F.col("_toks")).alias("negated"))
+        rows = toks.select(*key, F.explode_outer(items).alias("_t")).select(*key, "_t.word", "_t.negated")
+    else:
+        rows = toks.select(*key, F.explode_outer("_toks").alias("word"))
+
+    lookup = None
+    ranks = None
+    if profiles is not None:
+        lookup, ranks = _language_table(profiles)
+    if lexicon is not None:
+        valences = lexicon.select("word", "valence").distinct()
+        lookup = valences if lookup is None else lookup.join(valences, "word", "full")
+    joined = rows.join(sized_broadcast(lookup), "word", "left")
+
+    if profiles is not None:
+        joined = joined.select("*", F.posexplode_outer("_langs").alias("_i", "_l"))
+        first = F.col("_i").isNull() | (F.col("_i") == 0)
+    else:
+        first = F.lit(True)
+
+    partial = []
+    if lexicon is not None:
+        v = F.when(F.col("negated"), F.col("valence") * F.lit(NEGATION_FACTOR)).otherwise(F.col("valence"))
+        sv = F.when(first, v)
+        partial += [
+            F.sum(sv).alias("_s"),
+            F.sum(F.when(sv > 0, sv + 1)).alias("_p"),
+            F.sum(F.when(sv < 0, F.lit(1.0) - sv)).alias("_n"),
+            F.count(F.when(first & F.col("word").isNotNull() & (v.isNull() | (v == 0)), 1)).alias("_u"),
+        ]
+
+    if profiles is not None:
+        per_language = joined.groupBy(*key, F.col("_l._lang_rank").alias("_lang_rank")).agg(
+            F.sum("_l.weight").alias("_lw"), *partial
+        )
+        packed = F.col("_lw") * F.lit(_RANK_SPAN) + (F.lit(_RANK_SPAN - 1) - F.col("_lang_rank"))
+        final = [F.max(F.when(F.col("_lw") > 0, packed)).alias("_packed")]
+        if lexicon is not None:
+            final += [F.sum(c).alias(c) for c in ["_s", "_p", "_n", "_u"]]
+        per_review = per_language.groupBy(*key).agg(*final)
+    else:
+        per_review = joined.groupBy(*key).agg(*partial)
+
+    out = [F.col(c) for c in key]
+    if profiles is not None:
+        per_review = per_review.withColumn(
+            "_lang_rank", F.lit(_RANK_SPAN - 1) - F.pmod(F.col("_packed"), F.lit(_RANK_SPAN))
+        ).join(F.broadcast(ranks), "_lang_rank", "left")
+        out += [
+            F.coalesce("language", F.lit(UNDETERMINED)).alias("language"),
+            F.coalesce(F.floor(F.col("_packed") / F.lit(_RANK_SPAN)), F.lit(0)).cast("long").alias("score"),
+        ]
+    if lexicon is not None:
+        s = F.coalesce(F.col("_s"), F.lit(0.0))
+        p = F.coalesce(F.col("_p"), F.lit(0.0))
+        n = F.coalesce(F.col("_n"), F.lit(0.0))
+        u = F.col("_u").cast("double")
+        total = p + n + u
+
+        def share(c):
+            return F.coalesce(F.round(F.try_divide(c, F.nullif(total, F.lit(0.0))), 3), F.lit(0.0))
+
+        out += [
+            share(n).alias("neg"),
+            share(u).alias("neu"),
+            share(p).alias("pos"),
+            (s / F.sqrt(s * s + F.lit(COMPOUND_ALPHA))).alias("compound"),
+        ]
+    return per_review.select(*out)
+
+
 def detect_language(
     reviews: DataFrame, profiles: DataFrame, text_col: str = "comments", keep: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -48,45 +175,14 @@ def detect_language(
     A language scores the sum of its profile weights over the review's token
     occurrences; the highest positive score wins, ties to the smaller code.
     Reviews with no matching token get 'und' and score 0.  Columns named in
-    ``keep`` are carried from ``reviews``.
+    ``keep`` hold one value per review and are carried along.
 
-    Tokens are exploded and joined to the (size-checked, broadcast) profiles;
-    scores are summed per (review, language) and the winner is the maximum
-    of one packed number, score · 2^20 minus the language's rank, so every
-    aggregate is a hash aggregate.  When ``reviews`` is partitioned by
-    ``review_id`` (as after de-duplication) none of this shuffles.
+    The winner per review is the maximum of one packed number,
+    score · 2^20 minus the language's rank, so every aggregate is a hash
+    aggregate; see :func:`score_reviews`.
     """
-    distinct_profiles = profiles.dropDuplicates(["language", "word"])
-    ranks = distinct_profiles.select("language").distinct().withColumn(
-        "_lang_rank", F.row_number().over(Window.orderBy("language")) - 1
-    )
-    weights = sized_broadcast(
-        distinct_profiles.join(ranks, "language").select("word", "_lang_rank", "weight")
-    )
-    toks = reviews.select("review_id", F.explode(_token_array(reviews, text_col)).alias("word"))
-    scored = (
-        toks.join(weights, "word", "inner")
-        .groupBy("review_id", "_lang_rank")
-        .agg(F.sum("weight").alias("score"))
-        .where(F.col("score") > 0)
-    )
-    packed = F.col("score") * F.lit(_RANK_SPAN) + (F.lit(_RANK_SPAN - 1) - F.col("_lang_rank"))
-    best = scored.groupBy("review_id").agg(F.max(packed).alias("_packed")).select(
-        "review_id",
-        F.floor(F.col("_packed") / F.lit(_RANK_SPAN)).cast("long").alias("score"),
-        (F.lit(_RANK_SPAN - 1) - F.pmod(F.col("_packed"), F.lit(_RANK_SPAN))).alias("_lang_rank"),
-    )
-    best = best.join(F.broadcast(ranks), "_lang_rank").select("review_id", "language", "score")
-    return (
-        reviews.select("review_id", *keep)
-        .join(best, "review_id", "left")
-        .select(
-            "review_id",
-            F.coalesce("language", F.lit(UNDETERMINED)).alias("language"),
-            F.coalesce("score", F.lit(0)).cast("long").alias("score"),
-            *keep,
-        )
-    )
+    scored = score_reviews(reviews, profiles=profiles, text_col=text_col, keep=keep)
+    return scored.select("review_id", "language", "score", *keep)
 
 
 def negation_flags(toks):
@@ -106,55 +202,11 @@ def sentiment_scores(
 ) -> DataFrame:
     """Lexicon sentiment per review: (review_id, neg, neu, pos, compound, *keep).
 
-    A lexicon word's valence is multiplied by -0.74 when a negator is among
-    the three tokens before it.  compound = s/sqrt(s² + 15) for the sum s;
-    pos/neg/neu are the shares of Σ(v+1) over positive words, Σ(1-v) over
-    negative words and the count of other tokens, rounded to 3 places; all
-    0 for a review without tokens.
-
-    Negation flags are computed on the token array; tokens are then exploded,
-    looked up in the (size-checked, broadcast) lexicon and summed per review
-    with hash aggregates that need no shuffle when ``reviews`` is partitioned
-    by ``review_id``.
+    See :func:`score_reviews` for the scoring rules; ``keep`` columns hold
+    one value per review.
     """
-    valences = sized_broadcast(lexicon.select("word", "valence"))
-    with_toks = reviews.select("review_id", _token_array(reviews, text_col).alias("toks"))
-    flagged = with_toks.select(
-        "review_id", F.posexplode(F.arrays_zip(F.col("toks").alias("word"), negation_flags(F.col("toks")).alias("negated")))
-    ).select("review_id", F.col("col.word").alias("word"), F.col("col.negated").alias("negated"))
-    v = F.when(F.col("negated"), F.col("valence") * F.lit(NEGATION_FACTOR)).otherwise(F.col("valence"))
-    per_token = flagged.join(valences, "word", "left").select("review_id", v.alias("v"))
-    sums = per_token.groupBy("review_id").agg(
-        F.coalesce(F.sum("v"), F.lit(0.0)).alias("s"),
-        F.coalesce(F.sum(F.when(F.col("v") > 0, F.col("v") + 1)), F.lit(0.0)).alias("p"),
-        F.coalesce(F.sum(F.when(F.col("v") < 0, F.lit(1.0) - F.col("v"))), F.lit(0.0)).alias("n"),
-        F.count(F.when(F.col("v").isNull() | (F.col("v") == 0), 1)).cast("double").alias("u"),
-    )
-    total = F.col("p") + F.col("n") + F.col("u")
-
-    def share(c: str):
-        return F.coalesce(F.round(F.try_divide(F.col(c), F.nullif(total, F.lit(0.0))), 3), F.lit(0.0))
-
-    scored = sums.select(
-        "review_id",
-        share("n").alias("neg"),
-        share("u").alias("neu"),
-        share("p").alias("pos"),
-        (F.col("s") / F.sqrt(F.col("s") * F.col("s") + F.lit(COMPOUND_ALPHA))).alias("compound"),
-    )
-    zero = F.lit(0.0)
-    return (
-        reviews.select("review_id", *keep)
-        .join(scored, "review_id", "left")
-        .select(
-            "review_id",
-            F.coalesce("neg", zero).alias("neg"),
-            F.coalesce("neu", zero).alias("neu"),
-            F.coalesce("pos", zero).alias("pos"),
-            F.coalesce("compound", zero).alias("compound"),
-            *keep,
-        )
-    )
+    scored = score_reviews(reviews, lexicon=lexicon, text_col=text_col, keep=keep)
+    return scored.select("review_id", "neg", "neu", "pos", "compound", *keep)
 
 
 # Components of a sentiment score and their display names.

@@ -19,14 +19,41 @@ def review_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     return text.detect_language(rev, tables.language_profiles(spark, base_dir))
 
 
+def _distinct_review_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct reviews (review_id, listing_id, comments), hash-partitioned by review_id."""
+    return distinct_reviews(tables.reviews(spark, base_dir).select("review_id", "listing_id", "comments"))
+
+
+def english_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sentiment of distinct English reviews: (review_id, listing_id, neg, neu, pos, compound).
+
+    Language and sentiment come from one pass over each review's tokens, so
+    the reviews are read, de-duplicated and tokenised once.
+    """
+    scored = text.score_reviews(
+        _distinct_review_text(spark, base_dir),
+        profiles=tables.language_profiles(spark, base_dir),
+        lexicon=tables.lexicon(spark, base_dir),
+        keep=("listing_id",),
+    )
+    return scored.where(F.col("language") == ENGLISH).select("review_id", "listing_id", "neg", "neu", "pos", "compound")
+
+
 def english_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct reviews detected as English, with their listing and tokens.
+    """Distinct reviews detected as English: (review_id, listing_id, comments).
 
-    The text is tokenised once; detection and the later scoring share it.
+    The language branch and the text branch start from the same
+    de-duplication exchange, which Spark computes once and reads twice; the
+    semi-join is co-partitioned by review_id and builds its hash table from
+    the (small) English review ids, so the text is never sorted or shuffled again.
     """
-    rev = text.with_tokens(distinct_reviews(tables.reviews(spark, base_dir).select("review_id", "listing_id", "comments")))
-    langs = text.detect_language(rev, tables.language_profiles(spark, base_dir), keep=("listing_id", text.TOKENS))
-    return langs.where(F.col("language") == ENGLISH).select("review_id", "listing_id", text.TOKENS)
+    rev = _distinct_review_text(spark, base_dir)
+    en = (
+        text.detect_language(rev.select("review_id", "comments"), tables.language_profiles(spark, base_dir))
+        .where(F.col("language") == ENGLISH)
+        .select("review_id")
+    )
+    return rev.join(en.hint("shuffle_hash"), "review_id", "left_semi")
 
 
 def detect_language(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,7 +68,7 @@ def language_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sentiment_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Negative, neutral, positive and compound sentiment of English reviews."""
-    return text.sentiment_scores(english_reviews(spark, base_dir), tables.lexicon(spark, base_dir))
+    return english_sentiment(spark, base_dir).select("review_id", "neg", "neu", "pos", "compound")
 
 
 def polarity_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,16 +99,23 @@ def word_frequencies(spark: SparkSession, base_dir: str, top: int = 200) -> Data
 
 def area_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean compound score and share of negative English reviews per area."""
-    en = english_reviews(spark, base_dir)
-    scores = text.sentiment_scores(en, tables.lexicon(spark, base_dir), keep=("listing_id",))
+    per_listing = (
+        english_sentiment(spark, base_dir)
+        .groupBy("listing_id")
+        .agg(
+            F.count(F.lit(1)).alias("reviews"),
+            F.sum("compound").alias("compound_sum"),
+            F.count(F.when(F.col("compound") < -0.05, 1)).alias("negative"),
+        )
+    )
     areas = tables.listings(spark, base_dir).select(F.col("id").alias("listing_id"), "neighbourhood")
     return (
-        scores.join(areas, "listing_id", "inner")
+        per_listing.join(areas, "listing_id", "inner")
         .groupBy("neighbourhood")
         .agg(
-            F.count(F.lit(1)).alias("reviews"),
-            F.avg("compound").alias("mean_compound"),
-            F.avg(F.when(F.col("compound") < -0.05, 1.0).otherwise(0.0)).alias("negative_share"),
+            F.sum("reviews").alias("reviews"),
+            (F.sum("compound_sum") / F.sum("reviews")).alias("mean_compound"),
+            (F.sum("negative") / F.sum("reviews")).alias("negative_share"),
         )
     )
 
@@ -89,29 +123,32 @@ def area_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 def review_sentiment_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Batch job: label languages, score English reviews, write the panel tables.
 
-    Writes language counts, polarity buckets and the compound histogram as
-    Parquet under ``out_dir`` and returns one row per written table.  The
-    per-review language and sentiment tables are written first, so the three
-    reports read those files instead of re-tokenising the reviews.
+    One pass over the distinct reviews yields each review's language and
+    sentiment; that per-review table is written first (sentiment kept for
+    English reviews only), and the language counts, polarity buckets and
+    compound histogram are then computed from the written file.  Returns one
+    row per written table.
     """
     out = out_dir or run_folder(spark, "review_sentiment_report")
-    rev = distinct_reviews(tables.reviews(spark, base_dir).select("review_id", "comments"))
-    text.detect_language(rev, tables.language_profiles(spark, base_dir), keep=("comments",)).write.mode(
-        "overwrite"
-    ).parquet(f"{out}/review_languages")
-    labelled = spark.read.parquet(f"{out}/review_languages")
-    langs = labelled.select("review_id", "language", "score")
-    en = labelled.where(F.col("language") == ENGLISH).select("review_id", "comments")
-    text.sentiment_scores(en, tables.lexicon(spark, base_dir)).write.mode("overwrite").parquet(f"{out}/review_sentiment")
-    scores = spark.read.parquet(f"{out}/review_sentiment")
+    scored = text.score_reviews(
+        distinct_reviews(tables.reviews(spark, base_dir).select("review_id", "comments")),
+        profiles=tables.language_profiles(spark, base_dir),
+        lexicon=tables.lexicon(spark, base_dir),
+    )
+    english = F.col("language") == ENGLISH
+    scored.select(
+        "review_id", "language", "score", *[F.when(english, F.col(c)).alias(c) for c in ["neg", "neu", "pos", "compound"]]
+    ).write.mode("overwrite").parquet(f"{out}/review_scores")
+    labelled = spark.read.parquet(f"{out}/review_scores")
+    scores = labelled.where(english)
     reports = {
-        "language_counts": langs.groupBy("language").agg(F.count(F.lit(1)).alias("reviews")),
+        "language_counts": labelled.groupBy("language").agg(F.count(F.lit(1)).alias("reviews")),
         "polarity_buckets": text.polarity_buckets(scores),
         "compound_histogram": text.compound_histogram(scores),
     }
     for name, df in reports.items():
         df.coalesce(1).write.mode("overwrite").parquet(f"{out}/{name}")
-    names = ["review_languages", "review_sentiment", *reports]
+    names = ["review_scores", *reports]
     parts = [spark.read.parquet(f"{out}/{n}").agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(n).alias("table_name"), F.lit(f"{out}/{n}").alias("path"), "rows") for n in names]
     result = parts[0]
