@@ -97,17 +97,13 @@ def drop_nulls(df: DataFrame, subset: Iterable[str]) -> DataFrame:
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact copies once (all columns compared, nulls equal)."""
-    return df.dropDuplicates()
-
-
-def distinct_by_key(df: DataFrame, key: Iterable[str]) -> DataFrame:
-    """One row per key, for feeds whose rows with equal keys are exact copies.
-
-    Rows are hash-partitioned by the key only, then exact copies are removed
-    with a hash aggregate over all columns; that aggregate is satisfied by the
-    key partitioning, so there is a single shuffle, and later aggregations or
-    joins keyed by the same columns reuse it.  (Keeping the first row per key
-    instead would need a sort-based aggregate for text columns.)
+    """Exact copies once (all columns compared, nulls equal).
+
+    Spark runs this as a two-step hash aggregate over all columns: every task
+    first drops the copies it holds, then only the survivors are shuffled by
+    their whole-row hash.  A row re-delivered millions of times therefore
+    sends at most one copy per input task through the shuffle, and no task
+    receives a hot group of copies.  Feeds whose rows with equal keys are
+    exact copies (calendar days, reviews) are de-duplicated this way.
     """
-    return df.repartition(*key).dropDuplicates()
+    return df.dropDuplicates()

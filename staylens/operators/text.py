@@ -3,8 +3,7 @@
 Text is tokenised with built-in regular expressions into lower-cased letter
 runs.  The small reference tables (word profiles, lexicon, stop words) are joined
 as size-checked broadcasts, so the exploded token stream is never shuffled;
-per-review sums group by ``review_id``, the key reviews are already
-partitioned by after de-duplication, so those aggregates run in place.
+per-review sums combine map-side, so only partial sums cross the network.
 """
 
 from __future__ import annotations
@@ -86,9 +85,9 @@ def score_reviews(
     join back to the input is needed.  Tokens are looked up in one
     size-checked broadcast table (word → language weights, valence); a word
     of several languages fans out to one row per language, and its sentiment
-    counts only on the first.  Both aggregations are keyed by ``review_id``
-    first, so on reviews partitioned by ``review_id`` (as after
-    de-duplication) the whole operator runs without a shuffle.
+    counts only on the first.  The per-(review, language) sums combine
+    map-side, so only a few partial rows per review are shuffled, never the
+    tokens; no review is hot, since a review is one bounded text.
     """
     if profiles is None and lexicon is None:
         raise ValueError("score_reviews needs word profiles, a lexicon, or both")

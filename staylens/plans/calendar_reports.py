@@ -1,12 +1,10 @@
 """Reports over the forward calendar (one row per listing and day).
 
-The calendar feed re-delivers about 0.3% of rows as exact copies; rows equal
-in (listing_id, date) are copies, so de-duplicating on that key is exact and
-hashes two columns instead of all of them.  Reports keyed by listing first
-hash-partition the calendar by ``listing_id``: the de-duplication (keyed by
-listing and day) and the per-listing aggregation then reuse that single
-shuffle.  Every listing holds at most a year of rows (plus copies), so no
-key is hot.
+The calendar feed re-delivers rows as exact copies; rows equal in
+(listing_id, date) are copies, so removing exact copies is exact.  Copies are
+dropped map-side before the first shuffle (see ``distinct_rows``), so a row
+re-delivered many times never piles up in one task; every report then
+aggregates map-side again before its own, much smaller, shuffle.
 """
 
 from __future__ import annotations
@@ -14,21 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.operators.cleaning import distinct_by_key
+from staylens.operators.cleaning import distinct_rows
 from staylens.sources import tables
 
 CALENDAR_KEY = ["listing_id", "date"]
 
 
-def distinct_calendar(calendar: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-    """The calendar with re-delivered copies removed, hash-partitioned by ``partition_by``.
-
-    ``partition_by`` must be a subset of (listing_id, date), so that copies
-    meet in one task.  The default, ``listing_id``, also serves every later
-    join or aggregation keyed by listing without another shuffle; a listing
-    has at most a year of rows, so the partitioning is never skewed.
-    """
-    return distinct_by_key(calendar, partition_by or ["listing_id"])
+def distinct_calendar(calendar: DataFrame) -> DataFrame:
+    """The calendar with re-delivered copies removed."""
+    return distinct_rows(calendar)
 
 
 def weekday_name(date_col: str = "date"):

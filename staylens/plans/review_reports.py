@@ -2,8 +2,9 @@
 
 Reviews are the largest table.  One listing (a hostel) holds about a tenth of
 all reviews, so nothing here shuffles raw reviews by ``listing_id`` alone:
-de-duplication is keyed by ``review_id`` (uniform), and per-listing or
-per-area counts aggregate map-side before their shuffle.
+copies are dropped map-side before the de-duplication shuffle (keyed by the
+whole row), and per-listing or per-area counts aggregate map-side before
+their shuffle.
 """
 
 from __future__ import annotations
@@ -13,14 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from staylens.functions.text import clean_comment
-from staylens.operators.cleaning import distinct_by_key
+from staylens.operators.cleaning import distinct_rows
 from staylens.plans.calendar_reports import CALENDAR_KEY
 from staylens.sources import tables
 
 
 def distinct_reviews(reviews: DataFrame) -> DataFrame:
     """Reviews with re-delivered copies removed (rows equal in review_id are copies)."""
-    return distinct_by_key(reviews, ["review_id"])
+    return distinct_rows(reviews)
 
 
 def review_count_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -36,14 +37,14 @@ def review_count_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _delivery_counts(df: DataFrame, key: list[str], name: str) -> DataFrame:
-    """Copies and conflicting keys of one feed in a single shuffle.
+    """Copies and conflicting keys of one feed.
 
-    Hash-partitioning by the key co-locates every copy and every version of a
-    key, so grouping by all columns and then by the key reuse that exchange.
+    Copies are counted per distinct row first; that aggregate combines
+    map-side, so a row delivered many times reaches the shuffle at most once
+    per task.  Versions per key are then counted from the distinct rows.
     """
     versions = (
-        df.repartition(*key)
-        .groupBy(*df.columns)
+        df.groupBy(*df.columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .groupBy(*key)
         .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("versions"))

@@ -20,7 +20,7 @@ def review_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _distinct_review_text(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct reviews (review_id, listing_id, comments), hash-partitioned by review_id."""
+    """Distinct reviews (review_id, listing_id, comments), copies dropped map-side."""
     return distinct_reviews(tables.reviews(spark, base_dir).select("review_id", "listing_id", "comments"))
 
 
@@ -43,9 +43,9 @@ def english_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct reviews detected as English: (review_id, listing_id, comments).
 
     The language branch and the text branch start from the same
-    de-duplication exchange, which Spark computes once and reads twice; the
-    semi-join is co-partitioned by review_id and builds its hash table from
-    the (small) English review ids, so the text is never sorted or shuffled again.
+    de-duplication exchange, which Spark computes once and reads twice.  The
+    semi-join builds its hash table from the English review ids (one long
+    per review), so the text side is only hash-partitioned, never sorted.
     """
     rev = _distinct_review_text(spark, base_dir)
     en = (

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.operators.cleaning import distinct_by_key
+from staylens.operators.cleaning import distinct_rows
 from staylens.functions.geo import CENTRE_LAT, CENTRE_LON, haversine_km, parse_coordinate
 from staylens.session import run_folder
 from staylens.sources import tables
@@ -84,11 +84,12 @@ def listing_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 def ingest_calendar(spark: SparkSession, calendar: DataFrame, out_dir: str) -> DataFrame:
     """Drop re-delivered copies and write the calendar partitioned by month.
 
-    Rows are hash-partitioned by (listing_id, date) for the de-duplication,
-    then each task writes its rows into the month folders; readers filtering
+    Copies are dropped map-side and then across tasks (rows equal in
+    (listing_id, date) are copies, so exact-row de-duplication is exact);
+    each task writes its rows into the month folders, and readers filtering
     on ``month`` prune whole folders.
     """
-    deduped = distinct_by_key(calendar, ["listing_id", "date"]).withColumn("month", F.trunc("date", "month"))
+    deduped = distinct_rows(calendar).withColumn("month", F.trunc("date", "month"))
     deduped.write.mode("overwrite").partitionBy("month").parquet(f"{out_dir}/calendar")
     return spark.read.parquet(f"{out_dir}/calendar")
 
@@ -104,7 +105,7 @@ def calendar_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
 def ingest_reviews(spark: SparkSession, reviews: DataFrame, out_dir: str) -> DataFrame:
     """Drop re-delivered reviews (equal review_id) and write the review table."""
-    distinct_by_key(reviews, ["review_id"]).write.mode("overwrite").parquet(f"{out_dir}/reviews")
+    distinct_rows(reviews).write.mode("overwrite").parquet(f"{out_dir}/reviews")
     return spark.read.parquet(f"{out_dir}/reviews")
 
 
