@@ -68,16 +68,21 @@ def daily_mean_price(spark: SparkSession, base_dir: str, guests: int = 2) -> Dat
 
 
 def area_monthly_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Booked share of listing-days per area and month of the forward calendar."""
+    """Booked share of listing-days per area and month of the forward calendar.
+
+    Days are counted per listing and month before the join to areas, so the
+    join carries one row per listing-month instead of one per listing-day.
+    """
     cal = tables.calendar(spark, base_dir).where(F.col("available").isin("t", "f"))
+    per_listing = distinct_calendar(cal).groupBy("listing_id", F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("listing_days"),
+        F.count(F.when(F.col("available") == "f", 1)).alias("booked_days"),
+    )
     areas = tables.listings(spark, base_dir).select(F.col("id").alias("listing_id"), "neighbourhood")
-    days = distinct_calendar(cal).join(areas, "listing_id", "inner")
     return (
-        days.groupBy("neighbourhood", F.trunc("date", "month").alias("month"))
-        .agg(
-            F.count(F.lit(1)).alias("listing_days"),
-            F.count(F.when(F.col("available") == "f", 1)).alias("booked_days"),
-        )
+        per_listing.join(areas, "listing_id", "inner")
+        .groupBy("neighbourhood", "month")
+        .agg(F.sum("listing_days").alias("listing_days"), F.sum("booked_days").alias("booked_days"))
         .withColumn("occupancy", F.col("booked_days") / F.col("listing_days"))
     )
 

@@ -102,21 +102,26 @@ def top_reviewers(spark: SparkSession, base_dir: str, top: int = 100) -> DataFra
     )
 
 
-def area_reviewers_approx(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Exact reviews and approximate distinct guests (HyperLogLog++) per area.
-
-    Reviews are de-duplicated by ``review_id`` first (rows with one id are
-    copies), so the exact count is a plain count.  Mixing an exact distinct
-    count with the sketch in one aggregate would make Spark build a sketch
-    per (area, review) pair; this way there is one sketch per area and task.
+def area_reviewers_approx(spark: SparkSession, base_dir: str, lg_config_k: int = 12) -> DataFrame:
+    """Exact reviews and approximate distinct guests per area.
+
+    Each listing's distinct reviews are counted and its guests summarised in
+    a mergeable HyperLogLog sketch (2^``lg_config_k`` buckets, about 1.6%
+    relative standard error at 12) before the join, so the join and the area
+    shuffle carry one row per listing and a hot listing costs no more than
+    any other.  Area sketches are unions of their listings' sketches.
     """
     rev = distinct_reviews(tables.reviews(spark, base_dir).select("review_id", "listing_id", "reviewer_id"))
-    areas = tables.listings(spark, base_dir).select(F.col("id").alias("listing_id"), "neighbourhood")
-    joined = rev.join(areas, "listing_id", "inner")
-    return joined.groupBy("neighbourhood").agg(
+    per_listing = rev.groupBy("listing_id").agg(
         F.count(F.lit(1)).alias("reviews"),
-        F.approx_count_distinct("reviewer_id", rsd).alias("reviewers"),
+        F.hll_sketch_agg("reviewer_id", lg_config_k).alias("guests"),
+    )
+    areas = tables.listings(spark, base_dir).select(F.col("id").alias("listing_id"), "neighbourhood")
+    per_area = per_listing.join(areas, "listing_id", "inner").groupBy("neighbourhood").agg(
+        F.sum("reviews").alias("reviews"),
+        F.hll_union_agg("guests", True).alias("guests"),
     )
+    return per_area.select("neighbourhood", "reviews", F.hll_sketch_estimate("guests").alias("reviewers"))
 
 
 def comment_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
