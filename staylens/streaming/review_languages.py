@@ -47,13 +47,14 @@ def stream_source_path(path: str) -> str:
 
 
 def label_batch(batch: DataFrame, batch_id: int, profiles: DataFrame, state_dir: str) -> None:
-    """Label the (already de-duplicated) reviews of one micro-batch and write them."""
-    rows = batch
+    """Label the (already de-duplicated) reviews of one micro-batch and write them.
+
+    The review's month rides along through the detection, so the batch is
+    read once.
+    """
     labelled = _labelled_path(state_dir)
-    langs = detect_language(rows.select("review_id", "comments"), profiles)
-    out = langs.join(rows.select("review_id", "date"), "review_id").select(
-        "review_id", "language", F.trunc("date", "month").alias("month")
-    )
+    rows = batch.select("review_id", "comments", F.trunc("date", "month").alias("month"))
+    out = detect_language(rows, profiles, keep=("month",)).select("review_id", "language", "month")
     out.write.mode("overwrite").parquet(f"{labelled}/batch_id={batch_id}")
 
 
