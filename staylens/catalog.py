@@ -60,6 +60,7 @@ REPORTS: dict[str, Report] = {
     "listing_availability_summary": calendar_reports.listing_availability_summary,
     "weekday_price_profile": calendar_reports.weekday_price_profile,
     "calendar_price_gap": calendar_reports.calendar_price_gap,
+    "seasonal_price_index": calendar_reports.seasonal_price_index,
     # reviews and feed quality
     "review_count_check": review_reports.review_count_check,
     "duplicate_delivery_report": review_reports.duplicate_delivery_report,

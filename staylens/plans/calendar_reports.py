@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from staylens.operators.cleaning import distinct_rows
 from staylens.sources import tables
@@ -123,3 +124,37 @@ def calendar_price_gap(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.col("calendar_mean") - F.col("listing_price")).alias("gap"),
         F.try_divide(F.col("calendar_mean"), F.nullif(F.col("listing_price"), F.lit(0.0))).alias("ratio"),
     )
+
+
+def seasonal_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seasonality of asked prices: mean open-day price per area and month against the area's year.
+
+    One row per (neighbourhood, month) with open, priced days: ``open_days``,
+    ``mean_price`` and ``price_index`` = that mean over the area's mean across
+    all its open, priced days (1.0 = a typical month; above 1 = high season).
+    Days of listings absent from the listing table are left out.
+
+    Days are summed per listing and month before the join to areas, so the
+    join carries one row per listing-month; the area-year means come from a
+    window over the small (area × month) table.
+    """
+    cal = tables.calendar(spark, base_dir).where((F.col("available") == "t") & F.col("price").isNotNull())
+    per_listing = distinct_calendar(cal).groupBy("listing_id", F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("open_days"), F.sum("price").alias("price_sum")
+    )
+    areas = tables.listings(spark, base_dir).select(F.col("id").alias("listing_id"), "neighbourhood")
+    per_area = (
+        per_listing.join(areas, "listing_id", "inner")
+        .groupBy("neighbourhood", "month")
+        .agg(F.sum("open_days").alias("open_days"), F.sum("price_sum").alias("price_sum"))
+    )
+    year = Window.partitionBy("neighbourhood")
+    year_mean = F.sum("price_sum").over(year) / F.sum("open_days").over(year)
+    mean_price = F.col("price_sum") / F.col("open_days")
+    return per_area.select(
+        "neighbourhood",
+        "month",
+        "open_days",
+        mean_price.alias("mean_price"),
+        (mean_price / year_mean).alias("price_index"),
+    )
