@@ -50,6 +50,7 @@ REPORTS: dict[str, Report] = {
     "host_portfolios": market.host_portfolios,
     "license_coverage": market.license_coverage,
     "amenity_frequencies": market.amenity_frequencies,
+    "minimum_stay_profile": market.minimum_stay_profile,
     "property_room_pivot": market.property_room_pivot,
     "common_property_types": market.common_property_types,
     # calendar

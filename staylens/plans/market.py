@@ -188,6 +188,33 @@ def license_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     ).withColumn("registered_share", F.col("registered") / F.col("listings"))
 
 
+# Upper bounds (in nights) of the short and mid minimum-stay bands; from
+# LONG_STAY_NIGHTS on, a listing only takes monthly or longer stays.
+SHORT_STAY_NIGHTS = 2
+LONG_STAY_NIGHTS = 30
+
+
+def minimum_stay_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings per area by minimum-stay band (all listings, no radius).
+
+    Bands of ``minimum_nights``: short (at most 2 nights), mid (3 to 29) and
+    long (30 or more, i.e. monthly rentals rather than short stays); a
+    missing value is counted apart.  ``long_stay_share`` is long over the
+    listings with a known minimum.
+    """
+    nights = F.col("minimum_nights")
+    df = tables.listings(spark, base_dir)
+    counts = df.groupBy("neighbourhood").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count(F.when(nights <= SHORT_STAY_NIGHTS, 1)).alias("short_stay"),
+        F.count(F.when((nights > SHORT_STAY_NIGHTS) & (nights < LONG_STAY_NIGHTS), 1)).alias("mid_stay"),
+        F.count(F.when(nights >= LONG_STAY_NIGHTS, 1)).alias("long_stay"),
+        F.count(F.when(nights.isNull(), 1)).alias("unknown"),
+    )
+    known = F.col("listings") - F.col("unknown")
+    return counts.withColumn("long_stay_share", F.try_divide(F.col("long_stay"), F.nullif(known, F.lit(0))))
+
+
 def amenity_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listings offering each amenity, their share of all listings and their mean price.
 
