@@ -19,8 +19,15 @@ from staylens.sources import tables
 CALENDAR_KEY = ["listing_id", "date"]
 
 
-def distinct_calendar(calendar: DataFrame) -> DataFrame:
-    """The calendar with re-delivered copies removed."""
+def distinct_calendar(calendar: DataFrame, *columns: str) -> DataFrame:
+    """The calendar with re-delivered copies removed, keeping (listing_id, date) and ``columns``.
+
+    With no ``columns`` every column is kept.  The key identifies a day, so
+    de-duplicating the projection is exact, and unused columns never enter
+    the shuffle (the planner cannot prune below a whole-row distinct).
+    """
+    if columns:
+        calendar = calendar.select(*CALENDAR_KEY, *[c for c in columns if c not in CALENDAR_KEY])
     return distinct_rows(calendar)
 
 
@@ -31,7 +38,7 @@ def weekday_name(date_col: str = "date"):
 
 def calendar_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct calendar day with its listing's price, capacity and area."""
-    cal = distinct_calendar(tables.calendar(spark, base_dir))
+    cal = distinct_calendar(tables.calendar(spark, base_dir), "available", "price")
     lst = tables.listings(spark, base_dir).select(
         F.col("id").alias("listing_id"), F.col("price").alias("price_y"), "accommodates", "neighbourhood"
     )
@@ -59,7 +66,7 @@ def daily_mean_price(spark: SparkSession, base_dir: str, guests: int = 2) -> Dat
     """
     cal = tables.calendar(spark, base_dir).where(F.col("available") == "t")
     sized = tables.listings(spark, base_dir).where(F.col("accommodates") == guests).select(F.col("id").alias("listing_id"))
-    rows = distinct_calendar(cal.join(sized, "listing_id", "left_semi"))
+    rows = distinct_calendar(cal.join(sized, "listing_id", "left_semi"), "price")
     return (
         rows.groupBy("date")
         .agg(F.avg("price").cast("long").alias("mean_price"), F.count(F.lit(1)).alias("rows"))
@@ -75,7 +82,7 @@ def area_monthly_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
     join carries one row per listing-month instead of one per listing-day.
     """
     cal = tables.calendar(spark, base_dir).where(F.col("available").isin("t", "f"))
-    per_listing = distinct_calendar(cal).groupBy("listing_id", F.trunc("date", "month").alias("month")).agg(
+    per_listing = distinct_calendar(cal, "available").groupBy("listing_id", F.trunc("date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("listing_days"),
         F.count(F.when(F.col("available") == "f", 1)).alias("booked_days"),
     )
@@ -90,7 +97,7 @@ def area_monthly_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def listing_availability_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per listing: open and closed days, next open day, mean asked price when open."""
-    cal = distinct_calendar(tables.calendar(spark, base_dir))
+    cal = distinct_calendar(tables.calendar(spark, base_dir), "available", "price")
     is_open = F.col("available") == "t"
     return cal.groupBy("listing_id").agg(
         F.count(F.when(is_open, 1)).alias("open_days"),
@@ -104,7 +111,7 @@ def weekday_price_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean asked price of open days by weekday (the weekend premium)."""
     cal = tables.calendar(spark, base_dir).where((F.col("available") == "t") & F.col("price").isNotNull())
     return (
-        distinct_calendar(cal)
+        distinct_calendar(cal, "price")
         .groupBy(weekday_name().alias("weekday"))
         .agg(F.count(F.lit(1)).alias("days"), F.avg("price").alias("mean_price"))
     )
@@ -113,7 +120,7 @@ def weekday_price_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def calendar_price_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Advertised listing price against its mean calendar price (stale or wrong prices)."""
     cal = tables.calendar(spark, base_dir).where(F.col("price").isNotNull())
-    means = distinct_calendar(cal).groupBy("listing_id").agg(F.avg("price").alias("calendar_mean"))
+    means = distinct_calendar(cal, "price").groupBy("listing_id").agg(F.avg("price").alias("calendar_mean"))
     lst = tables.listings(spark, base_dir).where(F.col("price").isNotNull()).select(
         F.col("id").alias("listing_id"), F.col("price").alias("listing_price")
     )
@@ -139,7 +146,7 @@ def seasonal_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
     window over the small (area × month) table.
     """
     cal = tables.calendar(spark, base_dir).where((F.col("available") == "t") & F.col("price").isNotNull())
-    per_listing = distinct_calendar(cal).groupBy("listing_id", F.trunc("date", "month").alias("month")).agg(
+    per_listing = distinct_calendar(cal, "price").groupBy("listing_id", F.trunc("date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("open_days"), F.sum("price").alias("price_sum")
     )
     areas = tables.listings(spark, base_dir).select(F.col("id").alias("listing_id"), "neighbourhood")

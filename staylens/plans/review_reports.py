@@ -83,10 +83,13 @@ def top_reviewers(spark: SparkSession, base_dir: str, top: int = 100) -> DataFra
     """The ``top`` guests by distinct reviews, ties to the smaller reviewer_id.
 
     ``orderBy().limit()`` runs as a distributed top-k (each partition keeps
-    its best ``top`` rows); the rank window then sees only those rows.
+    its best ``top`` rows); the rank window then sees only those rows.  Only
+    the columns counted here are de-duplicated (``review_id`` among them),
+    so the review text never enters the shuffle.
     """
+    cols = ["review_id", "listing_id", "reviewer_id", "date"]
     per_guest = (
-        distinct_reviews(tables.reviews(spark, base_dir))
+        distinct_reviews(tables.reviews(spark, base_dir).select(*cols))
         .groupBy("reviewer_id")
         .agg(
             F.count(F.lit(1)).alias("reviews"),
