@@ -11,7 +11,7 @@ from staylens.functions.geo import haversine_km, hex_cell, parse_coordinate, poi
 from staylens.ml.metrics import regression_metrics
 from staylens.operators import encoding, profiling, scaling, splits
 from staylens.operators.cleaning import fill_zero, radius_filter
-from staylens.operators.text import compound_histogram, detect_language, polarity_buckets, sentiment_scores
+from staylens.operators.text import compound_histogram, detect_language, polarity_buckets, score_reviews, sentiment_scores
 
 
 def test_parse_coordinate_accepts_only_plain_dot_decimals(spark):
@@ -187,6 +187,42 @@ def test_sentiment_negation_and_shares(spark):
     assert (got[4].pos, got[4].neu, got[4].neg, got[4].compound) == (0.0, 0.0, 0.0, 0.0)
 
 
+def test_one_pass_scoring_matches_the_separate_operators(spark):
+    # Made-up profiles, lexicon and texts for the test: 'good' is a word of
+    # two languages and in the lexicon, so its valence must count once.
+    profiles = spark.createDataFrame(
+        [("en", "good", 3), ("es", "good", 1), ("en", "room", 1), ("pt", "quarto", 4), ("pt", "bom", 2)],
+        "language string, word string, weight long",
+    )
+    lexicon = spark.createDataFrame([("good", 2.0), ("bad", -2.0), ("bom", 1.5)], "word string, valence double")
+    reviews = spark.createDataFrame(
+        [
+            (1, 10, "Good room, good view"),
+            (2, 10, "not good, bad quarto"),
+            (3, 11, None),
+            (4, 11, ""),
+            (5, 12, "!!! :)"),
+            (6, 12, "bom quarto"),
+            (7, 13, "bad"),
+        ],
+        "review_id long, listing_id long, comments string",
+    )
+    both = {r.review_id: r for r in score_reviews(reviews, profiles, lexicon, keep=("listing_id",)).collect()}
+    langs = {r.review_id: (r.language, r.score, r.listing_id) for r in detect_language(reviews, profiles, keep=("listing_id",)).collect()}
+    moods = {r.review_id: (r.neg, r.neu, r.pos, r.compound) for r in sentiment_scores(reviews, lexicon).collect()}
+    assert set(both) == set(langs) == set(moods) == set(range(1, 8))
+    for rid, r in both.items():
+        assert (r.language, r.score, r.listing_id) == langs[rid]
+        assert (r.neg, r.neu, r.pos) == moods[rid][:3]
+        assert r.compound == pytest.approx(moods[rid][3])
+    assert langs[1] == ("en", 7, 10) and langs[2] == ("pt", 4, 10) and langs[7] == ("und", 0, 13)
+    s = 4.0  # two 'good', each counted once although 'good' belongs to two languages
+    assert both[1].compound == pytest.approx(s / math.sqrt(s * s + 15))
+    assert (both[1].pos, both[1].neu, both[1].neg) == (0.75, 0.25, 0.0)  # P = 3 + 3, U = 2
+    for rid in (3, 4, 5):
+        assert (both[rid].language, both[rid].score, both[rid].compound, both[rid].neu) == ("und", 0, 0.0, 0.0)
+
+
 def test_polarity_bucket_edges(spark):
     scores = spark.createDataFrame([(0.1, 0.101, 1.0), (0.0, 0.5, 0.05)], "pos double, neu double, neg double")
     got = {(r.Sentiment, r.RANGE): r.count_of_Comments for r in polarity_buckets(scores).collect()}
