@@ -42,7 +42,9 @@ def _token_array(reviews: DataFrame, text_col: str):
 def _language_table(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(word → list of (rank, weight)) and (rank → language) from the word profiles.
 
-    Languages are ranked by code, so the smallest code has rank 0.
+    Languages are ranked by code, so the smallest code has rank 0.  The
+    rank table is broadcast unchecked: it holds one row per language code,
+    and language codes are bounded (ISO 639-3 lists under 8,000).
     """
     distinct_profiles = profiles.dropDuplicates(["language", "word"])
     ranks = distinct_profiles.select("language").distinct().withColumn(
