@@ -42,6 +42,7 @@ def global_rank(df: DataFrame, key: str, seed: int, rows: int | None = None, out
         "_bucket", (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_off")
     ).fillna(0, subset=["_off"])
     within = F.row_number().over(Window.partitionBy("_bucket").orderBy("_h", key)) - 1
+    # At most 2^20 buckets (bits <= 20), so the offset table is small enough to broadcast.
     ranked = keyed.withColumn("_within", within).join(F.broadcast(offsets), "_bucket")
     return ranked.withColumn(out, (F.col("_off") + F.col("_within")).cast("long")).drop("_h", "_bucket", "_within", "_off")
 
