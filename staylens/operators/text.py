@@ -39,23 +39,20 @@ def _token_array(reviews: DataFrame, text_col: str):
     return F.col(TOKENS) if TOKENS in reviews.columns else tokens(text_col)
 
 
-def _language_table(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(word → list of (rank, weight)) and (rank → language) from the word profiles.
+def _language_weights(profiles: DataFrame) -> tuple[list, DataFrame]:
+    """Language codes in code order and a word table with one weight column per language.
 
-    Languages are ranked by code, so the smallest code has rank 0.  The
-    rank table is broadcast unchecked: it holds one row per language code,
-    and language codes are bounded (ISO 639-3 lists under 8,000).
+    The codes are read to the driver like pivot values: one entry per
+    language code, a bounded list (ISO 639-3 lists under 8,000 codes).
+    Column ``_w<i>`` holds the word's weight for code ``i`` (null when the
+    word is not in that language's profile).
     """
     distinct_profiles = profiles.dropDuplicates(["language", "word"])
-    ranks = distinct_profiles.select("language").distinct().withColumn(
-        "_lang_rank", F.row_number().over(Window.orderBy("language")) - 1
+    codes = [r[0] for r in distinct_profiles.select("language").distinct().orderBy("language").collect()]
+    weights = distinct_profiles.groupBy("word").agg(
+        *[F.max(F.when(F.col("language").eqNullSafe(F.lit(c)), F.col("weight"))).alias(f"_w{i}") for i, c in enumerate(codes)]
     )
-    by_word = (
-        distinct_profiles.join(F.broadcast(ranks), "language")
-        .groupBy("word")
-        .agg(F.collect_list(F.struct("_lang_rank", "weight")).alias("_langs"))
-    )
-    return by_word, ranks
+    return codes, weights
 
 
 def score_reviews(
@@ -85,11 +82,12 @@ def score_reviews(
     Each review is tokenised once and its tokens exploded with
     ``explode_outer``, so a review without tokens keeps one (null) row and no
     join back to the input is needed.  Tokens are looked up in one
-    size-checked broadcast table (word → language weights, valence); a word
-    of several languages fans out to one row per language, and its sentiment
-    counts only on the first.  The per-(review, language) sums combine
-    map-side, so only a few partial rows per review are shuffled, never the
-    tokens; no review is hot, since a review is one bounded text.
+    size-checked broadcast table (word → one weight per language, valence),
+    and a single aggregation per review sums the per-language weights and
+    the sentiment terms.  It combines map-side, so one partial row per review
+    and task is shuffled, never the tokens; no review is hot, since a review
+    is one bounded text.  The winner is the largest of one packed number per
+    language, score · 2^20 minus the language's rank.
     """
     if profiles is None and lexicon is None:
         raise ValueError("score_reviews needs word profiles, a lexicon, or both")
@@ -103,50 +101,46 @@ def score_reviews(
         rows = toks.select(*key, F.explode_outer("_toks").alias("word"))
 
     lookup = None
-    ranks = None
+    codes: list = []
     if profiles is not None:
-        lookup, ranks = _language_table(profiles)
+        codes, lookup = _language_weights(profiles)
     if lexicon is not None:
         valences = lexicon.select("word", "valence").distinct()
         lookup = valences if lookup is None else lookup.join(valences, "word", "full")
     joined = rows.join(sized_broadcast(lookup), "word", "left")
 
-    if profiles is not None:
-        joined = joined.select("*", F.posexplode_outer("_langs").alias("_i", "_l"))
-        first = F.col("_i").isNull() | (F.col("_i") == 0)
-    else:
-        first = F.lit(True)
-
-    partial = []
+    sums = [F.sum(f"_w{i}").alias(f"_s{i}") for i in range(len(codes))]
     if lexicon is not None:
         v = F.when(F.col("negated"), F.col("valence") * F.lit(NEGATION_FACTOR)).otherwise(F.col("valence"))
-        sv = F.when(first, v)
-        partial += [
-            F.sum(sv).alias("_s"),
-            F.sum(F.when(sv > 0, sv + 1)).alias("_p"),
-            F.sum(F.when(sv < 0, F.lit(1.0) - sv)).alias("_n"),
-            F.count(F.when(first & F.col("word").isNotNull() & (v.isNull() | (v == 0)), 1)).alias("_u"),
+        sums += [
+            F.sum(v).alias("_s"),
+            F.sum(F.when(v > 0, v + 1)).alias("_p"),
+            F.sum(F.when(v < 0, F.lit(1.0) - v)).alias("_n"),
+            F.count(F.when(F.col("word").isNotNull() & (v.isNull() | (v == 0)), 1)).alias("_u"),
         ]
-
-    if profiles is not None:
-        per_language = joined.groupBy(*key, F.col("_l._lang_rank").alias("_lang_rank")).agg(
-            F.sum("_l.weight").alias("_lw"), *partial
-        )
-        packed = F.col("_lw") * F.lit(_RANK_SPAN) + (F.lit(_RANK_SPAN - 1) - F.col("_lang_rank"))
-        final = [F.max(F.when(F.col("_lw") > 0, packed)).alias("_packed")]
-        if lexicon is not None:
-            final += [F.sum(c).alias(c) for c in ["_s", "_p", "_n", "_u"]]
-        per_review = per_language.groupBy(*key).agg(*final)
-    else:
-        per_review = joined.groupBy(*key).agg(*partial)
+    if not sums:
+        sums = [F.count(F.lit(1)).alias("_rows")]
+    per_review = joined.groupBy(*key).agg(*sums)
 
     out = [F.col(c) for c in key]
     if profiles is not None:
-        per_review = per_review.withColumn(
-            "_lang_rank", F.lit(_RANK_SPAN - 1) - F.pmod(F.col("_packed"), F.lit(_RANK_SPAN))
-        ).join(F.broadcast(ranks), "_lang_rank", "left")
+        packed_each = [
+            F.when(F.col(f"_s{i}") > 0, F.col(f"_s{i}") * F.lit(_RANK_SPAN) + F.lit(_RANK_SPAN - 1 - i))
+            for i in range(len(codes))
+        ]
+        if not packed_each:
+            packed = F.lit(None).cast("long")
+        elif len(packed_each) == 1:
+            packed = packed_each[0]
+        else:
+            packed = F.greatest(*packed_each)
+        per_review = per_review.withColumn("_packed", packed)
+        rank = F.lit(_RANK_SPAN - 1) - F.pmod(F.col("_packed"), F.lit(_RANK_SPAN))
+        code_list = F.array(*[F.lit(c).cast("string") for c in codes]) if codes else F.array().cast("array<string>")
+        # The lookup runs only for a winner: element_at with a null index is not reliably null.
+        winner = F.when(F.col("_packed").isNotNull(), F.element_at(code_list, (rank + 1).cast("int")))
         out += [
-            F.coalesce("language", F.lit(UNDETERMINED)).alias("language"),
+            F.coalesce(winner, F.lit(UNDETERMINED)).alias("language"),
             F.coalesce(F.floor(F.col("_packed") / F.lit(_RANK_SPAN)), F.lit(0)).cast("long").alias("score"),
         ]
     if lexicon is not None:
