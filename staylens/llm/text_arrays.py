@@ -155,3 +155,8 @@ def powers(n: int) -> np.ndarray:
 
 def inverse_powers(n: int) -> np.ndarray:
     return _grown_powers(n)[1]
+
+
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """The random 64-bit value of each byte, as ``span_hashes`` sums them."""
+    return _BYTE_VALUES[data]
