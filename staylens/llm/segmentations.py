@@ -139,7 +139,7 @@ def _uniform(seed: np.ndarray) -> np.ndarray:
 
 def _allowed(lattice: Lattice, rows: np.ndarray, barred: np.ndarray) -> np.ndarray:
     """Chances of the next piece, without the barred lengths (a bit each)."""
-    chance = lattice.chance[rows].astype(np.float64)
+    chance = lattice.chance[rows]
     if barred.any():
         chance[(barred[:, None] >> np.arange(PIECE_BYTES)) & 1 == 1] = 0
     return chance
@@ -169,7 +169,7 @@ def walk(lattice: Lattice, kind: np.ndarray, seed: np.ndarray, part: np.ndarray,
 def draw(lattice: Lattice, kind: np.ndarray, sizes: np.ndarray, text: np.ndarray, keys: np.ndarray, samples: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, Steps]]:
     """Draws without replacement for many texts: texts, log probabilities, perturbed values and steps of each round.
 
-    One round more than ``samples`` is made; its values say how likely the others were to be drawn.
+    One more round follows with values only; they say how likely the others were to be drawn.
     """
     texts = len(keys)
     parts = np.arange(len(kind))
@@ -178,10 +178,10 @@ def draw(lattice: Lattice, kind: np.ndarray, sizes: np.ndarray, text: np.ndarray
     value = -np.log(-np.log(_uniform(noise(1, np.arange(texts)))))
     alive, path, own = np.arange(texts), steps, np.ones(len(steps.part), bool)
     rounds, frontier = [], []
-    for turn in range(samples + 1):
+    for turn in range(samples):
         # Log chance before each step, over all earlier parts of the text.
         row = lattice.base[path.left] + kind[path.part]
-        log_chance = np.log(lattice.chance[row, path.size - 1])
+        log_chance = np.log(lattice.chance[row, path.size - 1].astype(np.float64))
         per_part = np.bincount(path.part, log_chance, len(kind))
         sums = np.concatenate([[0.0], np.cumsum(per_part)])
         first = np.searchsorted(text, np.arange(texts))
@@ -192,11 +192,12 @@ def draw(lattice: Lattice, kind: np.ndarray, sizes: np.ndarray, text: np.ndarray
         before = running - np.append(running, 0.0)[heads][text[path.part]]
         total = sums[np.searchsorted(text, np.arange(texts), side="right")] - sums[first]
         rounds.append((alive, total[alive], value[alive], path))
-        if turn == samples:
-            break
         # What else could come at each step of this path that no other path owns: its best value, below this one's.
         mine = path._replace(before=before, barred=path.barred | (1 << (path.size - 1))).pick(own)
-        rest = _allowed(lattice, lattice.base[mine.left] + kind[mine.part], mine.barred).sum(axis=1)
+        rest = 1 - np.exp(log_chance[own])
+        # Where little is left, or more than one length is barred, sum what is left instead.
+        exact = np.flatnonzero((rest < 0.001) | (mine.barred & (mine.barred - 1) != 0))
+        rest[exact] = _allowed(lattice, lattice.base[mine.left[exact]] + kind[mine.part[exact]], mine.barred[exact]).sum(axis=1)
         open_ = rest > 1e-12
         mine, rest = mine.pick(open_), rest[open_]
         location = mine.before + np.log(rest)
@@ -216,6 +217,9 @@ def draw(lattice: Lattice, kind: np.ndarray, sizes: np.ndarray, text: np.ndarray
         frontier = [[every.pick(stay), best[stay], source[stay]]]
         alive = text[leave.part]
         value = top
+        if turn == samples - 1:  # only its value is asked for
+            rounds.append((alive, None, value[alive], None))
+            break
         at_part, at_number, from_turn = (np.full(texts, -1) for _ in range(3))
         at_part[alive], at_number[alive], from_turn[alive] = leave.part, leave.number, origin
         old = []
