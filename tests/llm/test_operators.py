@@ -1,0 +1,203 @@
+"""Each operator against a plain rewrite of its rule, on small made-up rows with odd ones among them."""
+
+from __future__ import annotations
+
+import hashlib
+import os
+import random
+import zlib
+from collections import Counter
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
+from staylens.llm import license_notices, line_runs, near_vectors, packing, passages, quality_neighbours, robust_outliers, segmentations, toxicity_votes, weighted_minhash
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, label string, rank int"
+
+
+@pytest.fixture(scope="module")
+def rows():
+    """Made-up texts: copies, near copies, shared passages and lines, repeats, null, empty, one long text."""
+    pick = random.Random(5)
+    words = [a + b for a in "ka mo ri tu sel van".split() for b in "do pen lis gar mut fo".split()]
+    say = lambda n: " ".join(pick.choice(words) for _ in range(n))
+    base, passage, line = say(120), say(45), say(12)
+    changed = base.split()
+    changed[60] = "other"
+    texts = [base, base, " ".join(changed), None, "", "  \n\n ", "one two", "one two", "same " * 90, say(30) + " " + passage + " " + say(30)]
+    texts += [say(25) + " " + passage, f"{line}\n{say(20)}\n{line}\nshort\na\nb\nc", f"{line}\nx y\na\nb\nc\nshort", "a\nb\nc\nshort\na\nb\nc\nshort", say(4000), "café 中文  b <|endoftext|>\tq"]
+    texts += [say(pick.randint(1, 80)) for _ in range(40)]
+    return [(i * 3 + 1, x, "en" if i % 3 else None, f"s{i % 2}", None, "clash", 7) for i, x in enumerate(texts)]
+
+
+@pytest.fixture(scope="module")
+def docs(spark, rows):
+    return spark.createDataFrame(rows, SCHEMA).repartition(3).cache()
+
+
+def words_of(text):
+    return (text or "").encode().split()
+
+
+def test_passages(docs, rows):
+    got = {r.doc_id: r for r in passages.drop_repeated_passages(docs, keep_text=True).collect()}
+    seen = set()
+    for doc_id, text, *_ in sorted(rows):
+        words = words_of(text)
+        gone = bytearray(len(words))
+        for i in range(len(words) - 19):
+            window = tuple(words[i : i + 20])
+            if window in seen:
+                gone[i : i + 20] = b"\1" * 20
+            seen.add(window)
+        kept = b" ".join(w for w, out in zip(words, gone, strict=True) if not out)
+        row = got[doc_id]
+        assert (row.n_words, row.n_removed, row.kept_sha256) == (len(words), sum(gone), hashlib.sha256(kept).hexdigest())
+        assert row.text == (kept.decode() if any(gone) else text)
+
+
+def test_line_runs(docs, rows):
+    got = {r.doc_id: r for r in line_runs.drop_repeated_lines(docs).collect()}
+    seen = set()
+    for doc_id, text, *_ in sorted(rows):
+        lines = [] if text is None else text.split("\n")
+        gone = [False] * len(lines)
+        for i, line in enumerate(lines):
+            gone[i] |= len(line) >= 40 and line in seen
+            run = tuple(lines[i : i + 4])
+            if len(run) == 4 and run in seen:
+                gone[i : i + 4] = [True] * 4
+            seen |= {line, run}
+        assert (got[doc_id].n_lines, got[doc_id].n_removed) == (len(lines), sum(gone))
+        if text is not None:
+            assert got[doc_id].text == "\n".join(x for x, out in zip(lines, gone, strict=True) if not out)
+
+
+def test_near_duplicates(docs, rows):
+    got = {r.doc_id: r.group_id for r in weighted_minhash.near_duplicates(docs).collect()}
+    bags = {}
+    for doc_id, text, *_ in rows:
+        words = words_of(text)
+        bags[doc_id] = Counter(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else Counter()
+    group = {i: i for i in bags}
+    for a in sorted(bags):
+        for b in sorted(bags):
+            common = (bags[a] & bags[b]).total()
+            if a < b and common and common >= 0.8 * (bags[a] | bags[b]).total():
+                group[b] = min(group[b], group[a])
+    assert got == group
+
+
+def test_signature_is_unbiased():
+    draw = np.random.default_rng(3)
+    errors = []
+    for _ in range(40):
+        grams, one = draw.integers(0, 2**63, 300, dtype=np.uint64), draw.integers(1, 30, 300)
+        other = np.where(draw.random(300) < 0.4, draw.integers(1, 30, 300), one)
+        signs = weighted_minhash.signatures(np.repeat([0, 1], 300), np.tile(grams, 2), np.concatenate([one, other]), 2)
+        errors.append((signs[0] == signs[1]).mean() - np.minimum(one, other).sum() / np.maximum(one, other).sum())
+    assert abs(np.mean(errors)) < 0.03
+
+
+def test_packing(docs, rows):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    got = packing.pack_documents(docs, path).orderBy("doc_id", "piece").collect()
+    tokenizer = Tokenizer.from_file(path)
+    want = []
+    for doc_id, text, *_ in sorted(rows):
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+        first = len(ids) % 1024 or 1024
+        cuts = [0, *range(first, len(ids), 1024), len(ids)]
+        want += [(doc_id, i, a, b - a, zlib.crc32(np.array(ids[a:b], "<u4").tobytes())) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))]
+    assert [(r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in got] == want
+    sequences = {}
+    for row in sorted(got, key=lambda r: r.offset):
+        assert row.offset == sequences.get(row.sequence_id, 0)
+        sequences[row.sequence_id] = row.offset + row.length
+    assert max(sequences.values()) <= 1024
+    assert len(sequences) <= sum(r.length for r in got) / 1024 * 1.1 + 1
+
+
+def test_segmentations_decode_to_the_text(docs, rows):
+    found = segmentations.sample_segmentations(docs).cache()
+    texts = {r[0]: r[1] or "" for r in rows}
+    decoded = segmentations.decode_pieces(found).collect()
+    assert {r.doc_id for r in decoded} == set(texts)
+    assert all(r.text == texts[r.doc_id] for r in decoded)
+    assert found.groupBy("doc_id", "ids").count().where("count > 1").isEmpty()
+    assert found.where("inclusion < 0 or inclusion > 1 or log_prob > 1e-6").isEmpty()
+
+
+def test_quality_rules(docs, rows):
+    got = {r.doc_id: r for r in robust_outliers.quality_rules(docs).collect()}
+    for doc_id, text, *_ in rows:
+        words = [w.decode() for w in words_of(text)]
+        windows = Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+        twice = {i + k for i in range(len(words) - 4) if windows[tuple(words[i : i + 5])] > 1 for k in range(5)}
+        lines = [x for x in (text or "").split("\n") if x.encode().split()]
+        row = got[doc_id]
+        assert (row.n_words, row.word_chars, row.n_dup_lines, row.n_repeat_words) == (len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(twice))
+        assert row.n_symbols == sum(c in "#*$%&|<>" for c in text or "")
+        assert row.base_failed == (len(words) < 10 or 100 * len(twice) > 20 * len(words)) and not (row.base_failed and row.kept)
+
+
+def test_license_notices(spark):
+    texts = [(1, "Released under the MIT License."), (2, "CC BY-NC 4.0, cc by nc"), (3, "released undr the mit licence"), (4, None), (5, "the mit"), (6, "x under the MIT\nlicense")]
+    got = {r.doc_id: r for r in license_notices.scan_notices(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert (got[1].n_base, got[1].first_word, got[1].base_labels) == (1, 1, "mit")
+    assert (got[2].n_base, got[2].first_word, got[2].last_word) == (2, 0, 5)
+    assert (got[3].n_base, got[3].labels, got[3].first_word) == (0, "mit", None) and 0 < got[3].score < 1
+    assert (got[4].n_words, got[4].score, got[5].labels, got[6].first_word) == (0, 0.0, "", 1)
+
+
+def test_near_vectors(spark):
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=(300, 16))
+    vectors[100:140] = vectors[0] + draw.normal(size=(40, 16)) * 0.3
+    vectors[200:220] = vectors[5]
+    vectors[7] = 0
+    rows = [(i * 2, [float(np.float32(x)) for x in v]) for i, v in enumerate(vectors)] + [(900, None), (901, [1.0] * 15 + [None]), (902, [float("nan")] * 16)]
+    got = {r.vec_id: r for r in near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()}
+    unit = vectors.astype(np.float32).astype(float)
+    unit /= np.maximum(np.linalg.norm(unit, axis=1, keepdims=True), 1e-9)
+    near = unit @ unit.T >= 0.9
+    np.fill_diagonal(near, False)
+    group = np.arange(len(unit))
+    for _ in unit:
+        group = np.array([min(group[i], group[near[i]].min(initial=len(unit))) for i in range(len(unit))])
+    assert [(got[2 * i].n_links, got[2 * i].component_id) for i in range(len(unit))] == [(near[i].sum(), 2 * group[i]) for i in range(len(unit))]
+    assert all(got[i].n_links == 0 and got[i].kept for i in (900, 901, 902))
+
+
+def test_classifiers_on_held_out_rows(spark):
+    """Made-up labels: insults make a text toxic, symbols after each word make it bad."""
+    pick = random.Random(8)
+    words = [a + b for a in "ka mo ri tu sel van".split() for b in "do pen lis gar mut fo".split()]
+    rows, labels = [], []
+    for i in range(900):
+        text = [pick.choice(words) for _ in range(pick.randint(20, 80))]
+        toxic, bad = i % 5 == 0, i % 7 == 0
+        for word in pick.sample(["moron", "scum", "brukka", "idiot"], 3) * toxic:
+            text[pick.randrange(len(text))] = word
+        rows.append((i, " ".join(x + "%%%" * bad for x in text)))
+        labels.append((i, int(not bad), int(toxic)))
+    rows += [(1000, None), (1001, "")]
+    docs, known = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    toxicity = toxicity_votes.score_toxicity(docs, toxicity_votes.learn_toxicity(docs, known))
+    quality = quality_neighbours.score_quality(docs, quality_neighbours.learn_quality(docs, known))
+    for scored, target, parts, held in ((toxicity, "toxic", 5, 0), (quality, "quality", 3, 1)):
+        assert scored.count() == 902 and scored.where("score is null or score < 0 or score > 1").isEmpty()
+        out = scored.join(known, "doc_id").where(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == held)
+        assert out.where(F.col("predicted") == F.col(target)).count() >= 0.95 * out.count()
+
+
+def test_empty_tables(spark):
+    docs = spark.createDataFrame([], SCHEMA)
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    results = [passages.drop_repeated_passages(docs), line_runs.drop_repeated_lines(docs), weighted_minhash.near_duplicates(docs), packing.pack_documents(docs), segmentations.sample_segmentations(docs), robust_outliers.quality_rules(docs), license_notices.scan_notices(docs), near_vectors.near_vectors(vectors)]
+    results += [toxicity_votes.score_toxicity(docs, toxicity_votes.learn_toxicity(docs, labels)), quality_neighbours.score_quality(docs, quality_neighbours.learn_quality(docs, labels))]
+    assert all(x.isEmpty() for x in results)
