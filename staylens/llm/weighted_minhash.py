@@ -9,9 +9,9 @@ point; the chance that two texts keep the same one is their weighted Jaccard
 similarity.  Only points early enough to matter are drawn.
 
 Texts that agree on a whole band of slots are compared exactly by the overlap
-of their bags.  Within a band each text is first compared with one leader; what
-stays apart is then compared with everything else in the band, so no link
-between groups is lost and no group is expanded into all its pairs.
+of their bags.  Within a band each text is first compared with one leader, then with
+its likeliest partner.  Only what still stays apart is compared with everything
+else in the band, so groups come together without all their pairs.
 """
 
 from __future__ import annotations
@@ -32,8 +32,10 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 4
 SLOTS = BANDS * ROWS
-#: Pairs whose signatures agree less are not compared exactly: five standard errors below the threshold.
-AGREEMENT = 0.6
+#: Pairs whose signatures agree less are not compared exactly: three standard errors below the threshold.
+AGREEMENT = 0.68
+#: Rounds in which each text is compared with its likeliest partner only, before all others that are still apart.
+BEST_FIRST = 2
 #: Texts of one band that are compared in one task at once.
 BLOCK = 2048
 
@@ -169,9 +171,10 @@ def similar(pairs: DataFrame, elements: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").select("a", "b", "bag_a", "bag_b").mapInArrow(compare, "a long, b long")
 
 
-def _apart(members: DataFrame, groups: DataFrame, signed: DataFrame) -> DataFrame:
+def _apart(members: DataFrame, groups: DataFrame, signed: DataFrame, best: bool) -> DataFrame:
     """Pairs of one band that are in different groups so far and have like signatures.
 
+    With ``best``, only the likeliest partner of each text in each block.
     In each band the largest group is only compared with the others, in blocks.
     """
     named = members.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
@@ -190,8 +193,9 @@ def _apart(members: DataFrame, groups: DataFrame, signed: DataFrame) -> DataFram
         ids, groups_ = others.id.to_numpy(), others.group.to_numpy()
         found = [np.zeros((0, 2), np.int64)]
         for one, group, sign in zip(strays.id, strays.group, strays.signature, strict=True):
-            like = (signs == np.frombuffer(sign, np.uint16)).mean(axis=1) >= AGREEMENT
-            found.append(np.stack([np.full(len(ids), one), ids], axis=1)[like & (groups_ != group)])
+            like = (signs == np.frombuffer(sign, np.uint16)).mean(axis=1) * (groups_ != group)
+            which = np.flatnonzero(like >= max(AGREEMENT, like.max(initial=0) if best else 0))[: 1 if best else None]
+            found.append(np.stack([np.full(len(which), one), ids[which]], axis=1))
         return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
     both = as_any.unionByName(as_stray).select("band", "block", "with", "id", "group", "signature", "stray")
@@ -220,9 +224,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = members.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     links = saved(similar(pairs, elements), "near-links")
     groups = saved(connected_components(links), "near-groups")
-    more = saved(similar(_apart(members.select("band", "id"), groups, signs), elements), "near-links")
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
+    for turn in range(BEST_FIRST + 1):
+        more = saved(similar(_apart(members.select("band", "id"), groups, signs, turn < BEST_FIRST), elements), "near-links")
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            groups = saved(connected_components(links), "near-groups")
     named = same.join(groups, "id", "left").select("content", F.coalesce("component", "id").alias("group_id"))
     found = signed.select("doc_id", "content").join(named, "content").select("doc_id", "group_id")
     grouped = docs.select("doc_id").join(found, "doc_id", "left").select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))
