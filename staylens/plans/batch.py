@@ -3,8 +3,8 @@
 Reads the four delivered tables once per report, applies the radius filter
 and the dashboard zero-fill where the report calls for them, and writes
 every listing, calendar, review and map report as a Parquet table under one
-output folder.  Small reports are coalesced to a single file; large ones
-keep their partitioning.
+output folder.  Small reports are merged by all tasks first and then
+go to a single file; large ones keep their partitioning.
 """
 
 from __future__ import annotations
@@ -42,7 +42,22 @@ DASHBOARD_REPORTS: dict[str, tuple[Callable[[SparkSession, str], DataFrame], boo
     "daily_availability": (calendar_reports.daily_availability, True),
     "daily_mean_price": (calendar_reports.daily_mean_price, True),
     "area_monthly_occupancy": (calendar_reports.area_monthly_occupancy, True),
+    "calendar_enrich": (calendar_reports.calendar_enrich, False),
+    "listing_availability_summary": (calendar_reports.listing_availability_summary, False),
+    "weekday_price_profile": (calendar_reports.weekday_price_profile, True),
+    "calendar_price_gap": (calendar_reports.calendar_price_gap, False),
+    "seasonal_price_index": (calendar_reports.seasonal_price_index, True),
+    "host_portfolios": (market.host_portfolios, False),
+    "license_coverage": (market.license_coverage, True),
+    "amenity_frequencies": (market.amenity_frequencies, True),
+    "minimum_stay_profile": (market.minimum_stay_profile, True),
+    "area_price_quantiles_approx": (review_reports.area_price_quantiles_approx, True),
     "monthly_review_volume": (review_reports.monthly_review_volume, True),
+    "review_count_check": (review_reports.review_count_check, False),
+    "duplicate_delivery_report": (review_reports.duplicate_delivery_report, True),
+    "top_reviewers": (review_reports.top_reviewers, True),
+    "area_reviewers_approx": (review_reports.area_reviewers_approx, True),
+    "comment_normalize": (review_reports.comment_normalize, False),
 }
 
 
@@ -60,7 +75,7 @@ def market_report_refresh(
     def write(item):
         name, (report, small) = item
         df = report(spark, base_dir)
-        (df.coalesce(1) if small else df).write.mode("overwrite").parquet(f"{out}/{name}")
+        (df.repartition(1) if small else df).write.mode("overwrite").parquet(f"{out}/{name}")
         return name
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:

@@ -127,12 +127,6 @@ def training_split(listings: DataFrame, test_size: float = 0.3, seed: int = 42)
     return splits.train_test_split(priced(listings), "id", test_size, seed)
 
 
-# Saved selections of this application, by input and settings: a later job of
-# the same run (holdout scoring, quote scoring) loads the saved model instead
-# of repeating the cross-validation.
-_SAVED_SELECTIONS: dict[tuple, tuple[str, str]] = {}
-
-
 def select_price_model(
     spark: SparkSession,
     listings: DataFrame,
@@ -140,20 +134,13 @@ def select_price_model(
     seed: int = 42,
     test_size: float = 0.3,
     model_dir: str | None = None,
-    source: str | None = None,
 ) -> tuple[DataFrame, str, DataFrame]:
     """Cross-validate candidates, save the best pipeline, verify the saved copy.
 
     Returns (leaderboard, saved model path, split frame).  The saved model is
-    reloaded and must reproduce the in-memory predictions exactly.  When
-    ``source`` names the input, a selection already saved by this application
-    for the same input and settings is reused.
+    reloaded and must reproduce the in-memory predictions exactly.
     """
     split = training_split(listings, test_size, seed)
-    memo_key = (spark.sparkContext.applicationId, source, folds, seed, test_size) if source else None
-    if memo_key in _SAVED_SELECTIONS:
-        board_path, path = _SAVED_SELECTIONS[memo_key]
-        return spark.read.parquet(board_path), path, split
     split = split.cache()
     train = splits.kfold_assign(split.where("split = 'train'"), "id", folds, seed).cache()
     board = selection.compare_models(train, LABEL_COLUMNS, NUMERIC_FEATURES, TARGET)
@@ -165,8 +152,6 @@ def select_price_model(
     verify_roundtrip(model, PipelineModel.load(path), split)
     board.write.mode("overwrite").parquet(f"{folder}/leaderboard")
     train.unpersist()
-    if memo_key:
-        _SAVED_SELECTIONS[memo_key] = (f"{folder}/leaderboard", path)
     return spark.read.parquet(f"{folder}/leaderboard"), path, split
 
 
@@ -181,20 +166,28 @@ def verify_roundtrip(before: PipelineModel, after: PipelineModel, df: DataFrame)
 
 def price_model_selection(spark: SparkSession, base_dir: str, folds: int = 10, seed: int = 42) -> DataFrame:
     """Ten-fold leaderboard of candidate price models; the best is saved with its preprocessing."""
-    board, _, _ = select_price_model(spark, tables.listings(spark, base_dir), folds, seed, source=base_dir)
+    board, _, _ = select_price_model(spark, tables.listings(spark, base_dir), folds, seed)
     return board.select("model", "mae", "mse", "rmse", "r2", "rank")
 
 
-def holdout_predict(spark: SparkSession, base_dir: str, folds: int = 10, seed: int = 42) -> DataFrame:
-    """The selected model's predictions for the 30% held-out listings."""
-    _, path, split = select_price_model(spark, tables.listings(spark, base_dir), folds, seed, source=base_dir)
-    model = PipelineModel.load(path)
+def holdout_predict(spark: SparkSession, base_dir: str, folds: int = 10, seed: int = 42, model_path: str | None = None) -> DataFrame:
+    """The selected model's predictions for the 30% held-out listings.
+
+    ``model_path`` names a model saved by an earlier selection with the same
+    seed; without it the selection runs on the listings as they are now.
+    """
+    listings = tables.listings(spark, base_dir)
+    model = PipelineModel.load(model_path or select_price_model(spark, listings, folds, seed)[1])
+    split = training_split(listings, 0.3, seed)
     return model.transform(split.where("split = 'test'")).select("id", F.col(TARGET).cast("double").alias("price"), "prediction")
 
 
-def quote_scoring(spark: SparkSession, base_dir: str, folds: int = 10, seed: int = 42) -> DataFrame:
-    """Price quote requests with the saved best model; unseen labels get the mode."""
-    _, path, _ = select_price_model(spark, tables.listings(spark, base_dir), folds, seed, source=base_dir)
+def quote_scoring(spark: SparkSession, base_dir: str, folds: int = 10, seed: int = 42, model_path: str | None = None) -> DataFrame:
+    """Price quote requests with the saved best model; unseen labels get the mode.
+
+    ``model_path`` names a saved model; without it one is selected first.
+    """
+    path = model_path or select_price_model(spark, tables.listings(spark, base_dir), folds, seed)[1]
     return score_quotes(PipelineModel.load(path), tables.quote_requests(spark, base_dir))
 
 

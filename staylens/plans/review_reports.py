@@ -105,11 +105,11 @@ def top_reviewers(spark: SparkSession, base_dir: str, top: int = 100) -> DataFra
     )
 
 
-def area_reviewers_approx(spark: SparkSession, base_dir: str, lg_config_k: int = 12) -> DataFrame:
+def area_reviewers_approx(spark: SparkSession, base_dir: str, lg_config_k: int = 14) -> DataFrame:
     """Exact reviews and approximate distinct guests per area.
 
     Each listing's distinct reviews are counted and its guests summarised in
-    a mergeable HyperLogLog sketch (2^``lg_config_k`` buckets, about 1.6%
+    a mergeable HyperLogLog sketch (2^``lg_config_k`` buckets, about 0.8%
     relative standard error at 12) before the join, so the join and the area
     shuffle carry one row per listing and a hot listing costs no more than
     any other.  Area sketches are unions of their listings' sketches.

@@ -147,7 +147,7 @@ def review_sentiment_report(spark: SparkSession, base_dir: str, out_dir: str | N
         "compound_histogram": text.compound_histogram(scores),
     }
     for name, df in reports.items():
-        df.coalesce(1).write.mode("overwrite").parquet(f"{out}/{name}")
+        df.repartition(1).write.mode("overwrite").parquet(f"{out}/{name}")
     names = ["review_scores", *reports]
     parts = [spark.read.parquet(f"{out}/{n}").agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(n).alias("table_name"), F.lit(f"{out}/{n}").alias("path"), "rows") for n in names]
