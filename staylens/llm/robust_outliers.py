@@ -101,14 +101,19 @@ def _model(core: DataFrame) -> DataFrame:
 
 
 def fit_groups(rows: DataFrame) -> DataFrame:
-    """Centre and covariance of the densest three quarters of each group (group, f0 to f3)."""
+    """Centre and covariance of the densest three quarters of each group (group, f0 to f3).
+
+    What is known per group is saved before it is joined: Spark then knows its
+    size and broadcasts it while small, so a large group stays spread out.
+    """
     middle = rows.groupBy("group").agg(*(F.percentile_approx(f, 0.5, 1000).alias(f"m{i}") for i, f in enumerate(FEATURES)))
+    middle = saved(middle, "text-groups")
     # Start: distance from the medians, each statistic by itself.
     unit = {f"l{i}{j}": F.lit(1.0 if i == j else 0.0) for i in range(len(FEATURES)) for j in range(i + 1)}
     model = middle.withColumns(unit)
     for _ in range(STEPS):
         far = saved(_distance(rows, model), "text-distances")
-        edge = far.groupBy("group").agg(F.percentile_approx("distance", CORE, 1000).alias("edge"))
+        edge = saved(far.groupBy("group").agg(F.percentile_approx("distance", CORE, 1000).alias("edge")), "text-groups")
         model = saved(_model(far.join(edge, "group").where("distance <= edge")), "text-groups")
     return model
 
@@ -128,7 +133,7 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     stats = saved(_features(stats.withColumn("base_failed", failed)), "text-statistics")
     passed = stats.where("not base_failed")
     named = F.struct(F.coalesce("lang", F.lit("?")).alias("lang"), F.coalesce("source", F.lit("?")).alias("source"))
-    large = passed.groupBy(named.alias("named")).count().where(F.col("count") >= LEAST_GROUP).select("named", F.to_json("named").alias("group"))
+    large = saved(passed.groupBy(named.alias("named")).count().where(F.col("count") >= LEAST_GROUP).select("named", F.to_json("named").alias("group")), "text-groups")
     grouped = saved(passed.withColumn("named", named).join(large, "named", "left").withColumn("group", F.coalesce("group", F.lit("others"))).drop("named"), "text-groups")
     judged = _distance(grouped, fit_groups(grouped.select("group", *FEATURES))).drop("group")
     judged = judged.unionByName(stats.where("base_failed").withColumn("distance", F.lit(None).cast("double")))
