@@ -19,9 +19,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm import text_arrays as ta
@@ -35,9 +34,9 @@ SLOTS = BANDS * ROWS
 #: Pairs whose signatures agree less are not compared exactly: three standard errors below the threshold.
 AGREEMENT = 0.68
 #: Rounds in which each text is compared with its likeliest partner only, before all others that are still apart.
-BEST_FIRST = 2
-#: Texts of one band that are compared in one task at once.
-BLOCK = 2048
+BEST_FIRST = 1
+#: Texts of one band that are compared in one task at once, and the words they may have in all.
+BLOCK, BLOCK_WORDS = 1024, 1 << 22
 
 _STEP = np.uint64(0xA0761D6478BD642F)
 
@@ -102,7 +101,7 @@ def signatures(text: np.ndarray, grams: np.ndarray, counts: np.ndarray, texts: i
 
 
 def document_signatures(docs: DataFrame) -> DataFrame:
-    """doc_id, content (equal for equal bags) and signature of each text that has a word."""
+    """doc_id, content (equal for equal bags), signature and size of bag of each text that has a word."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,13 +114,13 @@ def document_signatures(docs: DataFrame) -> DataFrame:
                 content = ta.mix(np.add.reduceat(ta.mix(grams) * counts.astype(np.uint64), heads))
                 rows = signatures(text, grams, counts, n)[text[heads]]
                 ids = batch["doc_id"].take(pa.array(piece.first + text[heads]))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(content.view(np.int64)), pa.array([x.tobytes() for x in rows], pa.binary())], ["doc_id", "content", "signature"])
+                yield pa.RecordBatch.from_arrays([ids, pa.array(content.view(np.int64)), pa.array([x.tobytes() for x in rows], pa.binary()), pa.array(np.add.reduceat(counts, heads))], ["doc_id", "content", "signature", "words"])
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, content long, signature binary")
+    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, content long, signature binary, words long")
 
 
 def band_members(signed: DataFrame) -> DataFrame:
-    """One row per text and band: band (a hash of its slots) and id."""
+    """One row per text and band: band (a hash of its slots, the band's number in the lowest five bits), id and words."""
 
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,9 +129,10 @@ def band_members(signed: DataFrame) -> DataFrame:
                 total = np.arange(BANDS, dtype=np.uint64) + np.zeros((len(rows), 1), np.uint64)
                 for i in range(ROWS):
                     total = ta.mix(total + rows[:, :, i] * _STEP)
-                yield pa.RecordBatch.from_arrays([pa.array(total.reshape(-1).view(np.int64)), pa.array(np.repeat(batch["id"].to_numpy(), BANDS))], ["band", "id"])
+                total = total & ~np.uint64(31) | np.arange(BANDS, dtype=np.uint64)
+                yield pa.RecordBatch.from_arrays([pa.array(total.reshape(-1).view(np.int64)), *(pa.array(np.repeat(batch[x].to_numpy(), BANDS)) for x in ("id", "words"))], ["band", "id", "words"])
 
-    return signed.mapInArrow(bands, "band long, id long")
+    return signed.mapInArrow(bands, "band long, id long, words long")
 
 
 def bag_elements(docs: DataFrame) -> DataFrame:
@@ -152,23 +152,35 @@ def bag_elements(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(elements, "id long, bag binary")
 
 
+def _alike(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sorted bags overlap enough."""
+    if min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
+        return False
+    common = np.count_nonzero(b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a)
+    return common >= SIMILARITY * (len(a) + len(b) - common)
+
+
 def similar(pairs: DataFrame, elements: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose bags overlap enough, compared exactly."""
+    """The pairs (a, b) whose bags overlap enough, compared exactly.
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch["bag_a"], batch["bag_b"], strict=True):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                common = 0
-                if min(len(a), len(b)) >= SIMILARITY * max(len(a), len(b)):
-                    common = np.count_nonzero(b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a)
-                keep.append(common >= SIMILARITY * (len(a) + len(b) - common))
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    Pairs with the same ``key`` are compared together, so that a bag travels
+    once for all of them.
+    """
 
-    one = elements.select(F.col("id").alias("a"), F.col("bag").alias("bag_a"))
-    other = elements.select(F.col("id").alias("b"), F.col("bag").alias("bag_b"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "bag_a", "bag_b").mapInArrow(compare, "a long, b long")
+    def compare(pairs: pa.Table, bags: pa.Table) -> pa.Table:
+        bag = {i: np.frombuffer(x.as_buffer(), np.uint64) for i, x in zip(bags["id"].to_pylist(), bags["bag"], strict=True)}
+        keep = [_alike(bag[a], bag[b]) for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist(), strict=True)]
+        return pairs.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    pairs = saved(pairs.select("key", "a", "b"), "likely-pairs")
+    wanted = pairs.select("key", F.explode(F.array("a", "b")).alias("id")).distinct()
+    bags_ = wanted.join(elements, "id").select(F.col("key").alias("of"), "id", "bag")
+    return pairs.groupBy("key").cogroup(bags_.groupBy("of")).applyInArrow(compare, "a long, b long")
+
+
+def blocks_of(count: Column, words: Column) -> Column:
+    """Number of blocks that so many texts with so many words are cut into."""
+    return F.ceil(F.greatest(count / BLOCK, words / BLOCK_WORDS)).cast("int")
 
 
 def _apart(members: DataFrame, groups: DataFrame, signed: DataFrame, best: bool) -> DataFrame:
@@ -177,30 +189,38 @@ def _apart(members: DataFrame, groups: DataFrame, signed: DataFrame, best: bool)
     With ``best``, only the likeliest partner of each text in each block.
     In each band the largest group is only compared with the others, in blocks.
     """
-    named = members.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
-    sizes = named.groupBy("band", "group").count()
-    mixed = sizes.groupBy("band").agg(F.count("group").alias("groups"), F.max(F.struct("count", "group")).alias("main"), F.sum("count").alias("size"))
-    mixed = mixed.where("groups > 1").select("band", "size", F.col("main.count").alias("in_main"), F.col("main.group").alias("main"))
-    named = saved(named.join(mixed, "band"), "mixed-bands").join(signed, "id")
-    blocks, stray_blocks = F.ceil(F.col("size") / BLOCK).cast("int"), F.ceil((F.col("size") - F.col("in_main")) / BLOCK).cast("int")
-    own, own_stray = F.pmod(F.xxhash64("id"), blocks).cast("int"), F.pmod(F.xxhash64("id"), stray_blocks).cast("int")
-    as_any = named.withColumn("block", own).withColumn("with", F.explode(F.sequence(F.lit(0), stray_blocks - 1))).withColumn("stray", F.lit(False))
-    as_stray = named.where("group != main").withColumn("with", own_stray).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).withColumn("stray", F.lit(True))
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        strays, others = rows[rows.stray], rows[~rows.stray]
-        signs = np.frombuffer(b"".join(others.signature), np.uint16).reshape(-1, SLOTS)
-        ids, groups_ = others.id.to_numpy(), others.group.to_numpy()
+    named = members.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component").join(signed, "id")
+    sizes = named.groupBy("band", "group").agg(F.count("id").alias("count"), F.sum("words").alias("words"))
+    mixed = sizes.groupBy("band").agg(F.count("group").alias("groups"), F.max(F.struct("count", "group", "words")).alias("main"), F.sum("count").alias("count"), F.sum("words").alias("words"))
+    all_blocks = blocks_of(F.col("count"), F.col("words")).alias("blocks")
+    stray_blocks = blocks_of(F.col("count") - F.col("main.count"), F.col("words") - F.col("main.words")).alias("stray_blocks")
+    mixed = mixed.where("groups > 1").select("band", F.col("main.group").alias("main"), all_blocks, stray_blocks)
+    named = saved(named.drop("words").join(mixed, "band"), "mixed-bands")
+    own, own_stray = (F.pmod(F.xxhash64("id"), F.col(x)).cast("int") for x in ("blocks", "stray_blocks"))
+    as_any = named.withColumn("block", own).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("stray_blocks") - 1))).withColumn("stray", F.lit(False))
+    as_stray = named.where("group != main").withColumn("with", own_stray).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("stray", F.lit(True))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        stray, ids, groups_ = (rows[x].to_numpy() for x in ("stray", "id", "group"))
+        signs = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint16).reshape(-1, SLOTS)
+        number = rows["band"][0].as_py() & 31
+        other_ids, other_groups, other_signs = ids[~stray], groups_[~stray], signs[~stray].T.copy()
         found = [np.zeros((0, 2), np.int64)]
-        for one, group, sign in zip(strays.id, strays.group, strays.signature, strict=True):
-            like = (signs == np.frombuffer(sign, np.uint16)).mean(axis=1) * (groups_ != group)
-            which = np.flatnonzero(like >= max(AGREEMENT, like.max(initial=0) if best else 0))[: 1 if best else None]
-            found.append(np.stack([np.full(len(which), one), ids[which]], axis=1))
-        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
-
-    both = as_any.unionByName(as_stray).select("band", "block", "with", "id", "group", "signature", "stray")
-    pairs = both.groupBy("band", "block", "with").applyInPandas(compare, "a long, b long")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        for one, group, sign in zip(ids[stray], groups_[stray], signs[stray], strict=True):
+            same = other_signs == sign[:, None]
+            like = same.sum(axis=0, dtype=np.uint8) * (other_groups != group)
+            which = np.flatnonzero(like >= max(AGREEMENT * SLOTS, like.max(initial=0) if best else 0))
+            if best:
+                which = which[:1]
+            elif len(which):  # A pair that shares several bands is found in the first of them.
+                which = which[same[:, which].reshape(BANDS, ROWS, len(which)).all(axis=1).argmax(axis=0) == number]
+            found.append(np.stack([np.full(len(which), one), other_ids[which]], axis=1))
+        pairs = np.concatenate(found)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1], "key": np.full(len(pairs), rows["key"][0].as_py())})
+
+    both = as_any.unionByName(as_stray).select(F.xxhash64("band", "block", "with").alias("key"), "band", "id", "group", "signature", "stray")
+    pairs = both.groupBy("key").applyInArrow(compare, "a long, b long, key long")
+    return pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.min("key").alias("key"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -215,13 +235,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     signed = saved(document_signatures(docs), "signatures")
     same = signed.groupBy("content").agg(F.min("doc_id").alias("id"))
-    signs = signed.select(F.col("doc_id").alias("id"), "signature").join(same.select("id"), "id")
+    signs = signed.select(F.col("doc_id").alias("id"), "signature", "words").join(same.select("id"), "id")
     members = band_members(signs)
-    leaders = members.groupBy("band").agg(F.min("id").alias("leader"), F.count("id").alias("size")).where("size > 1")
-    members = saved(members.join(leaders.select("band", "leader"), "band"), "bands")
+    leaders = members.groupBy("band").agg(F.min("id").alias("leader"), F.count("id").alias("size"), blocks_of(F.count("id"), F.sum("words")).alias("blocks")).where("size > 1")
+    members = saved(members.join(leaders.select("band", "leader", "blocks"), "band"), "bands")
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
     elements = saved(bag_elements(docs.join(wanted, "doc_id", "left_semi")), "bags")
-    pairs = members.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
+    part = F.xxhash64("leader", F.pmod(F.xxhash64("id"), "blocks"))
+    pairs = members.where("id != leader").groupBy(F.col("leader").alias("a"), F.col("id").alias("b")).agg(F.min(part).alias("key"))
     links = saved(similar(pairs, elements), "near-links")
     groups = saved(connected_components(links), "near-groups")
     for turn in range(BEST_FIRST + 1):
