@@ -25,6 +25,7 @@ from staylens.plans import (
     price_models,
     profiles,
     review_reports,
+    stay_reports,
     text_reports,
 )
 from staylens.sources import ingest
@@ -62,6 +63,10 @@ REPORTS: dict[str, Report] = {
     "weekday_price_profile": calendar_reports.weekday_price_profile,
     "calendar_price_gap": calendar_reports.calendar_price_gap,
     "seasonal_price_index": calendar_reports.seasonal_price_index,
+    # stays and calendar history
+    "stay_to_review_delay": stay_reports.stay_to_review_delay,
+    "listing_price_trend": stay_reports.listing_price_trend,
+    "area_monthly_turnover": stay_reports.area_monthly_turnover,
     # reviews and feed quality
     "review_count_check": review_reports.review_count_check,
     "duplicate_delivery_report": review_reports.duplicate_delivery_report,

@@ -86,10 +86,11 @@ def ingest_calendar(spark: SparkSession, calendar: DataFrame, out_dir: str) -> D
 
     Copies are dropped map-side and then across tasks (rows equal in
     (listing_id, date) are copies, so exact-row de-duplication is exact);
-    each task writes its rows into the month folders, and readers filtering
-    on ``month`` prune whole folders.
+    rows are then gathered by month in tasks of even size, so the number of
+    files follows the size of the data, and readers filtering on ``month``
+    prune whole folders.
     """
-    deduped = distinct_rows(calendar).withColumn("month", F.trunc("date", "month"))
+    deduped = distinct_rows(calendar).withColumn("month", F.trunc("date", "month")).hint("rebalance", "month")
     deduped.write.mode("overwrite").partitionBy("month").parquet(f"{out_dir}/calendar")
     return spark.read.parquet(f"{out_dir}/calendar")
 
