@@ -31,8 +31,9 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 4
 SLOTS = BANDS * ROWS
-#: Pairs whose signatures agree less are not compared exactly: three standard errors below the threshold.
-AGREEMENT = 0.68
+#: Pairs whose signatures agree less are not compared exactly.  That is over seven standard errors below the
+#: threshold: a pair at the threshold is far likelier to share no band at all.
+AGREEMENT = 0.5
 #: Rounds in which each text is compared with its likeliest partner only, before all others that are still apart.
 BEST_FIRST = 1
 #: Texts of one band that are compared in one task at once, and the words they may have in all.

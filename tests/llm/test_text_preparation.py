@@ -102,6 +102,17 @@ def test_signature_is_unbiased():
     assert abs(np.mean(errors)) < 0.03
 
 
+def test_unlucky_signatures_are_compared(spark):
+    """Signatures of two texts at the threshold may agree in far fewer slots than expected."""
+    one = np.arange(weighted_minhash.SLOTS, dtype=np.uint16)
+    other = np.where(one < 60, one, one + 1000).astype(np.uint16)
+    signed = spark.createDataFrame([(1, bytearray(one.tobytes()), 50), (2, bytearray(other.tobytes()), 50)], "id long, signature binary, words long")
+    members = weighted_minhash.band_members(signed).select("band", "id")
+    groups = spark.createDataFrame([], "id long, component long")
+    for best in (True, False):
+        assert [(r.a, r.b) for r in weighted_minhash._apart(members, groups, signed, best).collect()] == [(1, 2)]
+
+
 def test_packing(docs, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     got = packing.pack_documents(docs, path).orderBy("doc_id", "piece").collect()
