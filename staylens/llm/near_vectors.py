@@ -30,6 +30,9 @@ BLOCKS = 4
 TASK_ROWS = 4096
 #: Vectors that the rotation and the pivots are taken from, and pivots per block, at most.
 SAMPLE_ROWS, PIVOTS = 4096, 256
+#: Coordinates are rounded to this grid before the rotation.  All its sums are then exact in double precision,
+#: so a vector is rotated to the same bits in every task, whatever rows are with it.
+GRID = 2.0**25
 
 
 class Subspaces:
@@ -38,7 +41,7 @@ class Subspaces:
     def __init__(self, sample: np.ndarray, rows: int):
         unit = sample / np.linalg.norm(sample, axis=1, keepdims=True)
         variance, axes = np.linalg.eigh(unit.T @ unit)
-        self.axes = axes[:, ::-1].copy()
+        self.axes = np.rint(axes[:, ::-1] * GRID) / GRID
         variance = np.maximum(variance[::-1], 1e-12)
         # Deal the axes out in turn, so that all blocks hold strong and weak ones.
         self.blocks = [np.arange(i, len(variance), BLOCKS) for i in range(min(BLOCKS, len(variance)))]
@@ -47,8 +50,15 @@ class Subspaces:
         pivots = (unit @ self.axes)[: max(1, min(PIVOTS, rows // TASK_ROWS))]
         self.pivots = [pivots[:, b] for b in self.blocks]
 
-    def rotated(self, vectors: np.ndarray) -> np.ndarray:
-        return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)) @ self.axes
+    def rotated(self, unit: np.ndarray) -> np.ndarray:
+        return (np.rint(unit * GRID) / GRID) @ self.axes
+
+    def within(self, block: int, rotated: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Whether the rows x and y keep to the block's budget: the same answer in every task, in either order."""
+        total = np.zeros(len(x), rotated.dtype)
+        for column in self.blocks[block]:  # one by one, so that the order of the sum never changes
+            total += (rotated[x, column] - rotated[y, column]) ** 2
+        return total <= self.budgets[block]
 
     def cells(self, rotated: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
         """Each row's own cell, and which later cells may hold a partner."""
@@ -64,6 +74,10 @@ def _vectors(column: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(column), dtype=np.float32).reshape(len(column), -1).astype(np.float64)
 
 
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def members_of(rows: DataFrame, dimensions: int) -> DataFrame:
     """vec_id and vector (32-bit numbers as bytes) of each usable vector."""
 
@@ -96,25 +110,25 @@ def _compare(rows: pd.DataFrame, spaces: Subspaces) -> pd.DataFrame:
     """Links between the owners and the guests of a cell: ids with link counts, and one link per joined id."""
     block = int(rows.part.iloc[0])
     rows = rows.sort_values("id", ignore_index=True)
-    vectors = _vectors(rows.vector)
-    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    rotated = (unit @ spaces.axes).astype(np.float32)
+    unit = _unit(_vectors(rows.vector))
+    rotated = spaces.rotated(unit).astype(np.float32)
     owner, guest = np.flatnonzero(rows.owner), np.flatnonzero(~rows.owner)
     home, copies, ids = rows.home.to_numpy(), rows.copies.to_numpy(), rows.id.to_numpy()
     counts, labels = np.zeros(len(rows), np.int64), np.arange(len(rows))
     part = rotated[:, spaces.blocks[block]]
     square = (part**2).sum(1)
+    # The search rounds otherwise than ``within``; this is more than both can be off.
+    reach = spaces.budgets[block] + (part.shape[1] + 8) * 2.0**-22
     for at in range(0, len(owner), 256):
         some = owner[at : at + 256]
-        near = square[some][:, None] - 2 * part[some] @ part[guest].T + square[guest] <= spaces.budgets[block]
+        near = square[some][:, None] - 2 * part[some] @ part[guest].T + square[guest] <= reach
         a, b = np.nonzero(near)
         for cut in range(0, len(a), 100_000):
             x, y = some[a[cut : cut + 100_000]], guest[b[cut : cut + 100_000]]
             # Two owners of one cell meet twice; count them once.  A pair found in an earlier block is counted there.
-            new = ~home[y] | (ids[x] < ids[y])
+            new = (~home[y] | (ids[x] < ids[y])) & spaces.within(block, rotated, x, y)
             for earlier in range(block):
-                columns = spaces.blocks[earlier]
-                new &= ((rotated[x][:, columns] - rotated[y][:, columns]) ** 2).sum(1) > spaces.budgets[earlier]
+                new &= ~spaces.within(earlier, rotated, x, y)
             x, y = x[new], y[new]
             linked = np.einsum("ij,ij->i", unit[x], unit[y]) >= COSINE
             x, y = x[linked], y[linked]
@@ -145,7 +159,7 @@ def near_vectors(rows: DataFrame) -> DataFrame:
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rotated = spaces.rotated(_vectors(batch.vector)) if len(batch) else None
+            rotated = spaces.rotated(_unit(_vectors(batch.vector))) if len(batch) else None
             for part in range(len(spaces.blocks) if len(batch) else 0):
                 home, others = spaces.cells(rotated, part)
                 row, cell = np.nonzero(others)

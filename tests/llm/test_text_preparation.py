@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -183,6 +184,28 @@ def test_near_vectors(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in (900, 901, 902))
 
 
+def test_vectors_at_the_edge_of_a_block_are_linked_once():
+    """Pairs that differ in the first block only, by its budget give or take a rounding error."""
+    draw = np.random.default_rng(6)
+    spaces = near_vectors.Subspaces(draw.normal(size=(2000, 16)), 2000)
+    one = draw.normal(size=(1000, 16))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    first = spaces.blocks[0]
+    one = one[(one[:, first] ** 2).sum(1) > 0.1]
+    other, a, b = one.copy(), one[:, first[0]], one[:, first[1]]
+    budget = spaces.budgets[0] * (1 + draw.normal(size=len(one)) * 1e-6)
+    angle = np.arccos(np.clip(1 - budget / 2 / (a**2 + b**2), -1, 1))
+    other[:, first[0]], other[:, first[1]] = a * np.cos(angle) - b * np.sin(angle), a * np.sin(angle) + b * np.cos(angle)
+    vectors = (np.stack([one, other], axis=1).reshape(-1, 16) @ spaces.axes.T).astype(np.float32)
+    rows = pd.DataFrame({"vector": [x.tobytes() for x in vectors], "id": np.arange(len(vectors)), "copies": 1, "home": True})
+    both = pd.concat([rows.assign(owner=True), rows.assign(owner=False)])
+    found = pd.concat([near_vectors._compare(both.assign(part=i), spaces) for i in range(len(spaces.blocks))])
+    unit = vectors.astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    links = np.bincount(found.a, found.links, len(vectors))
+    assert (links == (unit @ unit.T >= 0.9).sum(axis=1) - 1).all()
+
+
 def test_classifiers_on_held_out_rows(spark):
     """Made-up labels: insults make a text toxic, symbols after each word make it bad."""
     pick = random.Random(8)
