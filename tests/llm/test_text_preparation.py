@@ -66,17 +66,24 @@ def test_line_runs(docs, rows):
     for doc_id, text, *_ in sorted(rows):
         lines = [] if text is None else text.split("\n")
         gone = [False] * len(lines)
-        for i, line in enumerate(lines):
-            gone[i] |= len(line) >= 40 and line in seen
-            run = tuple(lines[i : i + 4])
-            if len(run) == 4 and run in seen:
-                gone[i : i + 4] = [True] * 4
-            seen |= {line, run}
+        for i in range(len(lines)):
+            for n in range(1, min(4, len(lines) - i) + 1):
+                run = tuple(lines[i : i + n])
+                if run in seen and (n == 4 or len("".join(run)) >= 40):
+                    gone[i : i + n] = [True] * n
+                seen.add(run)
         assert (got[doc_id].n_lines, got[doc_id].n_removed) == (len(lines), sum(gone))
         if text is not None:
             assert got[doc_id].text == "\n".join(x for x, out in zip(lines, gone, strict=True) if not out)
 
 
+def test_short_repeated_footers(spark):
+    footer, pair = "Home and garden\nAbout the shop\nWrite to us today", "Opening hours of the shop\nMonday to Friday"
+    texts = [(1, f"one\n{footer}"), (2, f"{footer}\ntwo"), (3, f"{pair}\nthree"), (4, f"four\n{pair}"), (5, "five\nHome and garden\nAbout the shop")]
+    got = line_runs.drop_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == {1: texts[0][1], 2: "two", 3: texts[2][1], 4: "four", 5: texts[4][1]}
+
+
 def test_near_duplicates(docs, rows):
     got = {r.doc_id: r.group_id for r in weighted_minhash.near_duplicates(docs).collect()}
     bags = {}
