@@ -28,8 +28,8 @@ STEPS = 3
 FLOOR = 0.1
 #: Squared distance beyond which a text is rejected; a normal one exceeds it once in some ten million cases.
 LIMIT = 40.0
-#: Groups with fewer texts are judged together.
-LEAST_GROUP = 100
+#: Texts that an estimate needs, ten per statistic: with fewer, ordinary texts stand out by chance.
+LEAST_GROUP = 10 * len(FEATURES)
 
 _SPACE = r"[ \t-\r]+"
 
@@ -118,6 +118,22 @@ def fit_groups(rows: DataFrame) -> DataFrame:
     return model
 
 
+def text_groups(passed: DataFrame) -> DataFrame:
+    """For each language and source (named): the group whose estimate judges its texts, and all groups they are part of.
+
+    Where a source has too few texts in a language, all texts of the language
+    tell what is normal, and where these are too few, all texts.
+    """
+    sizes = saved(passed.groupBy("named").count().withColumn("lang", F.col("named.lang")), "text-groups")
+    languages = saved(sizes.groupBy("lang").agg(F.sum("count").alias("spoken"), F.min("count").alias("least")), "text-groups")
+    enough = F.col("spoken") >= LEAST_GROUP
+    own = F.when(F.col("count") >= LEAST_GROUP, F.to_json("named"))
+    language = F.when(enough, F.to_json(F.struct("lang")))
+    rare = not languages.where(~enough).isEmpty()
+    parts = F.array(own, F.when(F.col("least") < LEAST_GROUP, language), F.lit("all" if rare else None).cast("string"))
+    return sizes.join(languages, "lang").select("named", F.coalesce(own, language, F.lit("all")).alias("group"), F.array_compact(parts).alias("parts"))
+
+
 def quality_rules(docs: DataFrame) -> DataFrame:
     """Judge every document by fixed rules and by what is normal for its language and source.
 
@@ -131,11 +147,11 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     stats = text_statistics(docs.select("doc_id", "text", "lang", "source"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     stats = saved(_features(stats.withColumn("base_failed", failed)), "text-statistics")
-    passed = stats.where("not base_failed")
     named = F.struct(F.coalesce("lang", F.lit("?")).alias("lang"), F.coalesce("source", F.lit("?")).alias("source"))
-    large = saved(passed.groupBy(named.alias("named")).count().where(F.col("count") >= LEAST_GROUP).select("named", F.to_json("named").alias("group")), "text-groups")
-    grouped = saved(passed.withColumn("named", named).join(large, "named", "left").withColumn("group", F.coalesce("group", F.lit("others"))).drop("named"), "text-groups")
-    judged = _distance(grouped, fit_groups(grouped.select("group", *FEATURES))).drop("group")
+    passed = stats.where("not base_failed").withColumn("named", named)
+    grouped = saved(passed.join(saved(text_groups(passed), "text-groups"), "named").drop("named"), "text-groups")
+    model = fit_groups(grouped.select(F.explode("parts").alias("group"), *FEATURES))
+    judged = _distance(grouped.drop("parts"), model).drop("group")
     judged = judged.unionByName(stats.where("base_failed").withColumn("distance", F.lit(None).cast("double")))
     kept = ~F.col("base_failed") & (F.col("distance") <= LIMIT)
     return judged.withColumn("kept", F.coalesce(kept, F.lit(False))).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance", "kept")

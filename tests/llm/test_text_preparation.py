@@ -163,6 +163,17 @@ def test_quality_rules(docs, rows):
         assert row.base_failed == (len(words) < 10 or 100 * len(twice) > 20 * len(words)) and not (row.base_failed and row.kept)
 
 
+def test_small_groups_keep_their_own_normal(spark):
+    """Made-up texts: symbols are normal in one language and junk in the other, also in sources with few texts."""
+    pick = random.Random(9)
+    words = [a + b for a in "ka mo ri tu sel van".split() for b in "do pen lis gar mut fo".split()]
+    say = lambda mark: " ".join(pick.choice(words) + mark for _ in range(pick.randint(30, 80)))
+    kinds = [("en", "large", "")] * 60 + [("code", "large", "#")] * 60 + [("en", "small", "")] * 5 + [("code", "small", "#")] * 5
+    kinds += [("en", "large", "#"), ("en", "small", "#")]
+    docs = spark.createDataFrame([(i, say(mark), lang, source) for i, (lang, source, mark) in enumerate(kinds)], "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in robust_outliers.quality_rules(docs).where("not kept").collect()} == {130, 131}
+
+
 def test_license_notices(spark):
     texts = [(1, "Released under the MIT License."), (2, "CC BY-NC 4.0, cc by nc"), (3, "released undr the mit licence"), (4, None), (5, "the mit"), (6, "x under the MIT\nlicense")]
     got = {r.doc_id: r for r in license_notices.scan_notices(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
