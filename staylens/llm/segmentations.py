@@ -28,14 +28,14 @@ from staylens.llm.tables import read_table
 
 #: Tokenisations per text.
 SAMPLES = 2
-#: Longest piece used, and longest word part handled as one; longer ones are cut at a character.
-PIECE_BYTES, PART_BYTES = 16, 48
 #: A piece's probability follows its place in the vocabulary, which is sorted by merges (Zipf's law).
 ZIPF = 20.0
 #: Weight of a single byte's piece, used where no other piece fits, and a scale per byte that keeps sums in range.
 BYTE_WEIGHT, SCALE = 1e-7, np.exp(3.0)
 #: Places in the table of pieces.
 _SLOTS = 1 << 22
+#: Places of the lattice that are looked up at once.
+_ROWS = 1 << 15
 _STEP = np.uint64(0x8BB84B93962EACC9)
 
 
@@ -48,10 +48,12 @@ class Vocabulary:
         self.byte_ids = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int64)
         plain = [i for i in range(size) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         texts = {i: model.id_to_piece(i).replace("▁", " ").encode() for i in plain}
-        texts = {i: x for i, x in texts.items() if len(x) <= PIECE_BYTES}
         self.ids = np.array(list(texts), np.int64)
         data = np.frombuffer(b"".join(texts.values()), np.uint8)
         sizes = np.array([len(x) for x in texts.values()])
+        self.longest = int(sizes.max())
+        if self.longest > 64:  # barred lengths are bits of one number
+            raise ValueError(f"{path} has a piece of {self.longest} bytes; 64 are the most")
         last = np.cumsum(sizes) - 1
         self.hashes = ta.span_hashes(data, last - sizes + 1, last)
         self.weights = 1 / (ZIPF + np.arange(len(self.ids))) * SCALE**sizes
@@ -91,30 +93,34 @@ class Lattice(NamedTuple):
 def build_lattice(data: np.ndarray, last: np.ndarray, sizes: np.ndarray, words: Vocabulary) -> Lattice:
     """Lattices of parts that end at ``last``, longest first, by sums from their ends."""
     longest = int(sizes.max(initial=0))
-    many = np.array([np.count_nonzero(sizes >= left) for left in range(1, longest + 1)], np.int64)
+    many = np.searchsorted(-sizes, -np.arange(1, longest + 1), side="right")
     base = np.concatenate([[0, 0], np.cumsum(many)])
-    chance = np.zeros((int(many.sum()), PIECE_BYTES), np.float32)
-    piece = np.zeros((int(many.sum()), PIECE_BYTES), np.int32)
+    first = last[ta.ragged(np.zeros(longest, np.int64), many)] + 1 - np.repeat(np.arange(1, longest + 1), many)
     power, inverse = ta.powers(len(data)), ta.inverse_powers(len(data))
     sums = np.concatenate([[np.uint64(0)], np.cumsum(ta.byte_values(data) * power, dtype=np.uint64)])
-    below = [np.ones(len(sizes))]
+    found = np.full((len(first), words.longest), -1, np.int32)
+    for low in range(0, len(first), _ROWS):
+        for size in range(1, min(longest, words.longest) + 1):
+            rows = slice(max(low, int(base[size])), low + _ROWS)  # those with so many bytes left
+            at = first[rows]
+            found[rows, size - 1] = words.find(ta.mix((sums[at + size] - sums[at]) * inverse[at] + np.uint64(size - 1)))
+    found = found[:, : int(np.flatnonzero((found >= 0).any(axis=0)).max(initial=0)) + 1]
+    alone = found[:, 0] < 0
+    piece = words.ids.astype(np.int32)[found]
+    piece[alone, 0] = words.byte_ids[data[first[alone]]]
+    chance = np.zeros(found.shape, np.float32)
+    weight = np.append(words.weights, 0.0)  # the last is that of no piece
+    # Sums of what follows each length of piece, as shares of the latest: they stay in range however long a part is.
+    below = np.zeros((len(sizes), found.shape[1]))
+    below[:, 0] = 1
     for left in range(1, longest + 1):
-        n = int(many[left - 1])
-        first = last[:n] - left + 1
-        total, weights = np.zeros(n), np.zeros((n, PIECE_BYTES))
-        rows = slice(int(base[left]), int(base[left]) + n)
-        for size in range(1, min(left, PIECE_BYTES) + 1):
-            at = words.find(ta.mix((sums[first + size] - sums[first]) * inverse[first] + np.uint64(size - 1)))
-            weight = np.where(at >= 0, words.weights[at], 0.0)
-            ids = words.ids[at]
-            if size == 1:
-                ids = np.where(at >= 0, ids, words.byte_ids[data[first]])
-                weight = np.where(at >= 0, weight, BYTE_WEIGHT * SCALE)
-            weights[:, size - 1] = weight * below[left - size][:n]
-            piece[rows, size - 1] = ids
-        total = weights.sum(axis=1)
-        chance[rows] = weights / total[:, None]
-        below.append(total)
+        rows = slice(int(base[left]), int(base[left + 1]))
+        below = below[: many[left - 1]]
+        weights = weight[found[rows]] * below
+        weights[alone[rows], 0] = BYTE_WEIGHT * SCALE
+        total = weights.sum(axis=1, keepdims=True)
+        chance[rows] = weights / total
+        below = np.concatenate([np.ones_like(total), below[:, :-1] / total], axis=1)
     return Lattice(base, chance, piece)
 
 
@@ -141,7 +147,7 @@ def _allowed(lattice: Lattice, rows: np.ndarray, barred: np.ndarray) -> np.ndarr
     """Chances of the next piece, without the barred lengths (a bit each)."""
     chance = lattice.chance[rows]
     if barred.any():
-        chance[(barred[:, None] >> np.arange(PIECE_BYTES)) & 1 == 1] = 0
+        chance[(barred[:, None] >> np.arange(chance.shape[1])) & 1 == 1] = 0
     return chance
 
 
@@ -155,7 +161,7 @@ def walk(lattice: Lattice, kind: np.ndarray, seed: np.ndarray, part: np.ndarray,
         chance = _allowed(lattice, lattice.base[left] + kind[part], barred)
         sums = np.cumsum(chance, axis=1)
         drawn = _uniform(seed[part] + number.astype(np.uint64) * _STEP) * sums[:, -1]
-        size = np.minimum((sums <= drawn[:, None]).sum(axis=1), PIECE_BYTES - 1)
+        size = np.minimum((sums <= drawn[:, None]).sum(axis=1), chance.shape[1] - 1)
         row = lattice.base[left] + kind[part]
         found.append((part, number, left, size + 1, lattice.piece[row, size], before, barred))
         before = before + np.log(lattice.chance[row, size])
@@ -202,7 +208,7 @@ def draw(lattice: Lattice, kind: np.ndarray, sizes: np.ndarray, text: np.ndarray
         mine, rest = mine.pick(open_), rest[open_]
         location = mine.before + np.log(rest)
         bound = value[text[mine.part]]
-        luck = _uniform(noise(turn + 2, text[mine.part]) + ta.mix(mine.part.astype(np.uint64) * np.uint64(64) + mine.number.astype(np.uint64)))
+        luck = _uniform(noise(turn + 2, text[mine.part]) + ta.mix(mine.part.astype(np.uint64) * np.uint64(1 << 32) + mine.number.astype(np.uint64)))
         frontier.append([mine, location - np.log(np.exp(np.clip(location - bound, -700, 700)) - np.log(luck)), np.full(len(rest), turn)])
         # The best open set of each text is where its next path leaves an earlier one.
         every = Steps(*(np.concatenate(x) for x in zip(*(f[0] for f in frontier), strict=True)))
@@ -247,14 +253,6 @@ def word_parts(piece: ta.TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     begins[starts] = True
     first = np.flatnonzero(begins)
     sizes = np.diff(np.append(first, len(data)))
-    if sizes.max(initial=0) > PART_BYTES:
-        cuts = -(-sizes // (PART_BYTES - 3))
-        number = ta.ragged(np.zeros(len(cuts), np.int64), cuts)
-        more = np.repeat(first, cuts) + number * (PART_BYTES - 3)
-        for _ in range(3):  # move cuts within a character to its start
-            more = more - ((number > 0) & (data[more] & 0xC0 == 0x80))
-        first = np.unique(more)
-        sizes = np.diff(np.append(first, len(data)))
     return data, np.searchsorted(starts, first, side="right") - 1, first, sizes
 
 

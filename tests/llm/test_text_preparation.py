@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -150,6 +151,20 @@ def test_segmentations_decode_to_the_text(docs, rows):
     assert found.where("inclusion < 0 or inclusion > 1 or log_prob > 1e-6").isEmpty()
 
 
+def test_long_pieces_and_long_words(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    long = max(range(model.get_piece_size()), key=lambda i: len(model.id_to_piece(i).replace("▁", " ").encode()))
+    texts = [model.id_to_piece(long).replace("▁", " ").strip(), "example" * 300, "\U00013000" * 500]
+    docs = spark.createDataFrame([(i, texts[i % 3]) for i in range(60)], "doc_id long, text string")
+    got = segmentations.decode_pieces(segmentations.sample_segmentations(docs)).collect()
+    assert len(got) >= 100 and all(r.text == texts[r.doc_id % 3] and np.isfinite(r.log_prob) for r in got)
+    assert any(long in r.ids for r in got if r.doc_id % 3 == 0)
+    # A long word is not cut anywhere: byte 45 lies within a word that is nearly always one piece.
+    ends = [np.cumsum([len(model.id_to_piece(i)) for i in r.ids]).tolist() for r in got if r.doc_id % 3 == 1]
+    assert any(45 not in x for x in ends)
+
+
 def test_quality_rules(docs, rows):
     got = {r.doc_id: r for r in robust_outliers.quality_rules(docs).collect()}
     for doc_id, text, *_ in rows:
