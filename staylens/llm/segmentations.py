@@ -22,6 +22,8 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from staylens.llm import text_arrays as ta
 from staylens.llm.tables import read_table
@@ -295,18 +297,19 @@ def sample_segmentations(docs: DataFrame, model: str | None = None, samples: int
 
 
 def decode_pieces(rows: DataFrame, model: str | None = None) -> DataFrame:
-    """Add ``text``, decoded from ``ids``, to rows of doc_id, sample and ids."""
+    """Add ``text``, decoded from ``ids``."""
     path = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = sentencepiece.SentencePieceProcessor(model_file=path)
         for batch in batches:
-            texts = [pieces.decode(x) for x in batch["ids"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["sample"], pa.array(texts, pa.string())], ["doc_id", "sample", "text"])
+            texts = [pieces.decode(x.values.to_numpy().tolist()) for x in batch["ids"]]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
-    return rows.select("doc_id", "sample", "ids").mapInArrow(decode, "doc_id long, sample int, text string")
+    return rows.mapInArrow(decode, StructType([*rows.schema.fields, StructField("text", StringType())]))
 
 
 def document_segmentations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sampled tokenisations of all documents."""
-    return sample_segmentations(read_table(spark, base_dir, "documents"))
+    """Sampled tokenisations of all documents, with a digest of the text that each decodes to."""
+    decoded = decode_pieces(sample_segmentations(read_table(spark, base_dir, "documents")))
+    return decoded.withColumn("text_sha256", F.sha2("text", 256)).drop("text")

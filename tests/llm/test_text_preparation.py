@@ -151,6 +151,13 @@ def test_segmentations_decode_to_the_text(docs, rows):
     assert found.where("inclusion < 0 or inclusion > 1 or log_prob > 1e-6").isEmpty()
 
 
+def test_document_segmentations_tell_what_they_decode_to(spark, docs, rows, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    want = {r[0]: hashlib.sha256((r[1] or "").encode()).hexdigest() for r in rows}
+    got = segmentations.document_segmentations(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in got} == set(want) and all(r.text_sha256 == want[r.doc_id] for r in got)
+
+
 def test_long_pieces_and_long_words(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
