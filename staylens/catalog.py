@@ -126,6 +126,7 @@ REPORTS: dict[str, Report] = {
     "price_model_training": price_models.price_model_training,
     "ols_summary": price_models.ols_summary,
     "price_model_selection": price_models.price_model_selection,
+    "price_model_holdout_ranking": price_models.price_model_holdout_ranking,
     "holdout_predict": price_models.holdout_predict,
     "quote_scoring": price_models.quote_scoring,
     "model_roundtrip": price_models.model_roundtrip,

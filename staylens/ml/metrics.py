@@ -1,30 +1,33 @@
-"""Regression error metrics computed in one aggregate pass."""
+"""Regression error measures computed in one aggregate pass."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def regression_metrics(pairs: DataFrame, actual: str = "actual", predicted: str = "prediction") -> DataFrame:
-    """One row: n, mse, rmse, mae and r2 = 1 - SSE/SST (null when all actuals are equal).
+def error_measures(actual: str = "actual", predicted: str = "prediction") -> list[Column]:
+    """Aggregates over rows with both values: n, mae, mse, rmse, r2, rmsle and mape.
 
-    SST is computed from the running sums (Σy², Σy, n) so one pass suffices.
+    r2 = 1 - SSE/SST is null when all actuals are equal.  rmsle compares
+    ln(1 + |prediction|) with ln(1 + actual).  mape is the mean relative error,
+    as a fraction, over rows with a positive actual value.
     """
-    y, yhat = F.col(actual), F.col(predicted)
-    err = y - yhat
-    agg = pairs.where(y.isNotNull() & yhat.isNotNull()).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(err * err).alias("mse"),
+    both = F.col(actual).isNotNull() & F.col(predicted).isNotNull()
+    y, p = (F.when(both, F.col(c).cast("double")) for c in (actual, predicted))
+    err = y - p
+    sst = F.var_pop(y) * F.count(y)
+    return [
+        F.count(y).alias("n"),
         F.avg(F.abs(err)).alias("mae"),
-        F.sum(err * err).alias("sse"),
-        F.var_pop(y).alias("var_y"),
-    )
-    sst = F.col("var_y") * F.col("n")
-    return agg.select(
-        "n",
-        "mse",
-        F.sqrt("mse").alias("rmse"),
-        "mae",
-        F.when(sst > 0, F.lit(1.0) - F.col("sse") / sst).alias("r2"),
-    )
+        F.avg(err * err).alias("mse"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.when(sst > 0, F.lit(1.0) - F.sum(err * err) / sst).alias("r2"),
+        F.sqrt(F.avg((F.log1p(F.abs(p)) - F.log1p(y)) ** 2)).alias("rmsle"),
+        F.avg(F.when(y > 0, F.abs(err) / y)).alias("mape"),
+    ]
+
+
+def regression_metrics(pairs: DataFrame, actual: str = "actual", predicted: str = "prediction") -> DataFrame:
+    """One row: n, mse, rmse, mae and r2 of the pairs."""
+    return pairs.agg(*error_measures(actual, predicted)).select("n", "mse", "rmse", "mae", "r2")

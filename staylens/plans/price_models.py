@@ -21,8 +21,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from staylens.ml import regression, selection
+from staylens.ml import model_store, regression, selection
 from staylens.operators import encoding, scaling, splits
 from staylens.plans.features import FEATURES, LABEL_COLUMNS, NUMERIC_FEATURES, TARGET
 from staylens.session import run_folder
@@ -101,6 +102,29 @@ def residual_diagnostics(train: DataFrame, test: DataFrame) -> DataFrame:
     return both.select("id", "split", "actual", "prediction", (F.col("actual") - F.col("prediction")).alias("residual"))
 
 
+def residual_distribution(residuals: DataFrame, bins: int = 50) -> DataFrame:
+    """Histogram of ``residual_diagnostics`` by split, on one scale: split, bin, lower, upper, rows, share.
+
+    The range from the least to the greatest residual of both splits is cut
+    into ``bins`` of equal width; each holds its lower edge, the last one also
+    its upper edge.  Empty bins have a row; equal residuals are all in bin 0.
+    """
+    low, high = (residuals.agg(f("residual")).scalar() for f in (F.min, F.max))
+    edge = lambda i: F.when(i == bins, F.col("high")).otherwise(F.col("low") + (F.col("high") - F.col("low")) * i / bins)
+    rows = residuals.where("residual IS NOT NULL").select("split", "residual", low.alias("low"), high.alias("high"))
+    width = F.col("high") - F.col("low")
+    near = F.when(width > 0, F.least(F.floor((F.col("residual") - F.col("low")) / width * bins), F.lit(bins - 1))).otherwise(0)
+    rows = rows.withColumn("near", near.cast("int"))
+    # The division is rounded; the edges decide.
+    up = (F.col("near") < bins - 1) & (F.col("residual") >= edge(F.col("near") + 1)) & (width > 0)
+    down = (F.col("near") > 0) & (F.col("residual") < edge(F.col("near")))
+    counts = rows.groupBy("split", (F.col("near") + up.cast("int") - down.cast("int")).alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
+    grid = residuals.sparkSession.range(bins).select(F.explode(F.array(F.lit("train"), F.lit("test"))).alias("split"), F.col("id").cast("int").alias("bin"), low.alias("low"), high.alias("high"))
+    all_bins = grid.join(counts, ["split", "bin"], "left").withColumn("rows", F.coalesce("rows", F.lit(0)))
+    share = F.col("rows") / F.nullif(F.sum("rows").over(Window.partitionBy("split")), F.lit(0))
+    return all_bins.select("split", "bin", edge(F.col("bin")).alias("lower"), edge(F.col("bin") + 1).alias("upper"), "rows", share.alias("share"))
+
+
 def ols_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Least-squares summary of scaled price on the eight encoded features.
 
@@ -127,6 +151,11 @@ def training_split(listings: DataFrame, test_size: float = 0.3, seed: int = 42)
     return splits.train_test_split(priced(listings), "id", test_size, seed)
 
 
+def _model_key(listings: DataFrame, folds: int, seed: int, test_size: float) -> str:
+    settings = f"folds {folds}, seed {seed}, test {test_size}, {' '.join(selection.candidate_models())}"
+    return model_store.fingerprint(priced(listings), settings)
+
+
 def select_price_model(
     spark: SparkSession,
     listings: DataFrame,
@@ -134,25 +163,34 @@ def select_price_model(
     seed: int = 42,
     test_size: float = 0.3,
     model_dir: str | None = None,
-) -> tuple[DataFrame, str, DataFrame]:
+) -> tuple[DataFrame, str]:
     """Cross-validate candidates, save the best pipeline, verify the saved copy.
 
-    Returns (leaderboard, saved model path, split frame).  The saved model is
-    reloaded and must reproduce the in-memory predictions exactly.
+    Returns (leaderboard, saved model path).  The saved model is reloaded and
+    must reproduce the in-memory predictions exactly; then it is stored under
+    the fingerprint of the listings.
     """
-    split = training_split(listings, test_size, seed)
-    split = split.cache()
+    split = training_split(listings, test_size, seed).cache()
     train = splits.kfold_assign(split.where("split = 'train'"), "id", folds, seed).cache()
     board = selection.compare_models(train, LABEL_COLUMNS, NUMERIC_FEATURES, TARGET)
+    folder = model_dir or run_folder(spark, "price_model_selection")
+    board.write.mode("overwrite").parquet(f"{folder}/leaderboard")
+    board = spark.read.parquet(f"{folder}/leaderboard")
     best = board.where("rank = 1").first()["model"]
     model = selection.fit_price_pipeline(train, LABEL_COLUMNS, NUMERIC_FEATURES, TARGET, selection.candidate_models(TARGET)[best])
-    folder = model_dir or run_folder(spark, "price_model_selection")
     path = f"{folder}/best_model"
     model.write().overwrite().save(path)
     verify_roundtrip(model, PipelineModel.load(path), split)
-    board.write.mode("overwrite").parquet(f"{folder}/leaderboard")
     train.unpersist()
-    return spark.read.parquet(f"{folder}/leaderboard"), path, split
+    split.unpersist()
+    model_store.add_model(spark, "price", _model_key(listings, folds, seed, test_size), path)
+    return board, path
+
+
+def selected_price_model(spark: SparkSession, listings: DataFrame, folds: int = 10, seed: int = 42, test_size: float = 0.3) -> PipelineModel:
+    """The best model for these listings: loaded if a selection on equal listings has saved it, else selected now."""
+    path = model_store.find_model(spark, "price", _model_key(listings, folds, seed, test_size))
+    return PipelineModel.load(path or select_price_model(spark, listings, folds, seed, test_size)[1])
 
 
 def verify_roundtrip(before: PipelineModel, after: PipelineModel, df: DataFrame) -> None:
@@ -166,18 +204,24 @@ def verify_roundtrip(before: PipelineModel, after: PipelineModel, df: DataFrame)
 
 def price_model_selection(spark: SparkSession, base_dir: str, folds: int = 10, seed: int = 42) -> DataFrame:
     """Ten-fold leaderboard of candidate price models; the best is saved with its preprocessing."""
-    board, _, _ = select_price_model(spark, tables.listings(spark, base_dir), folds, seed)
+    board, _ = select_price_model(spark, tables.listings(spark, base_dir), folds, seed)
     return board.select("model", "mae", "mse", "rmse", "r2", "rank")
 
 
+def price_model_holdout_ranking(spark: SparkSession, base_dir: str, seed: int = 42, test_size: float = 0.3) -> DataFrame:
+    """Every candidate fitted on the training share and measured on the held-out listings, ranked by r2."""
+    split = training_split(tables.listings(spark, base_dir), test_size, seed)
+    return selection.rank_on_holdout(split.where("split = 'train'"), split.where("split = 'test'"), LABEL_COLUMNS, NUMERIC_FEATURES, TARGET)
+
+
 def holdout_predict(spark: SparkSession, base_dir: str, folds: int = 10, seed: int = 42, model_path: str | None = None) -> DataFrame:
     """The selected model's predictions for the 30% held-out listings.
 
     ``model_path`` names a model saved by an earlier selection with the same
-    seed; without it the selection runs on the listings as they are now.
+    seed; without it the stored model for these listings is used.
     """
     listings = tables.listings(spark, base_dir)
-    model = PipelineModel.load(model_path or select_price_model(spark, listings, folds, seed)[1])
+    model = PipelineModel.load(model_path) if model_path else selected_price_model(spark, listings, folds, seed)
     split = training_split(listings, 0.3, seed)
     return model.transform(split.where("split = 'test'")).select("id", F.col(TARGET).cast("double").alias("price"), "prediction")
 
@@ -185,10 +229,11 @@ def holdout_predict(spark: SparkSession, base_dir: str, folds: int = 10, seed: i
 def quote_scoring(spark: SparkSession, base_dir: str, folds: int = 10, seed: int = 42, model_path: str | None = None) -> DataFrame:
     """Price quote requests with the saved best model; unseen labels get the mode.
 
-    ``model_path`` names a saved model; without it one is selected first.
+    ``model_path`` names a saved model; without it the stored model for the
+    listings is used, and one is selected if there is none.
     """
-    path = model_path or select_price_model(spark, tables.listings(spark, base_dir), folds, seed)[1]
-    return score_quotes(PipelineModel.load(path), tables.quote_requests(spark, base_dir))
+    model = PipelineModel.load(model_path) if model_path else selected_price_model(spark, tables.listings(spark, base_dir), folds, seed)
+    return score_quotes(model, tables.quote_requests(spark, base_dir))
 
 
 def score_quotes(model: PipelineModel, quotes: DataFrame) -> DataFrame:

@@ -5,11 +5,17 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from staylens.ml import regression, selection
+from staylens.ml import metrics, regression, selection
+from staylens.ml.neighbour_model import NearestNeighbourRegressor
+from staylens.plans import price_models
 from staylens.plans.price_models import price_feature_importance
+from staylens.sources import tables
 
 
 @pytest.fixture(scope="module")
@@ -81,3 +87,86 @@ def test_feature_importances_are_named_and_sum_to_one(spark, tiny):
     names = {r.feature for r in rows}
     assert {"minimum_nights", "accommodates"} <= names
     assert any(n.startswith("room_type=") for n in names)
+
+
+def test_neighbour_model_predicts_the_mean_of_the_nearest_points(spark, tmp_path):
+    rng = np.random.default_rng(9)
+    x, y = rng.integers(0, 6, size=(150, 3)).astype(float), rng.normal(100, 20, size=150)
+    df = spark.createDataFrame([(i, Vectors.dense(v) if i % 2 else Vectors.sparse(3, [0, 1, 2], v), float(t)) for i, (v, t) in enumerate(zip(x, y))], StructType().add("id", "long").add("features", VectorUDT()).add("price", "double"))
+    train, test = df.where("id < 100"), df.where("id >= 90").unionByName(df.where("id = 95")).unionByName(spark.createDataFrame([(999, None, 1.0)], df.schema))
+    model = NearestNeighbourRegressor(labelCol="price", k=4).fit(train)
+    PipelineModel([model]).write().save(str(tmp_path / "model"))
+    before = sorted((r.id, r.prediction) for r in model.transform(test).where("id < 999").collect())
+    reloaded = PipelineModel.load(str(tmp_path / "model"))
+    assert before == sorted((r.id, r.prediction) for r in reloaded.transform(test).where("id < 999").collect())
+    assert reloaded.transform(test).where("id = 999").first().prediction is None
+    points = {}
+    for v, t in zip(x[:100], y[:100]):
+        points.setdefault(tuple(v), []).append(t)
+    for i, prediction in before:
+        far = sorted((np.linalg.norm(np.array(p) - x[i]), np.mean(t)) for p, t in points.items())
+        nearest, edge = [t for d, t in far if d < far[3][0] - 1e-9], [t for d, t in far if abs(d - far[3][0]) < 1e-9]
+        low, high = (np.mean(nearest + sorted(edge, reverse=r)[: 4 - len(nearest)]) for r in (False, True))
+        assert low - 1e-9 <= prediction <= high + 1e-9
+
+
+def test_error_measures_by_hand(spark):
+    pairs = spark.createDataFrame([(1.0, 1.0), (2.0, 2.0), (3.0, 5.0), (0.0, -1.0), (None, 4.0), (7.0, None)], "y double, p double")
+    got = pairs.agg(*metrics.error_measures("y", "p")).first()
+    assert (got.n, got.mae, got.mse, got.rmse) == (4, 0.75, 1.25, pytest.approx(1.25**0.5))
+    assert got.r2 == pytest.approx(1 - 5 / 5)
+    assert got.rmsle == pytest.approx(((np.log(6 / 4) ** 2 + np.log(2) ** 2) / 4) ** 0.5)
+    assert got.mape == pytest.approx(2 / 9)
+
+
+def test_holdout_ranking(spark, tiny):
+    board = {r.model: r for r in price_models.price_model_holdout_ranking(spark, tiny).collect()}
+    assert set(board) == set(selection.candidate_models())
+    assert len({r.test_rows for r in board.values()}) == 1
+    assert all(r.mse == pytest.approx(r.rmse**2) for r in board.values())
+    assert board["mean_baseline"].r2 <= 0 and min(r.mae for r in board.values()) < board["mean_baseline"].mae
+    order = sorted(board.values(), key=lambda r: (-r.r2, r.model))
+    assert [r.rank for r in order] == list(range(1, len(board) + 1))
+
+
+def test_validation_prices_stay_out_of_their_own_features(spark):
+    # Made-up listings: each area has one price level, except that the held-out fold's prices are absurd.
+    rows = [(i, f"area {i % 40}", 1.0, 1e9 if i % 2 else 100.0 + i % 40, i % 2) for i in range(400)]
+    train = spark.createDataFrame(rows, "id long, area string, nights double, price double, fold int")
+    prep = selection.fit_preprocessing(train.where("fold = 0"), ["area"], ["nights"], "price")
+    seen = prep.transform(train.where("fold = 1")).select(F.max(vector_to_array("features")[1])).first()[0]
+    assert seen < 1000
+    board = selection.compare_models(train.where("fold = 0").withColumn("fold", F.col("id") % 4), ["area"], ["nights"], "price", models={"ols": selection.candidate_models()["ols"]}).first()
+    assert board.rank == 1 and board.mae >= 0
+
+
+def test_second_call_loads_the_stored_model_and_changed_listings_get_a_new_one(spark, tiny, monkeypatch):
+    some = {name: selection.candidate_models()[name] for name in ("ols", "mean_baseline")}
+    monkeypatch.setattr(selection, "candidate_models", lambda label="price": some)
+    listings = tables.listings(spark, tiny)
+    runs, select = [], price_models.select_price_model
+    monkeypatch.setattr(price_models, "select_price_model", lambda *a, **k: runs.append(1) or select(*a, **k))
+    first = price_models.selected_price_model(spark, listings, folds=2, seed=5)
+    again = price_models.selected_price_model(spark, listings.orderBy(F.rand(1)), folds=2, seed=5)
+    assert len(runs) == 1
+    price_models.verify_roundtrip(first, again, price_models.priced(listings))
+    price_models.selected_price_model(spark, listings.withColumn("price", F.col("price") + (F.col("id") == listings.first().id).cast("int")), folds=2, seed=5)
+    assert len(runs) == 2
+
+
+@pytest.mark.parametrize("made", ["spread", "equal", "one split"])
+def test_residual_distribution(spark, made):
+    rng = np.random.default_rng(2)
+    values = {"spread": np.append(rng.normal(size=500), np.arange(-50, 51) / 10), "equal": np.full(9, 0.3), "one split": np.arange(7.0)}[made]
+    split = np.where(rng.random(len(values)) < 0.7, "train", "test") if made != "one split" else np.full(7, "train")
+    df = spark.createDataFrame([(str(s), float(v)) for s, v in zip(split, values)], "split string, residual double")
+    got = {(r.split, r.bin): r for r in price_models.residual_distribution(df).collect()}
+    assert len(got) == 100
+    for name in ("train", "test"):
+        mine = values[split == name]
+        bins = [got[name, i] for i in range(50)]
+        assert [b.lower for b in bins[1:]] == [b.upper for b in bins[:-1]]
+        assert (bins[0].lower, bins[-1].upper) == (values.min(), values.max())
+        inside = [((mine >= b.lower) & ((mine < b.upper) | (b.bin == 49))).sum() for b in bins] if made != "equal" else [len(mine)] + [0] * 49
+        assert [b.rows for b in bins] == inside
+        assert [b.share for b in bins] == [n / len(mine) if len(mine) else None for n in inside]
