@@ -1,4 +1,4 @@
-"""Cleaning operators: coordinates, zero-fill, sentinels, null filters, copies."""
+"""Cleaning operators: coordinates, zero-fill, sentinels, copies."""
 
 from __future__ import annotations
 
@@ -19,20 +19,6 @@ def numeric_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES) and f.name not in skip]
 
 
-def string_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
-    skip = set(exclude)
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name not in skip]
-
-
-def select_by_type(df: DataFrame, kind: str) -> DataFrame:
-    """Keep only the numeric (``kind='number'``) or text (``kind='text'``) columns."""
-    if kind == "number":
-        return df.select(*numeric_columns(df))
-    if kind == "text":
-        return df.select(*string_columns(df))
-    raise ValueError(f"unknown column kind: {kind}")
-
-
 def with_coordinates(df: DataFrame, lat_col: str = "latitude", lon_col: str = "longitude") -> DataFrame:
     """Replace coordinate text by doubles; unusable text becomes null."""
     return df.withColumn(lat_col, parse_coordinate(lat_col)).withColumn(lon_col, parse_coordinate(lon_col))
@@ -91,11 +77,6 @@ def sentinel_to_null(df: DataFrame, sentinels: dict[str, object]) -> DataFrame:
     return df
 
 
-def drop_nulls(df: DataFrame, subset: Iterable[str]) -> DataFrame:
-    """Drop rows null in any of ``subset``."""
-    return df.na.drop(how="any", subset=list(subset))
-
-
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Exact copies once (all columns compared, nulls equal).
 

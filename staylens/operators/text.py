@@ -1,9 +1,10 @@
 """Review text operators: language detection, lexicon sentiment, word counts.
 
 Text is tokenised with built-in regular expressions into lower-cased letter
-runs.  The small reference tables (word profiles, lexicon, stop words) are joined
-as size-checked broadcasts, so the exploded token stream is never shuffled;
-per-review sums combine map-side, so only partial sums cross the network.
+runs.  The reference tables (word profiles, lexicon, stop words) are broadcast
+up to a size in bytes, so the exploded token stream is not shuffled; beyond it,
+common words are spread over many tasks (:mod:`staylens.operators.lookup`).
+Per-review sums combine map-side, so only partial sums cross the network.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from staylens.functions.text import tokens
-from staylens.operators.broadcast import sized_broadcast
+from staylens.operators.lookup import lookup_join
 
 UNDETERMINED = "und"
 # Languages are packed below this power of two next to their score.
@@ -30,11 +31,6 @@ COMPOUND_ALPHA = 15.0
 TOKENS = "tokens"
 
 
-def with_tokens(reviews: DataFrame, text_col: str = "comments") -> DataFrame:
-    """Add the review's token array, so several text operators share one tokenisation."""
-    return reviews.withColumn(TOKENS, tokens(text_col))
-
-
 def _token_array(reviews: DataFrame, text_col: str):
     return F.col(TOKENS) if TOKENS in reviews.columns else tokens(text_col)
 
@@ -82,7 +78,7 @@ def score_reviews(
     Each review is tokenised once and its tokens exploded with
     ``explode_outer``, so a review without tokens keeps one (null) row and no
     join back to the input is needed.  Tokens are looked up in one
-    size-checked broadcast table (word → one weight per language, valence),
+    table (word → one weight per language, valence),
     and a single aggregation per review sums the per-language weights and
     the sentiment terms.  It combines map-side, so one partial row per review
     and task is shuffled, never the tokens; no review is hot, since a review
@@ -107,7 +103,7 @@ def score_reviews(
     if lexicon is not None:
         valences = lexicon.select("word", "valence").distinct()
         lookup = valences if lookup is None else lookup.join(valences, "word", "full")
-    joined = rows.join(sized_broadcast(lookup), "word", "left")
+    joined = lookup_join(rows, lookup, "word")
 
     sums = [F.sum(f"_w{i}").alias(f"_s{i}") for i in range(len(codes))]
     if lexicon is not None:
@@ -245,9 +241,9 @@ def word_frequencies(reviews: DataFrame, stopwords: DataFrame, language: str = "
     Word counts aggregate map-side before the shuffle, so frequent words are
     cheap; the final ``orderBy().limit()`` is a distributed top-k.
     """
-    stops = sized_broadcast(stopwords.where(F.col("language") == language).select("word").distinct())
+    stops = stopwords.where(F.col("language") == language).select("word").distinct()
     words = reviews.select(F.explode(_token_array(reviews, text_col)).alias("word")).where(F.char_length("word") > 1)
-    counts = words.join(stops, "word", "left_anti").groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
+    counts = lookup_join(words, stops, "word", "left_anti").groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
     best = counts.orderBy(F.desc("occurrences"), "word").limit(top)
     rank = F.row_number().over(Window.orderBy(F.desc("occurrences"), "word"))
     return best.select(rank.cast("int").alias("rank"), "word", "occurrences")

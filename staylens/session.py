@@ -63,16 +63,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/staylens/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_parent(path: str) -> None:
-    """Create the parent folder of a local output path (no-op for URIs)."""
-    if is_local_path(path):
-        os.makedirs(os.path.dirname(path.replace("file:", "")) or ".", exist_ok=True)
-
-
 def reliable_checkpoint(df):
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 

@@ -36,6 +36,22 @@ def test_huber_recovers_planted_coefficients_despite_outliers(planted):
     assert model.intercept == pytest.approx(1.5, abs=0.05)
 
 
+def test_huber_fit_has_the_least_loss_around_it(planted):
+    x, y, df = planted
+    model = regression.fit_huber(df, ["a", "b", "c"], "y")
+
+    def loss(coefficients, intercept):
+        r = (y - x @ coefficients - intercept) / model.scale
+        h = np.where(np.abs(r) <= regression.HUBER_EPSILON, r * r, 2 * regression.HUBER_EPSILON * np.abs(r) - regression.HUBER_EPSILON**2)
+        return (model.scale + h * model.scale).sum() + regression.HUBER_ALPHA * (coefficients**2).sum()
+
+    fitted = np.array(list(model.coefficients))
+    best = regression.huber_loss(df, model, ["a", "b", "c"], "y")
+    assert best == pytest.approx(loss(fitted, model.intercept))
+    assert all(loss(fitted + step, model.intercept) > best for step in np.vstack([np.eye(3), -np.eye(3)]) * 0.01)
+    assert all(loss(fitted, model.intercept + step) > best for step in (-0.01, 0.01))
+
+
 def test_ols_summary_matches_numpy(spark, planted):
     x, y, df = planted
     out = {r.term: r for r in regression.ols_summary(spark, df, ["a", "b", "c"], "y").collect()}
