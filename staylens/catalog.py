@@ -1,9 +1,9 @@
 """Catalog of the named reports and jobs, and a command-line runner.
 
 Every entry takes ``(spark, base_dir)`` where ``base_dir`` holds the tables
-as ``<name>.parquet``.  Run one from the shell with::
+as ``<name>.parquet`` or in the published file formats.  Run one from the shell with::
 
-    python -m staylens area_mean_price /data/market --show 20
+    python -m staylens area_mean_price /data/market --km 10 --show 20
     python -m staylens market_report_refresh /data/market
 
 Jobs that write tables put them below the session's ``spark.checkpoint.dir``.
@@ -11,6 +11,7 @@ Jobs that write tables put them below the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ from staylens.plans import (
     stay_reports,
     text_reports,
 )
-from staylens.sources import ingest
+from staylens.sources import delivery, ingest
 from staylens.streaming import review_languages
 
 Report = Callable[[SparkSession, str], DataFrame]
@@ -76,6 +77,7 @@ REPORTS: dict[str, Report] = {
     "comment_normalize": review_reports.comment_normalize,
     "area_price_quantiles_approx": review_reports.area_price_quantiles_approx,
     # ingest
+    "delivery_ingest": delivery.delivery_ingest,
     "listing_ingest": ingest.listing_ingest,
     "calendar_ingest": ingest.calendar_ingest,
     "review_ingest": ingest.review_ingest,
@@ -144,12 +146,18 @@ def main(argv: list[str] | None = None) -> int:
 
     parser = argparse.ArgumentParser(prog="staylens", description="Run one rental market report or job.")
     parser.add_argument("report", choices=sorted(REPORTS))
-    parser.add_argument("base_dir", help="folder holding the tables as <name>.parquet")
+    parser.add_argument("base_dir", help="folder holding the tables")
+    parser.add_argument("--km", type=float, help="radius around the centre, for reports that look at one")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--out", help="also write the result as Parquet to this path")
     args = parser.parse_args(argv)
+    settings = {}
+    if args.km is not None:
+        if "km" not in inspect.signature(REPORTS[args.report]).parameters:
+            parser.error(f"{args.report} has no radius")
+        settings["km"] = args.km
     spark = SparkSession.getActiveSession() or local_session()
-    df = REPORTS[args.report](spark, args.base_dir)
+    df = REPORTS[args.report](spark, args.base_dir, **settings)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     df.show(args.show, truncate=False)

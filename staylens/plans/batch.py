@@ -3,8 +3,8 @@
 Reads the four delivered tables once per report, applies the radius filter
 and the dashboard zero-fill where the report calls for them, and writes
 every listing, calendar, review and map report as a Parquet table under one
-output folder.  Small reports are merged by all tasks first and then
-go to a single file; large ones keep their partitioning.
+output folder.  Small reports go to a single file in the order of the report;
+large ones keep their partitioning.
 """
 
 from __future__ import annotations
@@ -32,11 +32,15 @@ DASHBOARD_REPORTS: dict[str, tuple[Callable[[SparkSession, str], DataFrame], boo
     "superhost_prices": (market.superhost_prices, True),
     "property_room_pivot": (market.property_room_pivot, True),
     "common_property_types": (market.common_property_types, True),
+    "response_rate_histogram": (profiles.response_rate_histogram, True),
     "host_response_report": (profiles.host_response_report, True),
     "review_score_histograms": (profiles.review_score_histograms, True),
     "point_clusters": (maps.point_clusters, True),
     "price_heat_grid": (maps.price_heat_grid, False),
     "hex_bins": (maps.hex_bins, False),
+    "point_weights": (maps.point_weights, False),
+    "listing_area_check": (maps.listing_area_check, False),
+    "area_price_join": (maps.area_price_join, True),
     "area_price_lookup": (maps.area_price_lookup, True),
     "price_color_scale": (maps.price_color_scale, True),
     "daily_availability": (calendar_reports.daily_availability, True),
@@ -75,7 +79,7 @@ def market_report_refresh(
     def write(item):
         name, (report, small) = item
         df = report(spark, base_dir)
-        (df.repartition(1) if small else df).write.mode("overwrite").parquet(f"{out}/{name}")
+        (df.coalesce(1) if small else df).write.mode("overwrite").parquet(f"{out}/{name}")
         return name
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:

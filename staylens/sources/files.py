@@ -18,8 +18,34 @@ from staylens.sources.schemas import NEIGHBOURHOODS, REVIEWS
 
 
 # Marker for a missing value in CSV written by :func:`table_sink`, so that a
-# missing text and an empty text stay apart.
+# missing text and an empty text stay apart.  A text that reads like the marker
+# gets one more backslash.
 CSV_NULL = "\\N"
+_LIKE_NULL = r"^(\\+)N$"
+
+
+def as_csv_text(df: DataFrame) -> DataFrame:
+    """Lists as JSON text, and texts that read like the null marker escaped: what CSV can hold without loss."""
+
+    def text(f: T.StructField):
+        if isinstance(f.dataType, T.StringType):
+            return F.regexp_replace(f.name, _LIKE_NULL, r"$1\\N").alias(f.name)
+        return F.to_json(f.name).alias(f.name) if isinstance(f.dataType, T.ArrayType) else F.col(f.name)
+
+    return df.select(*[text(f) for f in df.schema.fields])
+
+
+def from_csv_text(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema`` from what :func:`as_csv_text` made; columns that are not there are null."""
+
+    def value(f: T.StructField):
+        if f.name not in df.columns:
+            return F.lit(None).cast(f.dataType).alias(f.name)
+        if isinstance(f.dataType, T.StringType):
+            return F.regexp_replace(f.name, r"^(\\+)\\N$", "$1N").alias(f.name)
+        return F.from_json(f.name, f.dataType).alias(f.name) if isinstance(f.dataType, T.ArrayType) else F.col(f.name)
+
+    return df.select(*[value(f) for f in schema.fields])
 
 
 def csv_scan(
@@ -29,11 +55,15 @@ def csv_scan(
     multiline: bool = False,
     null_value: str = "",
 ) -> DataFrame:
-    """Read headed CSV with double-quote escaping; a declared schema is preferred.
-
-    Without a schema the types are inferred (an extra pass over the data).
-    Splittable plain files are read in parallel blocks.  ``null_value`` is
-    the text standing for a missing value (``CSV_NULL`` for our own files).
+    """Read headed CSV (plain or gzip) with double-quote escaping; a declared schema is preferred.
+
+    Columns are matched to the schema by the names in the header, so their
+    order doesn't matter, columns that are not declared are left out and
+    missing ones are null.  Without a schema the types are inferred (an extra
+    pass over the data).  Plain files are read in parallel blocks unless
+    ``multiline`` allows line breaks inside fields.  ``null_value`` is the text
+    standing for a missing value (``CSV_NULL`` for our own files); an empty
+    field without quotes is missing too.
     """
     reader = (
         spark.read.option("header", True)
@@ -41,8 +71,12 @@ def csv_scan(
         .option("multiLine", multiline)
         .option("nullValue", null_value)
     )
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
+    if schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    kinds = {f.name: T.StringType() if isinstance(f.dataType, T.ArrayType) else f.dataType for f in schema.fields}
+    header = reader.csv(path).columns
+    found = reader.schema(T.StructType([T.StructField(c, kinds.get(c, T.StringType())) for c in header])).csv(path)
+    return from_csv_text(found, schema)
 
 
 def csv_gzip_scan(
@@ -51,6 +85,7 @@ def csv_gzip_scan(
     schema: T.StructType | None = None,
     partitions: int | None = None,
     null_value: str = "",
+    multiline: bool = False,
 ) -> DataFrame:
     """Read gzip-compressed headed CSV and spread it over ``partitions``.
 
@@ -58,7 +93,7 @@ def csv_gzip_scan(
     round-robin repartition afterwards lets the following stages use the
     whole cluster.
     """
-    df = csv_scan(spark, path, schema, null_value=null_value)
+    df = csv_scan(spark, path, schema, multiline, null_value)
     n = partitions or spark.sparkContext.defaultParallelism
     return df.repartition(n)
 
@@ -104,27 +139,23 @@ def geojson_scan(spark: SparkSession, path: str, name_property: str = "neighbour
     return out.select(*[F.col(f.name).cast(f.dataType) for f in NEIGHBOURHOODS.fields])
 
 
-def table_sink(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = (), mode: str = "overwrite") -> str:
+def table_sink(
+    df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = (), mode: str = "overwrite", compression: str | None = None
+) -> str:
     """Write ``df`` as Parquet or headed CSV (no index column); returns the path.
 
-    CSV output reads back exactly with ``csv_scan(..., null_value=CSV_NULL)``.
+    CSV output reads back exactly with ``csv_scan(..., null_value=CSV_NULL)``:
+    lists, empty and missing texts, line breaks and outer blanks survive.
     """
-    writer = df.write.mode(mode)
+    if fmt not in ("parquet", "csv"):
+        raise ValueError(f"unsupported format: {fmt}")
+    writer = (as_csv_text(df) if fmt == "csv" else df).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if fmt == "parquet":
-        writer.parquet(path)
-    elif fmt == "csv":
-        # Keep text exactly: the CSV writer trims surrounding white space by
-        # default, and a missing value is written as CSV_NULL, not as empty.
-        (
-            writer.option("header", True)
-            .option("escape", '"')
-            .option("nullValue", CSV_NULL)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(path)
-        )
-    else:
-        raise ValueError(f"unsupported format: {fmt}")
+    if compression:
+        writer = writer.option("compression", compression)
+    if fmt == "csv":
+        # The CSV writer trims surrounding white space by default.
+        writer = writer.options(header=True, escape='"', nullValue=CSV_NULL, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    getattr(writer, fmt)(path)
     return path

@@ -11,6 +11,7 @@ from staylens.catalog import REPORTS
 
 # Reports that write tables or fit models when called are covered elsewhere.
 JOBS = {
+    "delivery_ingest",
     "listing_ingest",
     "calendar_ingest",
     "review_ingest",
@@ -22,6 +23,7 @@ JOBS = {
     "minmax_scale",
     "price_model_training",
     "price_model_selection",
+    "price_model_holdout_ranking",
     "holdout_predict",
     "quote_scoring",
     "model_roundtrip",

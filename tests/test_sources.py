@@ -5,10 +5,13 @@ from __future__ import annotations
 import json
 import tempfile
 
+import pytest
+from compare import assert_same_rows, spark_rows
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from compare import assert_same_rows, spark_rows
-from staylens.sources import files, tables
+from staylens.plans import calendar_reports, maps, market, review_reports
+from staylens.sources import delivery, files, tables
 from staylens.sources.schemas import CALENDAR
 
 
@@ -68,3 +71,57 @@ def test_partitioned_parquet_sink(spark, odd):
     assert back.where(F.col("month") == F.lit("2023-04-01").cast("date")).count() == cal.where(
         F.col("month") == F.lit("2023-04-01").cast("date")
     ).count()
+
+
+def odd_texts(spark):
+    # Made-up texts that a careless file format would change.
+    texts = ["", None, "\\N", "\\\\N", "\\", 'say "hi"', "a,b", "two\nlines\r\nthree", "  outer  ", "\t", "null", "é 🏠", "# no comment", '"', "x" * 100_000]
+    lists = [[], None, [""], [None, "a"], ['"q", [1]', "\\N", "\n"]]
+    rows = [(i, t, lists[i % len(lists)], [None, 0.1, -1e300, 5e-324][i % 4]) for i, t in enumerate(texts)]
+    return spark.createDataFrame(rows, "id long, text string, tags array<string>, price double")
+
+
+@pytest.mark.parametrize("compression", [None, "gzip"])
+def test_csv_form_loses_nothing(spark, tmp_path, compression):
+    df = odd_texts(spark)
+    files.table_sink(df, f"{tmp_path}/t.csv", "csv", compression=compression)
+    back = files.csv_gzip_scan(spark, f"{tmp_path}/t.csv", df.schema, 3, files.CSV_NULL, multiline=True)
+    assert sorted(back.collect(), key=lambda r: r.id) == df.collect()
+
+
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    (tmp_path / "t.csv").write_text('extra,text,id\n1,"a, b",7\n2,,8\n3,"",9\n')
+    schema = "id long, text string, tags array<string>"
+    back = files.csv_scan(spark, str(tmp_path / "t.csv"), spark.createDataFrame([], schema).schema, null_value=files.CSV_NULL)
+    assert sorted(map(tuple, back.collect())) == [(7, "a, b", None), (8, None, None), (9, "", None)]
+
+
+def test_reports_run_on_published_files_and_on_what_the_ingest_makes_of_them(spark, tiny, tmp_path):
+    published, loaded = tmp_path / "published", tmp_path / "loaded"
+    for name in ("listings", "reviews"):
+        files.table_sink(tables.read_table(spark, tiny, name), f"{published}/{name}.csv.gz", "csv", compression="gzip")
+    files.table_sink(tables.calendar(spark, tiny), f"{published}/calendar.csv", "csv")
+    features = [{"properties": {"neighbourhood": r.neighbourhood, "neighbourhood_group": r.neighbourhood_group}, "geometry": {"type": "MultiPolygon", "coordinates": r.geometry}} for r in tables.neighbourhoods(spark, tiny).collect()]
+    (published / "neighbourhoods.geojson").write_text(json.dumps({"features": features}))
+    figures = delivery.delivery_ingest(spark, str(published), str(loaded))
+    assert_same_rows(spark_rows(figures), spark_rows(delivery.table_figures({n: tables.read_table(spark, tiny, n) for n in delivery.DELIVERED})))
+    for report in (market.area_mean_price, calendar_reports.daily_availability, review_reports.comment_normalize, maps.area_price_join):
+        want = spark_rows(report(spark, tiny))
+        assert want
+        for folder in (published, loaded):
+            assert_same_rows(spark_rows(report(spark, str(folder))), want)
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        tables.stopwords(spark, str(published))
+
+
+def test_radius_on_the_command_line(spark, tiny, tmp_path, capsys):
+    from staylens.catalog import main
+
+    counts = []
+    for km in ("2", "60"):
+        main(["radius_search", tiny, "--km", km, "--out", f"{tmp_path}/{km}"])
+        counts.append(spark.read.parquet(f"{tmp_path}/{km}").agg(F.count("*"), F.max("distance_km")).first())
+    assert counts[0][0] < counts[1][0] and counts[0][1] < 2 < counts[1][1] < 60
+    with pytest.raises(SystemExit):
+        main(["top_reviewers", tiny, "--km", "3"])
+    assert "no radius" in capsys.readouterr().err
