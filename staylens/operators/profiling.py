@@ -1,8 +1,7 @@
 """Data-quality profiles: missing values, pairwise correlation, quartiles.
 
-Each profile is one aggregate pass over the table (all columns at once),
-followed by an unpivot of the single result row into one row per column or
-column pair.
+Missing values and correlations take one aggregate pass over the table (all
+columns at once); quartiles take a few, which only count.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staylens.functions.numeric import nan_to_null
+from staylens.operators.quantiles import exact_quantiles
 
 
 def missing_profile(df: DataFrame) -> DataFrame:
@@ -72,12 +72,6 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def column_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact Q1, Q3 (linear interpolation at p·(n-1)) and IQR of each column."""
-    exprs = [F.percentile(nan_to_null(F.col(c).cast("double")), [0.25, 0.75]).alias(c) for c in columns]
-    row = df.agg(*exprs)
-    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("q")) for c in columns])
-    return row.select(F.explode(entries).alias("e")).select(
-        "e.column_name",
-        F.col("e.q")[0].alias("q1"),
-        F.col("e.q")[1].alias("q3"),
-        (F.col("e.q")[1] - F.col("e.q")[0]).alias("iqr"),
-    )
+    found = exact_quantiles(df, columns, [0.25, 0.75])
+    rows = [(c, q1, q3, None if q1 is None else q3 - q1) for c, (q1, q3) in found.items()]
+    return df.sparkSession.createDataFrame(rows, "column_name string, q1 double, q3 double, iqr double")
