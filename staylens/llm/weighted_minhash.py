@@ -11,7 +11,8 @@ similarity.  Only points early enough to matter are drawn.
 Texts that agree on a whole band of slots are compared exactly by the overlap
 of their bags.  Within a band each text is first compared with one leader, then with
 its likeliest partner.  Only what still stays apart is compared with everything
-else in the band, so groups come together without all their pairs.
+else in the band, in the tasks where its texts meet, which return no more than
+the links that join groups.
 """
 
 from __future__ import annotations
@@ -34,8 +35,6 @@ SLOTS = BANDS * ROWS
 #: Pairs whose signatures agree less are not compared exactly.  That is over seven standard errors below the
 #: threshold: a pair at the threshold is far likelier to share no band at all.
 AGREEMENT = 0.5
-#: Rounds in which each text is compared with its likeliest partner only, before all others that are still apart.
-BEST_FIRST = 1
 #: Texts of one band that are compared in one task at once, and the words they may have in all.
 BLOCK, BLOCK_WORDS = 1024, 1 << 22
 
@@ -184,11 +183,11 @@ def blocks_of(count: Column, words: Column) -> Column:
     return F.ceil(F.greatest(count / BLOCK, words / BLOCK_WORDS)).cast("int")
 
 
-def _apart(members: DataFrame, groups: DataFrame, signed: DataFrame, best: bool) -> DataFrame:
-    """Pairs of one band that are in different groups so far and have like signatures.
+def _meetings(members: DataFrame, groups: DataFrame, signed: DataFrame) -> DataFrame:
+    """Texts of bands that hold several groups so far, dealt to tasks (``key``) so that texts of different groups meet.
 
-    With ``best``, only the likeliest partner of each text in each block.
-    In each band the largest group is only compared with the others, in blocks.
+    In each band the largest group is only compared with the others: rows with
+    ``stray`` are held against those without, in blocks of bounded size.
     """
     named = members.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component").join(signed, "id")
     sizes = named.groupBy("band", "group").agg(F.count("id").alias("count"), F.sum("words").alias("words"))
@@ -196,34 +195,82 @@ def _apart(members: DataFrame, groups: DataFrame, signed: DataFrame, best: bool)
     all_blocks = blocks_of(F.col("count"), F.col("words")).alias("blocks")
     stray_blocks = blocks_of(F.col("count") - F.col("main.count"), F.col("words") - F.col("main.words")).alias("stray_blocks")
     mixed = mixed.where("groups > 1").select("band", F.col("main.group").alias("main"), all_blocks, stray_blocks)
-    named = saved(named.drop("words").join(mixed, "band"), "mixed-bands")
+    named = saved(named.join(mixed, "band"), "mixed-bands")
     own, own_stray = (F.pmod(F.xxhash64("id"), F.col(x)).cast("int") for x in ("blocks", "stray_blocks"))
     as_any = named.withColumn("block", own).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("stray_blocks") - 1))).withColumn("stray", F.lit(False))
     as_stray = named.where("group != main").withColumn("with", own_stray).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("stray", F.lit(True))
+    return as_any.unionByName(as_stray).select(F.xxhash64("band", "block", "with").alias("key"), "band", "id", "group", "signature", "words", "stray")
 
-    def compare(rows: pa.Table) -> pa.Table:
-        stray, ids, groups_ = (rows[x].to_numpy() for x in ("stray", "id", "group"))
-        signs = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint16).reshape(-1, SLOTS)
-        number = rows["band"][0].as_py() & 31
-        other_ids, other_groups, other_signs = ids[~stray], groups_[~stray], signs[~stray].T.copy()
-        found = [np.zeros((0, 2), np.int64)]
-        for one, group, sign in zip(ids[stray], groups_[stray], signs[stray], strict=True):
-            same = other_signs == sign[:, None]
-            like = same.sum(axis=0, dtype=np.uint8) * (other_groups != group)
-            which = np.flatnonzero(like >= max(AGREEMENT * SLOTS, like.max(initial=0) if best else 0))
-            if best:
-                which = which[:1]
-            elif len(which):  # A pair that shares several bands is found in the first of them.
-                which = which[same[:, which].reshape(BANDS, ROWS, len(which)).all(axis=1).argmax(axis=0) == number]
-            found.append(np.stack([np.full(len(which), one), other_ids[which]], axis=1))
-        pairs = np.concatenate(found)
+
+def _likely(rows: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each stray row of a task: its place, those of the others that it may be linked to, and in how many slots they agree.
+
+    Left out are texts of its own group, those whose size alone rules a link
+    out, and those whose signatures agree too little.
+    """
+    stray, groups, words = (rows[x].to_numpy() for x in ("stray", "group", "words"))
+    signs = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint16).reshape(-1, SLOTS)
+    others = np.flatnonzero(~stray)
+    other_signs = signs[others].T.copy()
+    for i in np.flatnonzero(stray):
+        agree = (other_signs == signs[i][:, None]).sum(axis=0, dtype=np.uint8)
+        sizes = np.minimum(words[i], words[others]) >= SIMILARITY * np.maximum(words[i], words[others])
+        which = np.flatnonzero((agree >= AGREEMENT * SLOTS) & (groups[others] != groups[i]) & sizes)
+        yield i, others[which], agree[which]
+
+
+def best_partners(meetings: DataFrame) -> DataFrame:
+    """The likeliest partner of each stray text in each task: pairs a, b with the key of a task."""
+
+    def choose(rows: pa.Table) -> pa.Table:
+        ids = rows["id"].to_numpy()
+        found = [(ids[i], ids[which[agree.argmax()]]) for i, which, agree in _likely(rows) if len(which)]
+        pairs = np.array(found, np.int64).reshape(-1, 2)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1], "key": np.full(len(pairs), rows["key"][0].as_py())})
 
-    both = as_any.unionByName(as_stray).select(F.xxhash64("band", "block", "with").alias("key"), "band", "id", "group", "signature", "stray")
-    pairs = both.groupBy("key").applyInArrow(compare, "a long, b long, key long")
+    pairs = meetings.groupBy("key").applyInArrow(choose, "a long, b long, key long")
     return pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.min("key").alias("key"))
 
 
+def joining_links(meetings: DataFrame, elements: DataFrame) -> DataFrame:
+    """Links (a, b) that join the groups of a task: all its likely pairs are compared exactly, where their texts meet.
+
+    Bags are sent for texts that have a likely partner there.  A task returns
+    fewer links than it has groups, however many pairs it compares.
+    """
+
+    def with_partner(rows: pa.Table) -> pa.Table:
+        keep = np.zeros(rows.num_rows, bool)
+        for i, which, _ in _likely(rows):
+            keep[which] = True
+            keep[i] = len(which) > 0
+        return rows.filter(pa.array(keep))
+
+    def join(rows: pa.Table) -> pa.Table:
+        ids, group = rows["id"].to_numpy(), rows["group"].to_numpy().copy()
+        bags = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["bag"]]
+        size = np.array([len(x) for x in bags])
+        start = np.cumsum(size) - size
+        names, bag = np.unique(np.concatenate(bags), return_inverse=True)
+        mine, found = np.zeros(len(names), bool), []
+        for i, which, _ in _likely(rows):
+            which = which[group[which] != group[i]]  # groups may have been joined since
+            if len(which):
+                mine[bag[start[i] : start[i] + size[i]]] = True
+                ends = np.cumsum(size[which])
+                common = np.add.reduceat(mine[bag[ta.ragged(start[which], size[which])]], ends - size[which], dtype=np.int64)
+                mine[bag[start[i] : start[i] + size[i]]] = False
+                for j in which[common >= SIMILARITY * (size[i] + size[which] - common)]:
+                    if group[j] != group[i]:
+                        group[group == group[j]] = group[i]
+                        found.append((ids[i], ids[j]))
+        links = np.array(found, np.int64).reshape(-1, 2)
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+    met = saved(meetings.groupBy("key").applyInArrow(with_partner, meetings.schema), "likely-texts")
+    return met.join(elements, "id").groupBy("key").applyInArrow(join, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Groups of near-duplicate texts: doc_id, group_id (smallest doc_id of the group), kept.
 
@@ -246,8 +293,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = members.where("id != leader").groupBy(F.col("leader").alias("a"), F.col("id").alias("b")).agg(F.min(part).alias("key"))
     links = saved(similar(pairs, elements), "near-links")
     groups = saved(connected_components(links), "near-groups")
-    for turn in range(BEST_FIRST + 1):
-        more = saved(similar(_apart(members.select("band", "id"), groups, signs, turn < BEST_FIRST), elements), "near-links")
+    for compare in (lambda x: similar(best_partners(x), elements), lambda x: joining_links(x, elements)):
+        more = saved(compare(_meetings(members.select("band", "id"), groups, signs)), "near-links")
         if not more.isEmpty():
             links = links.unionByName(more)
             groups = saved(connected_components(links), "near-groups")

@@ -117,9 +117,39 @@ def test_unlucky_signatures_are_compared(spark):
     other = np.where(one < 60, one, one + 1000).astype(np.uint16)
     signed = spark.createDataFrame([(1, bytearray(one.tobytes()), 50), (2, bytearray(other.tobytes()), 50)], "id long, signature binary, words long")
     members = weighted_minhash.band_members(signed).select("band", "id")
-    groups = spark.createDataFrame([], "id long, component long")
-    for best in (True, False):
-        assert [(r.a, r.b) for r in weighted_minhash._apart(members, groups, signed, best).collect()] == [(1, 2)]
+    meetings = weighted_minhash._meetings(members, spark.createDataFrame([], "id long, component long"), signed)
+    assert [(r.a, r.b) for r in weighted_minhash.best_partners(meetings).collect()] == [(1, 2)]
+    bags = [(i, bytearray(np.arange(i * 3, 50 + i * 3, dtype=np.uint64).tobytes())) for i in (1, 2)]
+    assert {tuple(sorted(r)) for r in weighted_minhash.joining_links(meetings, spark.createDataFrame(bags, "id long, bag binary")).collect()} == {(1, 2)}
+
+
+def test_a_crowd_of_texts_somewhat_alike(spark):
+    """Made-up texts that share bands all over, most of them under the threshold, some pairs just above it."""
+    pick = random.Random(8)
+    base = [f"w{i}" for i in range(240)]
+    texts = []
+    for i in range(500):
+        words = base.copy()
+        for at in range(0, 240, 36) if i % 10 else range(0, 240, 60):
+            words[at + pick.randint(0, 9)] = f"x{pick.randint(0, 3) if i % 3 else i}"
+        texts.append((i, " ".join(words)))
+    shingles = [{tuple(words[j : j + 5]) for j in range(len(words) - 4)} for words in (text.split() for _, text in texts)]
+    names = {x: i for i, x in enumerate(set().union(*shingles))}
+    bags = np.zeros((500, len(names)), np.float32)
+    for i, found in enumerate(shingles):
+        bags[i, [names[x] for x in found]] = 1
+    common = bags @ bags.T
+    size = bags.sum(axis=1)
+    alike = common >= 0.8 * (size[:, None] + size - common)
+    group = np.arange(500)
+    while True:
+        least = np.where(alike, group, 500).min(axis=1)
+        if (least == group).all():
+            break
+        group = least
+    assert 20 < len(set(group.tolist())) < 480 and np.median(common / (size[:, None] + size - common)) > 0.6
+    got = {r.doc_id: r.group_id for r in weighted_minhash.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert got == dict(enumerate(group.tolist()))
 
 
 def test_packing(docs, rows):
