@@ -4,11 +4,12 @@ A notice of some words may be misspelt in a few characters.  If it is cut into
 one piece more than the errors allowed, one piece at least is spelt right.
 Those pieces are searched as plain bytes, which is fast, and only around their
 places the regex library looks for the whole notice with a bounded number of
-edits.
+edits.  Words that name the license must be right.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,12 +38,20 @@ NOTICES = PHRASES | {
     "redistribution and use in source and binary forms": "bsd",
     "all rights reserved": "all-rights-reserved",
 }
+#: Words that tell one license from another; a notice with an error in one of them is another notice.
+TELLING = {"mit", "apache", "gnu", "lesser", "2"}
+#: Of licenses with one label for one version: a different number soon after the notice is another license.
+VERSIONS = {"apache-2": b"2"}
 #: One error is allowed for so many characters of a notice.
 CHARACTERS_PER_ERROR = 10
 
 _CLEAN = bytes(b + 32 if 0x41 <= b <= 0x5A else b if ta.ALPHANUMERIC[b] else 0x20 for b in range(256))
 
 
+#: A version number of one digit as the next word, or the one after it.
+_VERSION = regex.compile(rb" (?:[^\n\d ]+ )?v?(\d)(?= )")
+
+
 class Notice:
     """A notice with its exact pieces (and their place in it) and its tolerant pattern."""
 
@@ -51,7 +60,16 @@ class Notice:
         self.errors = len(text) // CHARACTERS_PER_ERROR
         cuts = np.linspace(0, len(text), self.errors + 2).astype(int)
         self.pieces = [(int(a), self.text[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-        self.pattern = regex.compile(rb"(?<= )(?:%s){e<=%d}(?= )" % (self.text, self.errors), regex.BESTMATCH)
+        runs = itertools.groupby(text.split(), TELLING.__contains__)
+        parts = [(b"%s" if exact else b"(?:%%s){e<=%d}" % self.errors) % " ".join(run).encode() for exact, run in runs]
+        self.pattern = regex.compile(b"(?<= )%s(?= )" % b" ".join(parts), regex.BESTMATCH)
+
+    def fits(self, match: regex.Match) -> bool:
+        """Whether a match lies in one text, has few enough errors in all, and isn't about another version."""
+        if b"\n" in match[0] or sum(match.fuzzy_counts) > self.errors:
+            return False
+        number = _VERSION.match(match.string, match.end()) if self.label in VERSIONS and not self.text.endswith(VERSIONS[self.label]) else None
+        return number is None or number[1] == VERSIONS[self.label]
 
 
 def _places(data: bytes, piece: bytes) -> Iterator[int]:
@@ -73,7 +91,7 @@ def find_notices(data: bytes, notices: list[Notice]) -> list[tuple[int, int, int
                 continue
             low = max(0, begin - slack - 1)
             match = notice.pattern.search(data, low, begin + size + 2 * slack + 1)
-            if match and b"\n" not in match[0]:
+            if match and notice.fits(match):
                 found[match.start(), notice.label] = (match.start(), match.end(), sum(match.fuzzy_counts), notice)
                 done = match.start()
     return sorted(found.values(), key=lambda x: (x[0], x[3].label))

@@ -300,14 +300,33 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     return searched.unionByName(whole)
 
 
+def without_words(text: bytes, covered: np.ndarray) -> bytes:
+    """``text`` without the words that are ``covered``.
+
+    Of the white space before and after words cut out, the one with more line breaks stays, or that at the text's edge.
+    """
+    inside = ta.NON_SPACE[np.frombuffer(text, np.uint8)]
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    begin, end = edges[::2], edges[1::2]
+    cuts = np.flatnonzero(np.diff(covered, prepend=False, append=False))
+    kept, at = [], 0
+    for first, after in zip(cuts[::2].tolist(), cuts[1::2].tolist(), strict=True):
+        start, stop = int(end[first - 1]) if first else 0, int(begin[after]) if after < len(begin) else len(text)
+        before, behind = text[start : begin[first]], text[end[after - 1] : stop]
+        breaks = before.count(b"\n") >= behind.count(b"\n") if first and after < len(begin) else not first
+        kept += [text[at:start], before if breaks else behind]
+        at = stop
+    return b"".join([*kept, text[at:]])
+
+
 def drop_repeated_passages(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     """Remove every word covered by a 20-word window that also starts earlier.
 
     Earlier means in a document of smaller id, or further up in the same one.
     Words are separated by ASCII white space and compared exactly as they are.
     Returns doc_id, n_words, n_removed and kept_sha256 (of the words left,
-    joined by blanks); with ``keep_text`` also text: the words left, or the
-    text as it was where nothing is removed.  Null and empty texts have no
+    joined by blanks); with ``keep_text`` also text: the text without the words
+    removed, its line breaks and indentation as they were.  Null and empty texts have no
     words, and a null text stays null.  ``doc_id`` must be unique; other
     columns are not read.  An empty table gives an empty result.
     """
@@ -320,7 +339,7 @@ def drop_repeated_passages(docs: DataFrame, keep_text: bool = False) -> DataFram
             counts, sums, texts = [], [], []
             for at, text in enumerate(_texts(batch["packed"])):
                 words, removed = text.split(), 0  # bytes split at ASCII white space only
-                total = len(words)
+                total, left = len(words), text
                 if batch["gone"][at].is_valid:
                     ranges = batch["gone"][at].values
                     edges = np.zeros(total + 1, np.int64)
@@ -328,12 +347,13 @@ def drop_repeated_passages(docs: DataFrame, keep_text: bool = False) -> DataFram
                     np.add.at(edges, ranges.field("end").to_numpy(), -1)
                     covered = np.cumsum(edges[:-1]) > 0
                     removed = int(covered.sum())
+                    left = without_words(text, covered) if keep_text else text
                     words = [w for w, out in zip(words, covered.tolist(), strict=True) if not out]
                 kept = b" ".join(words)
                 counts.append((total, removed))
                 sums.append(hashlib.sha256(kept).hexdigest())
                 if keep_text:
-                    texts.append((kept if removed else text).decode() if batch["packed"][at].is_valid else None)
+                    texts.append(left.decode() if batch["packed"][at].is_valid else None)
             numbers = np.array(counts, dtype=np.int64).reshape(-1, 2)
             columns = [batch["doc_id"], pa.array(numbers[:, 0]), pa.array(numbers[:, 1]), pa.array(sums, pa.string())]
             yield pa.RecordBatch.from_arrays(columns + [pa.array(texts, pa.string())] * keep_text, schema.replace(",", "").split()[::2])

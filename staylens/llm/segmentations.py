@@ -34,6 +34,8 @@ SAMPLES = 2
 ZIPF = 20.0
 #: Weight of a single byte's piece, used where no other piece fits, and a scale per byte that keeps sums in range.
 BYTE_WEIGHT, SCALE = 1e-7, np.exp(3.0)
+#: Bytes of text whose lattices are held at once.
+SLICE_BYTES = 1 << 18
 #: Places in the table of pieces.
 _SLOTS = 1 << 22
 #: Places of the lattice that are looked up at once.
@@ -274,7 +276,7 @@ def sample_segmentations(docs: DataFrame, model: str | None = None, samples: int
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(path)
         for batch in batches:
-            for piece in ta.text_slices(batch["text"]):
+            for piece in ta.text_slices(batch["text"], SLICE_BYTES):
                 data, text, first, sizes = word_parts(piece)
                 _, at, kind = np.unique(ta.span_hashes(data, first, first + sizes - 1), return_index=True, return_inverse=True)
                 order = np.argsort(-sizes[at], kind="stable")

@@ -135,7 +135,9 @@ def one_of_copies(sample: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found[0]), pa.array(found[1])], [*batch.schema.names, "a", "b"])
 
     keyed = sample.select("doc_id", "text", "label").mapInArrow(keys, "doc_id long, text string, label int, a long, b long")
-    return keyed.dropDuplicates(["a"]).dropDuplicates(["b"]).drop("a", "b")
+    for key in ("a", "b"):  # of near copies the one with the smallest doc_id stays
+        keyed = keyed.groupBy(F.col(key).alias("key")).agg(F.min(F.struct(*keyed.columns)).alias("row")).select("row.*")
+    return keyed.drop("a", "b")
 
 
 def cast_votes(docs: DataFrame, marked: np.ndarray) -> DataFrame:

@@ -58,7 +58,7 @@ def test_passages(docs, rows):
         kept = b" ".join(w for w, out in zip(words, gone, strict=True) if not out)
         row = got[doc_id]
         assert (row.n_words, row.n_removed, row.kept_sha256) == (len(words), sum(gone), hashlib.sha256(kept).hexdigest())
-        assert row.text == (kept.decode() if any(gone) else text)
+        assert row.text.encode().split() == kept.split() if any(gone) else row.text == text
 
 
 def test_line_runs(docs, rows):
@@ -68,9 +68,9 @@ def test_line_runs(docs, rows):
         lines = [] if text is None else text.split("\n")
         gone = [False] * len(lines)
         for i in range(len(lines)):
-            for n in range(1, min(4, len(lines) - i) + 1):
+            for n in (n for n in (1, 2, 3, 4, 8, 16, 32) if n <= len(lines) - i):
                 run = tuple(lines[i : i + n])
-                if run in seen and (n == 4 or len("".join(run)) >= 40):
+                if run in seen and len("".join(run)) >= 40:
                     gone[i : i + n] = [True] * n
                 seen.add(run)
         assert (got[doc_id].n_lines, got[doc_id].n_removed) == (len(lines), sum(gone))
@@ -85,6 +85,21 @@ def test_short_repeated_footers(spark):
     assert {r.doc_id: r.text for r in got.collect()} == {1: texts[0][1], 2: "two", 3: texts[2][1], 4: "four", 5: texts[4][1]}
 
 
+def test_ordinary_lines_stay_and_long_runs_of_short_ones_go(spark):
+    code = "def f():\n    if x:\n        y()\n\n\n\n\n}\n}\n}\n}\n"
+    menu = "\n".join(["Home", "Shop", "News", "Help", "Jobs", "Blog", "Login", "About", "Press", "Terms", "Legal", "Cart", "Map", "FAQ", "RSS", "Top"])
+    texts = [(1, f"{code}one"), (2, f"two\n\n\n\n\n\n\n}}\n}}\n}}\n}}"), (3, f"{menu}\nthree"), (4, f"four\n{menu}")]
+    got = {r.doc_id: r.text for r in line_runs.drop_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert got == dict(texts) | {4: "four"}
+
+
+def test_passages_are_cut_out_of_the_text_as_it_stands(spark):
+    passage = " ".join(f"word{i}" for i in range(30))
+    texts = [(1, f"a\n{passage}\n  b"), (2, f"x  y\n\n    {passage} z\n\tend"), (3, f"top {passage}\nbelow"), (4, passage), (5, f"line\n{passage}")]
+    got = {r.doc_id: r.text for r in passages.drop_repeated_passages(spark.createDataFrame(texts, "doc_id long, text string"), keep_text=True).collect()}
+    assert got == {1: texts[0][1], 2: "x  y\n\n    z\n\tend", 3: "top\nbelow", 4: "", 5: "line"}
+
+
 def test_near_duplicates(docs, rows):
     got = {r.doc_id: r.group_id for r in weighted_minhash.near_duplicates(docs).collect()}
     bags = {}
@@ -235,6 +250,40 @@ def test_license_notices(spark):
     assert (got[4].n_words, got[4].score, got[5].labels, got[6].first_word) == (0, 0.0, "", 1)
 
 
+def test_names_and_versions_of_licenses_are_exact(spark):
+    want = {
+        "under the MPL license": "", "apache license version 1 1": "", "licensed under the apache license version 1.0": "",
+        "licensed under the apache license, version 2.0": "apache-2", "licenced under the apache license": "apache-2", "licensed under the apache license v1": "",
+        "undr the mit licence": "mit", "undr teh mit licence": "", "gnu leser general public license": "", "gnu general publik license": "gpl", "mozila public license": "mpl",
+    }
+    got = license_notices.scan_notices(spark.createDataFrame([(i, f"Released {x} today.") for i, x in enumerate(want)], "doc_id long, text string"))
+    assert [r.labels for r in got.orderBy("doc_id").collect()] == list(want.values())
+
+
+def test_bounded_edits_equal_a_search_of_all_spans():
+    """Made-up notices with random edits, against the edit distance of every span of words."""
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    pick = random.Random(4)
+    notice = license_notices.Notice("mozilla public license", "mpl")
+    for _ in range(300):
+        text = list("mozilla public license")
+        for _ in range(pick.randint(0, 4)):
+            at = pick.randrange(len(text))
+            text[at : at + 1] = pick.choice([[], [pick.choice("aeiou")], [text[at], pick.choice("xyz")]])
+        words = ["some", *"".join(text).split(), "other"]
+        least = min(distance(" ".join(words[i:j]), "mozilla public license") for i in range(len(words)) for j in range(i + 1, len(words) + 1))
+        found = license_notices.find_notices(f" {' '.join(words)} ".encode(), [notice])
+        assert [x[2] for x in found] == ([least] if least <= notice.errors else []), words
+
+
 def test_near_vectors(spark):
     draw = np.random.default_rng(4)
     vectors = draw.normal(size=(300, 16))
