@@ -27,6 +27,7 @@ from staylens.plans import (
     profiles,
     review_reports,
     stay_reports,
+    supply_reports,
     text_reports,
 )
 from staylens.sources import delivery, ingest
@@ -68,6 +69,12 @@ REPORTS: dict[str, Report] = {
     "stay_to_review_delay": stay_reports.stay_to_review_delay,
     "listing_price_trend": stay_reports.listing_price_trend,
     "area_monthly_turnover": stay_reports.area_monthly_turnover,
+    "booking_pickup": supply_reports.booking_pickup,
+    "supply_changes": supply_reports.supply_changes,
+    "sold_and_blocked_nights": supply_reports.sold_and_blocked_nights,
+    "unbookable_gaps": supply_reports.unbookable_gaps,
+    "host_cancellations": supply_reports.host_cancellations,
+    "listing_price_position": supply_reports.listing_price_position,
     # reviews and feed quality
     "review_count_check": review_reports.review_count_check,
     "duplicate_delivery_report": review_reports.duplicate_delivery_report,
