@@ -31,7 +31,7 @@ from staylens.plans import (
     text_reports,
 )
 from staylens.sources import delivery, ingest
-from staylens.streaming import review_languages
+from staylens.streaming import calendar_latest, review_languages
 
 Report = Callable[[SparkSession, str], DataFrame]
 
@@ -106,8 +106,10 @@ REPORTS: dict[str, Report] = {
     "polarity_series": text_reports.polarity_series,
     "compound_histogram": text_reports.compound_histogram,
     "word_frequencies": text_reports.word_frequencies,
+    "complaint_words": text_reports.complaint_words,
     "area_sentiment": text_reports.area_sentiment,
     "review_sentiment_report": text_reports.review_sentiment_report,
+    "calendar_stream_latest": calendar_latest.calendar_stream_latest,
     "review_stream_language_counts": review_languages.review_stream_language_counts,
     # feature preparation and profiles
     "label_encode": features.label_encode,
@@ -155,14 +157,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("report", choices=sorted(REPORTS))
     parser.add_argument("base_dir", help="folder holding the tables")
     parser.add_argument("--km", type=float, help="radius around the centre, for reports that look at one")
+    parser.add_argument("--state", help="folder where a streaming job keeps its progress; give the same one to go on after a stop")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--out", help="also write the result as Parquet to this path")
     args = parser.parse_args(argv)
-    settings = {}
-    if args.km is not None:
-        if "km" not in inspect.signature(REPORTS[args.report]).parameters:
-            parser.error(f"{args.report} has no radius")
-        settings["km"] = args.km
+    settings = {name: value for name, value in (("km", args.km), ("state_dir", args.state)) if value is not None}
+    for name in settings.keys() - inspect.signature(REPORTS[args.report]).parameters.keys():
+        parser.error(f"{args.report} has no {'radius' if name == 'km' else 'state to keep'}")
     spark = SparkSession.getActiveSession() or local_session()
     df = REPORTS[args.report](spark, args.base_dir, **settings)
     if args.out:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.functions.text import tokens
 from staylens.operators import text
+from staylens.operators.lookup import lookup_join
 from staylens.plans.review_reports import distinct_reviews
-from staylens.session import run_folder
+from staylens.session import reliable_checkpoint, run_folder
 from staylens.sources import tables
 
 ENGLISH = "en"
@@ -97,6 +99,30 @@ def word_frequencies(spark: SparkSession, base_dir: str, top: int = 200) -> Data
     return text.word_frequencies(english_reviews(spark, base_dir), tables.stopwords(spark, base_dir), ENGLISH, top)
 
 
+def complaint_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of English reviews with how much more often bad reviews hold them than good ones.
+
+    Stop words and words that are themselves a verdict (those of the lexicon)
+    are left out.  A review is bad below a compound score of -0.05 and good
+    above 0.05, and holds each word once.
+    """
+    scored = text.score_reviews(
+        _distinct_review_text(spark, base_dir),
+        profiles=tables.language_profiles(spark, base_dir),
+        lexicon=tables.lexicon(spark, base_dir),
+        keep=("comments",),
+    )
+    graded = scored.where((F.col("language") == ENGLISH) & (F.abs("compound") > 0.05))
+    # The words and the share of bad reviews both start from here.
+    graded = reliable_checkpoint(graded.select("review_id", (F.col("compound") < 0).alias("bad"), F.array_distinct(tokens("comments")).alias("words")))
+    words = graded.select("review_id", "bad", F.explode("words").alias("word")).where(F.char_length("word") > 1)
+    known = tables.stopwords(spark, base_dir).where(F.col("language") == ENGLISH).select("word").union(tables.lexicon(spark, base_dir).select("word")).distinct()
+    counts = lookup_join(words, known, "word", "left_anti").groupBy("word").agg(F.count_if("bad").alias("bad_reviews"), F.count_if(~F.col("bad")).alias("good_reviews"))
+    overall = graded.agg(F.avg(F.col("bad").cast("int"))).scalar()
+    share = F.col("bad_reviews") / (F.col("bad_reviews") + F.col("good_reviews"))
+    return counts.withColumn("bad_share", share).withColumn("lift", F.try_divide("bad_share", overall))
+
+
 def area_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean compound score and share of negative English reviews per area."""
     per_listing = (

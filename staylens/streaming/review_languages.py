@@ -1,19 +1,16 @@
 """Streaming review languages: running review counts per language and month.
 
 The review feed re-delivers rows and delivers some rows months late, so the
-job must count each ``review_id`` once and never drop a late row.  A
-watermark would drop late rows, so the stream de-duplicates by ``review_id``
-with no watermark: the seen ids live in the state store, spread over the
-executors by key and checkpointed with every batch (for very large feeds
-run the session with the RocksDB state store provider).  Each batch then
-goes through ``foreachBatch``: its new reviews are labelled with
+job must count each ``review_id`` once and never drop a late row.  Each batch
+goes through ``foreachBatch``: its reviews are labelled with
 :func:`staylens.operators.text.detect_language` and written to the labelled
 table under their batch id, overwriting any partial output of an earlier
-attempt of that batch.
+attempt of that batch.  Copies that arrive in different batches get the same
+label, and the counts take each ``review_id`` once, so the stream itself has to
+remember nothing but the files it has read.
 
-The checkpoint records which files and which state each batch committed, so
-a stop and restart resumes after the last committed batch and a replayed
-batch sees the same input and state; with the idempotent per-batch write
+The checkpoint records which files each batch committed, so a stop and restart
+resumes after the last committed batch; with the idempotent per-batch write
 this gives exactly-once counts.  The counts are an aggregation over the
 labelled table.
 """
@@ -24,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from staylens.operators.cleaning import distinct_rows
 from staylens.operators.text import detect_language
 from staylens.session import run_folder
 from staylens.sources import tables
@@ -47,13 +45,13 @@ def stream_source_path(path: str) -> str:
 
 
 def label_batch(batch: DataFrame, batch_id: int, profiles: DataFrame, state_dir: str) -> None:
-    """Label the (already de-duplicated) reviews of one micro-batch and write them.
+    """Label the distinct reviews of one micro-batch and write them.
 
     The review's month rides along through the detection, so the batch is
     read once.
     """
     labelled = _labelled_path(state_dir)
-    rows = batch.select("review_id", "comments", F.trunc("date", "month").alias("month"))
+    rows = distinct_rows(batch.select("review_id", "comments", F.trunc("date", "month").alias("month")))
     out = detect_language(rows, profiles, keep=("month",)).select("review_id", "language", "month")
     out.write.mode("overwrite").parquet(f"{labelled}/batch_id={batch_id}")
 
@@ -73,10 +71,9 @@ def start_language_stream(
     reader = spark.readStream.schema(REVIEWS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(stream_source_path(reviews_path)).dropDuplicates(["review_id"])
-    cached_profiles = profiles.cache()
+    stream = reader.parquet(stream_source_path(reviews_path))
     return (
-        stream.writeStream.foreachBatch(lambda df, bid: label_batch(df, bid, cached_profiles, state_dir))
+        stream.writeStream.foreachBatch(lambda df, bid: label_batch(df, bid, profiles, state_dir))
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, duck, duck_rows, spark_rows
 from staylens.plans import reference_sql
 from staylens.sources import ingest, tables
-from staylens.streaming import review_languages
+from staylens.sources.schemas import REVIEWS
+from staylens.streaming import calendar_latest, review_languages
 
 
 def test_listing_ingest_quarantines_every_unusable_row(spark, odd):
@@ -70,6 +72,29 @@ def test_review_stream_resumes_without_double_counting(spark, odd):
     assert_same_rows(got, want)
 
 
+def test_reviews_that_arrive_again_in_a_later_batch_count_once(spark, tmp_path):
+    # Made-up reviews; the second file repeats one of the first.
+    profiles = spark.createDataFrame([("en", "the", 5), ("fr", "le", 5)], "language string, word string, weight long")
+    row = lambda i, text: (i, 1, datetime.date(2023, 1, i), 1, "A", text)
+    for name, rows in (("a", [row(1, "the flat"), row(2, "le lit"), row(2, "le lit")]), ("b", [row(1, "the flat"), row(3, "the bed")])):
+        spark.createDataFrame(rows, REVIEWS).coalesce(1).write.mode("append").parquet(str(tmp_path / "reviews"))
+        review_languages.start_language_stream(spark, str(tmp_path / "reviews"), profiles, str(tmp_path / "state")).awaitTermination()
+    got = {r.language: r.reviews for r in review_languages.language_month_counts(spark, str(tmp_path / "state")).collect()}
+    assert got == {"en": 2, "fr": 1}
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2, 0), (2, 0, 1, 1)])
+def test_calendar_stream_keeps_the_latest_scrape_in_any_order(spark, odd, tmp_path, order):
+    history = tables.read_table(spark, odd, "calendar_history")
+    source, state = str(tmp_path / "source"), str(tmp_path / "state")
+    for i, part in enumerate(order):  # one delivery comes twice, and the stream stops after every second one
+        history.where(F.pmod(F.month("scraped_on"), F.lit(3)) == part).coalesce(2).write.mode("append").parquet(source)
+        if i % 2:
+            calendar_latest.start_calendar_stream(spark, source, state, max_files_per_trigger=1).awaitTermination()
+    want = duck_rows(duck(odd), reference_sql("calendar_stream_latest"))
+    assert_same_rows(spark_rows(calendar_latest.current_calendar(spark, state)), want)
+
+
 def test_market_report_refresh_writes_every_report(spark, sf001):
     summary = {r.table_name: r.rows for r in tables_written(spark, sf001)}
     from staylens.plans.batch import DASHBOARD_REPORTS

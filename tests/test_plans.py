@@ -19,6 +19,7 @@ JOBS = {
     "market_report_refresh",
     "review_sentiment_report",
     "review_stream_language_counts",
+    "calendar_stream_latest",
     "label_encode",
     "minmax_scale",
     "price_model_training",
