@@ -19,18 +19,22 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens.plans import (
     batch,
     calendar_reports,
+    demand_reports,
     features,
     knn,
+    license_reports,
     maps,
     market,
+    price_guidance,
     price_models,
     profiles,
+    radius_reports,
     review_reports,
     stay_reports,
     supply_reports,
     text_reports,
 )
-from staylens.sources import delivery, ingest
+from staylens.sources import delivery, ingest, validation
 from staylens.streaming import calendar_latest, review_languages
 
 Report = Callable[[SparkSession, str], DataFrame]
@@ -56,6 +60,8 @@ REPORTS: dict[str, Report] = {
     "minimum_stay_profile": market.minimum_stay_profile,
     "property_room_pivot": market.property_room_pivot,
     "common_property_types": market.common_property_types,
+    "dashboard_by_radius": radius_reports.dashboard_by_radius,
+    "reused_licenses": license_reports.reused_licenses,
     # calendar
     "calendar_enrich": calendar_reports.calendar_enrich,
     "daily_availability": calendar_reports.daily_availability,
@@ -75,6 +81,8 @@ REPORTS: dict[str, Report] = {
     "unbookable_gaps": supply_reports.unbookable_gaps,
     "host_cancellations": supply_reports.host_cancellations,
     "listing_price_position": supply_reports.listing_price_position,
+    "bookable_stays": demand_reports.bookable_stays,
+    "review_forecast": demand_reports.review_forecast,
     # reviews and feed quality
     "review_count_check": review_reports.review_count_check,
     "duplicate_delivery_report": review_reports.duplicate_delivery_report,
@@ -85,6 +93,7 @@ REPORTS: dict[str, Report] = {
     "area_price_quantiles_approx": review_reports.area_price_quantiles_approx,
     # ingest
     "delivery_ingest": delivery.delivery_ingest,
+    "delivery_validation": validation.delivery_validation,
     "listing_ingest": ingest.listing_ingest,
     "calendar_ingest": ingest.calendar_ingest,
     "review_ingest": ingest.review_ingest,
@@ -143,6 +152,8 @@ REPORTS: dict[str, Report] = {
     "model_roundtrip": price_models.model_roundtrip,
     "auto_preprocess": price_models.auto_preprocess,
     "price_feature_importance": price_models.price_feature_importance,
+    "quote_feature_drift": price_guidance.quote_feature_drift,
+    "listing_price_range": price_guidance.listing_price_range,
     # batch jobs
     "market_report_refresh": batch.market_report_refresh,
 }
@@ -157,13 +168,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("report", choices=sorted(REPORTS))
     parser.add_argument("base_dir", help="folder holding the tables")
     parser.add_argument("--km", type=float, help="radius around the centre, for reports that look at one")
+    parser.add_argument("--radii", type=lambda text: [int(km) for km in text.split(",")], help="radii in whole km, separated by commas, for reports that cover several")
     parser.add_argument("--state", help="folder where a streaming job keeps its progress; give the same one to go on after a stop")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--out", help="also write the result as Parquet to this path")
     args = parser.parse_args(argv)
-    settings = {name: value for name, value in (("km", args.km), ("state_dir", args.state)) if value is not None}
+    settings = {name: value for name, value in (("km", args.km), ("radii", args.radii), ("state_dir", args.state)) if value is not None}
     for name in settings.keys() - inspect.signature(REPORTS[args.report]).parameters.keys():
-        parser.error(f"{args.report} has no {'radius' if name == 'km' else 'state to keep'}")
+        parser.error(f"{args.report} has no { {'km': 'radius', 'radii': 'list of radii', 'state_dir': 'state to keep'}[name]}")
     spark = SparkSession.getActiveSession() or local_session()
     df = REPORTS[args.report](spark, args.base_dir, **settings)
     if args.out:

@@ -20,6 +20,7 @@ from staylens.sources import tables
 DEFAULT_KM = 25.0
 DEFAULT_GUESTS = 2
 MIN_REVIEWS = 10
+BUSY_LISTINGS = 500
 
 
 def dashboard_listings(listings: DataFrame, km: float = DEFAULT_KM, zero_fill: bool = True) -> DataFrame:
@@ -94,7 +95,7 @@ def area_location_score(spark: SparkSession, base_dir: str, km: float = DEFAULT_
     )
 
 
-def busy_areas(spark: SparkSession, base_dir: str, km: float = DEFAULT_KM, threshold: int = 500) -> DataFrame:
+def busy_areas(spark: SparkSession, base_dir: str, km: float = DEFAULT_KM, threshold: int = BUSY_LISTINGS) -> DataFrame:
     """Areas with strictly more than ``threshold`` listings within ``km``."""
     df = _dash(spark, base_dir, km, zero_fill=False)
     return (
