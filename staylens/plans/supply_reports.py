@@ -27,19 +27,26 @@ def _scrapes(history: DataFrame) -> DataFrame:
 
 
 def booking_pickup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Nights booked and reopened from one calendar scrape to the next, per area and month."""
+    """Nights booked and reopened from one calendar scrape to the next, per area and month.
+
+    Each night looks back at its own earlier scrape, and nights are summed per
+    listing before they meet their area, so no join carries the nights.
+    """
     history = tables.read_table(spark, base_dir, "calendar_history")
-    nights = distinct_rows(history.select("listing_id", "date", "scraped_on", "available").where("available IN ('t', 'f')"))
-    nights = nights.join(_scrapes(history), "scraped_on").withColumn("open", F.col("available") == "t")
-    before = nights.select("listing_id", "date", (F.col("scrape") + 1).alias("scrape"), F.col("open").alias("was_open"))
-    pairs = nights.join(before, ["listing_id", "date", "scrape"]).join(_areas(spark, base_dir), "listing_id")
-    counts = pairs.groupBy("neighbourhood", F.trunc("date", "month").alias("month"), "scraped_on").agg(
-        F.count("*").alias("nights"),
-        F.count_if("was_open").alias("open_before"),
-        F.count_if(F.col("was_open") & ~F.col("open")).alias("booked"),
-        F.count_if(~F.col("was_open") & F.col("open")).alias("reopened"),
-    )
-    return counts.withColumn("pickup", F.try_divide("booked", "open_before"))
+    nights = history.select("listing_id", "date", "scraped_on", "available").where("available IN ('t', 'f') AND date IS NOT NULL")
+    nights = distinct_rows(nights, "listing_id").join(F.broadcast(_scrapes(history)), "scraped_on").withColumn("open", F.col("available") == "t")
+    earlier = Window.partitionBy("listing_id", "date").orderBy("scrape").rangeBetween(-1, -1)
+    pairs = nights.select("*", F.count("open").over(earlier).alias("nights"), F.count_if("open").over(earlier).alias("open_before")).where("nights > 0")
+    counts = {
+        "nights": F.col("nights"),
+        "open_before": F.col("open_before"),
+        "booked": F.when(F.col("open"), 0).otherwise(F.col("open_before")),
+        "reopened": F.when(F.col("open"), F.col("nights") - F.col("open_before")).otherwise(0),
+    }
+    month = F.trunc("date", "month").alias("month")
+    per_listing = pairs.groupBy("listing_id", month, "scraped_on").agg(*[F.sum(c).alias(name) for name, c in counts.items()])
+    per_area = per_listing.join(_areas(spark, base_dir), "listing_id").groupBy("neighbourhood", "month", "scraped_on").agg(*[F.sum(c).alias(c) for c in counts])
+    return per_area.withColumn("pickup", F.try_divide("booked", "open_before"))
 
 
 def supply_changes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from staylens.functions.geo import haversine_km, hex_cell, parse_coordinate, point_in_rings
 from staylens.ml.metrics import regression_metrics
 from staylens.operators import encoding, profiling, scaling, splits
-from staylens.operators.cleaning import fill_zero, radius_filter
+from staylens.operators.cleaning import distinct_rows, fill_zero, radius_filter
 from staylens.operators.text import compound_histogram, detect_language, polarity_buckets, score_reviews, sentiment_scores
 
 
@@ -233,3 +233,11 @@ def test_compound_histogram_edges(spark):
     scores = spark.createDataFrame([(-1.0,), (0.0,), (0.99999,), (1.0,)], "compound double")
     got = {r.bin: (r.bin_lo, r.reviews) for r in compound_histogram(scores).collect()}
     assert got == {0: (-1.0, 1), 50: (0.0, 1), 99: (-1 + 99 / 50, 2)}
+
+
+def test_distinct_rows_by_key_keep_tasks_small(spark):
+    """Made-up rows in one piece, each twice: no task gets many more than it should hold."""
+    twice = spark.range(0, 4000, 1, 1).select((F.col("id") % 1000).alias("listing_id"), (F.col("id") % 2000).alias("day"))
+    kept = distinct_rows(twice, "listing_id", task_rows=200)
+    sizes = kept.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(x["count"] for x in sizes) == 2000 and max(x["count"] for x in sizes) < 300

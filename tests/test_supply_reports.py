@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import re
 
 import pytest
 
@@ -58,3 +59,10 @@ def test_complaint_words(spark, tmp_path):
         spark.createDataFrame(data, schema).write.parquet(f"{tmp_path}/{name}.parquet")
     got = {r.word: tuple(r)[1:] for r in text_reports.complaint_words(spark, str(tmp_path)).collect()}
     assert got == {"shower": (2, 1, 2 / 3, pytest.approx(4 / 3)), "noise": (1, 0, 1.0, 2.0), "view": (0, 2, 0.0, 0.0)}
+
+
+def test_nights_are_compared_without_a_join(spark, market):
+    """A join would send one scrape's nights to every task, as their compact files look small."""
+    for report, folder in ((supply_reports.booking_pickup, market),):
+        plan = report(spark, folder)._jdf.queryExecution().executedPlan().toString()
+        assert "Join [" in plan and not re.search(r"Join \[[^\]]*\bdate#", plan)
