@@ -44,17 +44,25 @@ def listing_price_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Change of asked prices from one calendar scrape to the next, per area and month.
 
     Only nights that a listing offers at a price in both scrapes are compared.
+    Each offer looks back at the same night's earlier price, and prices are
+    summed per listing before they meet their area, so no join carries the nights.
     """
     history = tables.read_table(spark, base_dir, "calendar_history")
     # One row per scrape: a handful, so a single window over them is fine.
-    scrapes = history.select("scraped_on").where("scraped_on is not null").distinct()
-    scrapes = scrapes.withColumn("previous_scrape", F.lag("scraped_on").over(Window.orderBy("scraped_on")))
-    offers = distinct_rows(history).where("available = 't' and price is not null").select("listing_id", "date", "scraped_on", "price")
-    before = offers.withColumnsRenamed({"scraped_on": "previous_scrape", "price": "earlier_price"})
-    pairs = offers.join(scrapes, "scraped_on").join(before, ["listing_id", "date", "previous_scrape"])
-    areas = pairs.join(_listing_areas(spark, base_dir), "listing_id").withColumn("month", F.trunc("date", "month"))
-    trend = areas.groupBy("neighbourhood", "month", "scraped_on", "previous_scrape").agg(
-        F.count("*").alias("nights"), F.avg("earlier_price").alias("price_before"), F.avg("price").alias("price_after")
+    scrapes, in_order = history.select("scraped_on").where("scraped_on is not null").distinct(), Window.orderBy("scraped_on")
+    scrapes = scrapes.select("scraped_on", F.lag("scraped_on").over(in_order).alias("previous_scrape"), F.row_number().over(in_order).alias("scrape"))
+    offers = distinct_rows(history, "listing_id").where("available = 't' and price is not null and date is not null")
+    earlier = Window.partitionBy("listing_id", "date").orderBy("scrape").rangeBetween(-1, -1)
+    pairs = offers.join(F.broadcast(scrapes), "scraped_on").select(
+        "listing_id", F.trunc("date", "month").alias("month"), "scraped_on", "previous_scrape", "price",
+        F.count("price").over(earlier).alias("nights"), F.sum("price").over(earlier).alias("before"),
+    )
+    group = ["month", "scraped_on", "previous_scrape"]
+    per_listing = pairs.where("nights > 0").groupBy("listing_id", *group).agg(
+        F.sum("nights").alias("nights"), F.sum("before").alias("before"), F.sum(F.col("price") * F.col("nights")).alias("after")
+    )
+    trend = per_listing.join(_listing_areas(spark, base_dir), "listing_id").groupBy("neighbourhood", *group).agg(
+        F.sum("nights").alias("nights"), (F.sum("before") / F.sum("nights")).alias("price_before"), (F.sum("after") / F.sum("nights")).alias("price_after")
     )
     change = 100 * (F.col("price_after") - F.col("price_before")) / F.col("price_before")
     return trend.withColumn("change_percent", F.when(F.col("price_before") != 0, change))

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from staylens.plans import supply_reports, text_reports
+from staylens.plans import stay_reports, supply_reports, text_reports
 
 D = datetime.date
 
@@ -63,6 +63,18 @@ def test_complaint_words(spark, tmp_path):
 
 def test_nights_are_compared_without_a_join(spark, market):
     """A join would send one scrape's nights to every task, as their compact files look small."""
-    for report, folder in ((supply_reports.booking_pickup, market),):
+    spark.read.parquet(f"{market}/calendar_history.parquet").selectExpr("*", "10.0D * listing_id AS price").write.parquet(f"{market}/priced/calendar_history.parquet")
+    spark.read.parquet(f"{market}/listings.parquet").write.parquet(f"{market}/priced/listings.parquet")
+    for report, folder in ((supply_reports.booking_pickup, market), (stay_reports.listing_price_trend, f"{market}/priced")):
         plan = report(spark, folder)._jdf.queryExecution().executedPlan().toString()
         assert "Join [" in plan and not re.search(r"Join \[[^\]]*\bdate#", plan)
+
+
+def test_prices_of_the_same_night_in_successive_scrapes(spark, tmp_path):
+    """Made-up offers: one night twice in all scrapes, one that misses a scrape, and exact copies."""
+    first, second, third = D(2023, 1, 1), D(2023, 2, 1), D(2023, 3, 1)
+    night, other = D(2023, 3, 5), D(2023, 3, 6)
+    offers = [(1, night, first, "t", 10.0), (1, night, second, "t", 15.0), (1, night, third, "t", 30.0), (1, other, first, "t", 7.0), (1, other, third, "t", 9.0), (2, night, first, "t", 30.0), (2, night, second, "t", 25.0), (2, night, third, "f", 25.0)]
+    spark.createDataFrame(offers + offers[:2], "listing_id long, date date, scraped_on date, available string, price double").write.parquet(f"{tmp_path}/calendar_history.parquet")
+    spark.createDataFrame([(1, "Port"), (2, "Port")], "id long, neighbourhood string").write.parquet(f"{tmp_path}/listings.parquet")
+    assert rows(stay_reports.listing_price_trend(spark, str(tmp_path))) == [("Port", third, second, first, 2, 20.0, 20.0, 0.0), ("Port", third, third, second, 1, 15.0, 30.0, 100.0)]
