@@ -1,10 +1,10 @@
 """Reports over the forward calendar (one row per listing and day).
 
 The calendar feed re-delivers rows as exact copies; rows equal in
-(listing_id, date) are copies, so removing exact copies is exact.  Copies are
-dropped map-side before the first shuffle (see ``distinct_rows``), so a row
-re-delivered many times never piles up in one task; every report then
-aggregates map-side again before its own, much smaller, shuffle.
+(listing_id, date) are copies, so removing exact copies is exact.  Days are
+shuffled once, by listing, into parts of bounded size (see ``distinct_rows``);
+copies are dropped there, and what a report sums up per listing is summed up
+in the same tasks.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def distinct_calendar(calendar: DataFrame, *columns: str) -> DataFrame:
     """
     if columns:
         calendar = calendar.select(*CALENDAR_KEY, *[c for c in columns if c not in CALENDAR_KEY])
-    return distinct_rows(calendar)
+    return distinct_rows(calendar, "listing_id")
 
 
 def weekday_name(date_col: str = "date"):
