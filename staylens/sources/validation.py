@@ -15,6 +15,9 @@ from staylens.session import run_folder
 from staylens.sources import tables
 from staylens.sources.ingest import split_listing_coordinates
 
+#: Distinct rows that one task holds, about; some tables have long texts.
+TASK_ROWS = 500_000
+
 
 def _known(rows: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
     """Add ``flag``: whether ``key`` is among ``keys``, a one-column table of distinct values."""
@@ -32,7 +35,8 @@ def checked_tables(spark: SparkSession, base_dir: str) -> dict[str, tuple[list[s
     Apart from unusable coordinates, a missing value breaks no rule.  Rows that
     fail still count as known to other tables.
     """
-    listings, calendar, reviews, stays = (distinct_rows(tables.read_table(spark, base_dir, t)) for t in ("listings", "calendar", "reviews", "stays"))
+    keys = {"listings": "id", "calendar": "listing_id", "reviews": "review_id", "stays": "stay_id"}
+    listings, calendar, reviews, stays = (distinct_rows(tables.read_table(spark, base_dir, t), key, TASK_ROWS) for t, key in keys.items())
     areas = tables.neighbourhoods(spark, base_dir).select("neighbourhood").distinct()
     ids = tables.listings(spark, base_dir).select(F.col("id").alias("listing_id")).distinct()
     first_dates = tables.reviews(spark, base_dir).groupBy("review_id").agg(F.min("date").alias("_reviewed"))
