@@ -58,7 +58,7 @@ def test_filters_and_columns_reach_the_scan(spark, tiny):
     assert "EqualTo(accommodates,2)" in plan
 
 
-@pytest.mark.parametrize("name", ["area_monthly_occupancy", "seasonal_price_index", "listing_availability_summary"])
+@pytest.mark.parametrize("name", ["area_monthly_occupancy", "seasonal_price_index", "listing_availability_summary", "calendar_enrich"])
 def test_days_are_shuffled_by_listing_before_copies_are_dropped(spark, tiny, name):
     """Else a task holds all distinct days of its piece of the calendar, and a compact file packs millions into one."""
     plan = REPORTS[name](spark, tiny)._jdf.queryExecution().executedPlan().toString()
