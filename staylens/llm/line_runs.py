@@ -1,14 +1,18 @@
 """Removing repeated runs of lines across all documents.
 
+A line goes if it is part of a run that stands earlier as a whole and is long
+enough.  Each such line also is in a shortest one of these runs: one that is too
+short without its last line, or without its first.  A position starts at most
+one run of the first kind and ends at most one of the second, so all lengths
+are covered by two runs a line.
+
 The documents are one long sequence of line ids.  As in the construction of a
 suffix array, every position gets a rank for the line that starts there, and
 each round doubles the number of lines that ranks compare: the rank of 2n lines
-comes from the ranks of its two halves, found by a join, and lengths in between
-are put together from two shorter runs in the same way.  Positions with the
-same rank share at least that many lines, so the intervals of equal rank are
-those of a common prefix that long.  In each interval the first position is the
-original and all others start a later copy.  Overlapping copies join up to
-maximal runs, and those lines are deleted.
+comes from the ranks of its two halves, found by a join.  A run of n to 2n lines
+is named by the ranks of its first and its last n lines.  Among runs of the same
+name the first is the original and all others are later copies, whose lines are
+deleted.
 
 Ranks are 64-bit hashes of line contents.  Only equality matters here, so
 positions are never sorted, and a position whose rank is unique is dropped at
@@ -29,14 +33,32 @@ from staylens.llm.tables import read_table, saved
 
 #: A run counts if its lines have so many characters together, so blank lines and closing brackets stay.
 MIN_CHARS = 40
-#: Runs of every length up to this are looked at; longer ones, of short lines, in powers of two.
-EVERY_LENGTH = 4
 
 
-def document_lines(docs: DataFrame) -> DataFrame:
-    """Each line of each text: doc_id, line (from 0), rank and chars."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "content"))
-    return lines.select("doc_id", "line", F.xxhash64("content").alias("rank"), F.length("content").alias("chars"))
+def shortest_runs(chars: np.ndarray, min_chars: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lines of the shortest run with ``min_chars`` that starts at each line, and of the one that ends there (0: none).
+
+    A run that is both is given by its start only.
+    """
+    at, end = np.arange(len(chars)), np.cumsum(chars)
+    last = np.maximum(np.searchsorted(end, end - chars + min_chars), at)
+    ahead = np.where(last < len(chars), last - at + 1, 0)
+    first = np.minimum(np.searchsorted(end - chars, end - min_chars, side="right") - 1, at)
+    return ahead, np.where((first >= 0) & (ahead[first] != at - first + 1), at - first + 1, 0)
+
+
+def document_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """Each line of each text: doc_id, line (from 0), rank, chars, and ahead and back as in ``shortest_runs``."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = [shortest_runs(x.values.to_numpy(), min_chars) for x in batch["chars"]]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(x, pa.list_(pa.int64())) for x in zip(*runs, strict=True))] if runs else [*batch.columns, *[pa.array([], pa.list_(pa.int64()))] * 2], ["doc_id", "rank", "chars", "ahead", "back"])
+
+    lines = docs.where("text is not null").select("doc_id", F.split("text", "\n", -1).alias("lines"))
+    lines = lines.select("doc_id", F.transform("lines", lambda x: F.xxhash64(x)).alias("rank"), F.transform("lines", lambda x: F.length(x).cast("long")).alias("chars"))
+    measured = lines.mapInArrow(measure, "doc_id long, rank array<long>, chars array<long>, ahead array<long>, back array<long>")
+    return measured.select("doc_id", F.posexplode(F.arrays_zip("rank", "chars", "ahead", "back")).alias("line", "found")).select("doc_id", "line", "found.*")
 
 
 def repeated(positions: DataFrame) -> DataFrame:
@@ -46,27 +68,33 @@ def repeated(positions: DataFrame) -> DataFrame:
     return joined.withColumn("later", F.struct("doc_id", "line") != F.col("first")).drop("first")
 
 
-def _joined(first: DataFrame, lines: int, rest: DataFrame) -> DataFrame:
-    """Runs of ``lines`` lines with the runs that follow them."""
-    after = rest.select("doc_id", (F.col("line") - lines).alias("line"), F.col("rank").alias("next"), F.col("chars").alias("more"))
-    joined = first.join(after, ["doc_id", "line"])
-    return saved(repeated(joined.select("doc_id", "line", F.xxhash64("rank", "next").alias("rank"), (F.col("chars") + F.col("more")).alias("chars"))), "line-ranks")
+def _doubled(ranks: DataFrame, lines: int, min_chars: int) -> DataFrame:
+    """Ranks of twice as many lines.  Where both halves are long enough, no shortest run goes that far."""
+    after = ranks.select("doc_id", (F.col("line") - lines).alias("line"), F.col("rank").alias("next"), F.col("chars").alias("more"))
+    both = ranks.join(after, ["doc_id", "line"]).where(F.least("chars", "more") < min_chars)
+    both = both.select("doc_id", "line", F.xxhash64("rank", "next").alias("rank"), (F.col("chars") + F.col("more")).alias("chars"))
+    return saved(repeated(both).drop("later"), "line-ranks")
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Runs that repeat an earlier one: doc_id, line (its first) and lines (how many).
+    """Shortest runs of ``min_chars`` characters that repeat an earlier one: doc_id, line (its first) and lines (how many).
 
-    Doubling goes on for as long as there are repeated runs with fewer than ``min_chars`` characters.
+    Doubling goes on for as long as there are runs of more lines that may repeat.
     """
-    runs = {1: saved(repeated(document_lines(docs)), "line-ranks")}
-    for lines in range(2, EVERY_LENGTH + 1):
-        size = 1 << ((lines - 1).bit_length() - 1)
-        runs[lines] = _joined(runs[size], size, runs[lines - size])
-    lines = EVERY_LENGTH
-    while not runs[lines].where(F.col("chars") < min_chars).isEmpty():
-        runs[2 * lines] = _joined(runs[lines], lines, runs[lines])
-        lines *= 2
-    found = [run.where(F.col("later") & (F.col("chars") >= min_chars)).select("doc_id", "line", F.lit(n).alias("lines")) for n, run in runs.items()]
+    ranks = saved(repeated(document_lines(docs, min_chars)), "line-ranks")
+    found = [ranks.where("later and ahead = 1").select("doc_id", "line", F.lit(1).cast("long").alias("lines"))]
+    starts = ranks.where("ahead > 1").select("doc_id", "line", F.col("ahead").alias("lines"))
+    ends = ranks.where("back > 1").select("doc_id", (F.col("line") - F.col("back") + 1).cast("int").alias("line"), F.col("back").alias("lines"))
+    runs, size = starts.unionByName(ends), 1
+    while not runs.isEmpty():
+        ranks, size = _doubled(ranks, size, min_chars), 2 * size
+        first = ranks.select("doc_id", "line", F.col("rank").alias("first"))
+        last = ranks.select("doc_id", F.col("line").alias("_last"), F.col("rank").alias("last"))
+        runs = saved(runs.join(first, ["doc_id", "line"]), "line-runs")
+        named = runs.where(F.col("lines") < 2 * size).withColumn("_last", (F.col("line") + F.col("lines") - size).cast("int")).join(last, ["doc_id", "_last"])
+        named = named.select("doc_id", "line", "lines", F.xxhash64("lines", "first", "last").alias("rank"))
+        found.append(saved(repeated(named).where("later").select("doc_id", "line", "lines"), "line-runs"))
+        runs = runs.where(F.col("lines") >= 2 * size).drop("first")
     return functools.reduce(DataFrame.unionByName, found)
 
 

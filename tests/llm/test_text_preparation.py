@@ -68,7 +68,7 @@ def test_line_runs(docs, rows):
         lines = [] if text is None else text.split("\n")
         gone = [False] * len(lines)
         for i in range(len(lines)):
-            for n in (n for n in (1, 2, 3, 4, 8, 16, 32) if n <= len(lines) - i):
+            for n in range(1, len(lines) - i + 1):
                 run = tuple(lines[i : i + n])
                 if run in seen and len("".join(run)) >= 40:
                     gone[i : i + n] = [True] * n
@@ -93,6 +93,25 @@ def test_ordinary_lines_stay_and_long_runs_of_short_ones_go(spark):
     assert got == dict(texts) | {4: "four"}
 
 
+def test_repeated_runs_of_every_length_go(spark):
+    """Made-up texts of short lines, some blank, against all runs of all lengths."""
+    pick = random.Random(11)
+    parts = [[pick.choice(["", "}", "Home page", "Shops", "News of today", "x" * 25]) for _ in range(pick.randint(4, 14))] for _ in range(6)]
+    texts = {i: [x for part in pick.choices(parts, k=3) for x in (*part, f"line {i}")] for i in range(40)}
+    got = {r.doc_id: r.text for r in line_runs.drop_repeated_lines(spark.createDataFrame([(i, "\n".join(x)) for i, x in texts.items()], "doc_id long, text string")).collect()}
+    seen, want = set(), {}
+    for i, lines in texts.items():
+        gone = set()
+        for start in range(len(lines)):
+            for end in range(start + 1, len(lines) + 1):
+                run = tuple(lines[start:end])
+                if run in seen and len("".join(run)) >= 40:
+                    gone.update(range(start, end))
+                seen.add(run)
+        want[i] = "\n".join(x for k, x in enumerate(lines) if k not in gone)
+    assert got == want
+
+
 def test_passages_are_cut_out_of_the_text_as_it_stands(spark):
     passage = " ".join(f"word{i}" for i in range(30))
     texts = [(1, f"a\n{passage}\n  b"), (2, f"x  y\n\n    {passage} z\n\tend"), (3, f"top {passage}\nbelow"), (4, passage), (5, f"line\n{passage}")]
