@@ -5,10 +5,13 @@ Rotated vectors are split into blocks of dimensions, and each block gets a share
 of that budget in proportion to its variance.  Two such vectors must keep to the
 budget in one block at least, so joining each block by range finds every pair.
 
-Within a block, vectors go to the cell of their nearest pivot, and also to each
-further cell whose border lies within the range.  Large cells are split into
-tasks of bounded size.  Tasks check what they find exactly, in double precision,
-and return counts and the links that hold groups together, never all pairs.
+Vectors are dealt into groups, and each pair of groups meets in one task of
+bounded size, which does this join for all blocks.  Within a block, vectors go to
+the cell of their nearest pivot, and also to each further cell whose border lies
+within the range.  Cells exist only inside a task, so a vector is sent once per
+group, not once per block and cell.  Tasks check what they find exactly, in
+double precision, and return counts and the links that hold groups together,
+never all pairs.
 """
 
 from __future__ import annotations
@@ -26,10 +29,12 @@ from staylens.llm.tables import read_table, saved
 
 COSINE = 0.9
 BLOCKS = 4
-#: Vectors that meet in one task from either side, about.
-TASK_ROWS = 4096
+#: Vectors of a group, about.  Small tables get up to ``SMALL_GROUPS`` groups of at least ``CELL_ROWS``, to keep all tasks busy.
+GROUP_ROWS, SMALL_GROUPS = 65_536, 5
+#: Vectors of a table for each pivot.
+CELL_ROWS = 4096
 #: Vectors that the rotation and the pivots are taken from, and pivots per block, at most.
-SAMPLE_ROWS, PIVOTS = 4096, 256
+SAMPLE_ROWS, PIVOTS = 4096, 8
 #: Coordinates are rounded to this grid before the rotation.  All its sums are then exact in double precision,
 #: so a vector is rotated to the same bits in every task, whatever rows are with it.
 GRID = 2.0**25
@@ -47,7 +52,7 @@ class Subspaces:
         self.blocks = [np.arange(i, len(variance), BLOCKS) for i in range(min(BLOCKS, len(variance)))]
         # A little more than the exact budget, for rounding.
         self.budgets = [2.0 * (1 - COSINE) * variance[b].sum() / variance.sum() + 1e-5 for b in self.blocks]
-        pivots = (unit @ self.axes)[: max(1, min(PIVOTS, rows // TASK_ROWS))]
+        pivots = (unit @ self.axes)[: max(1, min(PIVOTS, rows // CELL_ROWS))]
         self.pivots = [pivots[:, b] for b in self.blocks]
 
     def rotated(self, unit: np.ndarray) -> np.ndarray:
@@ -119,8 +124,9 @@ def _compare(rows: pd.DataFrame, spaces: Subspaces) -> pd.DataFrame:
     square = (part**2).sum(1)
     # The search rounds otherwise than ``within``; this is more than both can be off.
     reach = spaces.budgets[block] + (part.shape[1] + 8) * 2.0**-22
-    for at in range(0, len(owner), 256):
-        some = owner[at : at + 256]
+    step = max(16, 2**20 // max(1, len(guest)))  # so many that a table of distances stays in the processor's cache
+    for at in range(0, len(owner), step):
+        some = owner[at : at + step]
         near = square[some][:, None] - 2 * part[some] @ part[guest].T + square[guest] <= reach
         a, b = np.nonzero(near)
         for cut in range(0, len(a), 100_000):
@@ -139,6 +145,32 @@ def _compare(rows: pd.DataFrame, spaces: Subspaces) -> pd.DataFrame:
     return pd.DataFrame({"a": ids[found], "b": ids[labels[found]], "links": counts[found]})
 
 
+def _deal(rows: pd.DataFrame, spaces: Subspaces) -> dict[tuple[int, int], pd.DataFrame]:
+    """The rows of each cell by block and cell; ``home`` tells whether it is their own."""
+    found = {}
+    rotated = spaces.rotated(_unit(_vectors(rows.vector))) if len(rows) else None
+    for part in range(len(spaces.blocks) if len(rows) else 0):
+        home, others = spaces.cells(rotated, part)
+        for cell in range(others.shape[1]):
+            own = home == cell
+            at = np.flatnonzero(own | others[:, cell])
+            found[part, cell] = rows.iloc[at].assign(part=part, home=own[at])
+    return found
+
+
+def _meet(rows: pd.DataFrame, spaces: Subspaces) -> pd.DataFrame:
+    """Links between two groups of vectors, or within one."""
+    ends = {int(rows.i.iloc[0]), int(rows.j.iloc[0])}
+    sides = [_deal(rows[rows.side == x], spaces) for x in sorted(ends)]
+    found = [pd.DataFrame({"a": [], "b": [], "links": []}, dtype=np.int64)]
+    for one, other in [(sides[0], sides[0])] if len(sides) == 1 else [sides, sides[::-1]]:
+        for cell in one.keys() & other.keys():
+            owners = one[cell][one[cell].home]
+            if len(owners) and len(other[cell]):
+                found.append(_compare(pd.concat([owners.assign(owner=True), other[cell].assign(owner=False)]), spaces))
+    return pd.concat(found)
+
+
 def near_vectors(rows: DataFrame) -> DataFrame:
     """Links and groups of vectors with a cosine of 0.9 or more.
 
@@ -157,23 +189,10 @@ def near_vectors(rows: DataFrame) -> DataFrame:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     spaces = Subspaces(_vectors(distinct.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).toPandas().vector), count)
 
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rotated = spaces.rotated(_unit(_vectors(batch.vector))) if len(batch) else None
-            for part in range(len(spaces.blocks) if len(batch) else 0):
-                home, others = spaces.cells(rotated, part)
-                row, cell = np.nonzero(others)
-                for at, where, own in ((np.arange(len(batch)), home, True), (row, cell, False)):
-                    yield batch.iloc[at].assign(part=part, cell=where, home=own)
-
-    dealt = saved(distinct.mapInPandas(deal, "vector binary, id long, copies long, part int, cell int, home boolean"), "vector-cells")
-    # At most BLOCKS * PIVOTS cells.
-    cells = dealt.groupBy("part", "cell").agg(F.ceil(F.count_if("home") / TASK_ROWS).cast("int").alias("owners"), F.ceil(F.count("id") / TASK_ROWS).cast("int").alias("guests"))
-    split = dealt.join(F.broadcast(cells), ["part", "cell"])
-    pick = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
-    owners = split.where("home").withColumn("i", pick("owners")).withColumn("j", F.explode(F.sequence(F.lit(0), F.col("guests") - 1))).withColumn("owner", F.lit(True))
-    guests = split.where("owners > 0").withColumn("j", pick("guests")).withColumn("i", F.explode(F.sequence(F.lit(0), F.col("owners") - 1))).withColumn("owner", F.lit(False))
-    found = owners.unionByName(guests).groupBy("part", "cell", "i", "j").applyInPandas(lambda x: _compare(x, spaces), "a long, b long, links long")
+    groups = max(-(-count // GROUP_ROWS), min(SMALL_GROUPS, -(-count // CELL_ROWS)))
+    dealt = distinct.withColumn("side", F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    dealt = dealt.select("vector", "id", "copies", "side", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"))
+    found = dealt.groupBy("i", "j").applyInPandas(lambda x: _meet(x, spaces), "a long, b long, links long")
     found = saved(found, "vector-links")
     linked = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     groups = connected_components(found)

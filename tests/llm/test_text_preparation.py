@@ -322,6 +322,17 @@ def test_near_vectors(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in (900, 901, 902))
 
 
+def test_vectors_meet_once_per_group_however_many_cells(spark, monkeypatch):
+    """Made-up vectors in several groups and cells; a huge table has no more cells, so its vectors are not copied more."""
+    monkeypatch.setattr(near_vectors, "CELL_ROWS", 64)
+    draw = np.random.default_rng(9)
+    vectors = (draw.normal(size=(40, 12))[draw.integers(40, size=400)] + draw.normal(size=(400, 12)) * 0.25).astype(np.float32)
+    assert len(near_vectors.Subspaces(vectors, 10**9).pivots[0]) <= 8
+    got = {r.vec_id: r.n_links for r in near_vectors.near_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")).collect()}
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    assert got == dict(enumerate((unit @ unit.T >= 0.9).sum(axis=1) - 1))
+
+
 def test_vectors_at_the_edge_of_a_block_are_linked_once():
     """Pairs that differ in the first block only, by its budget give or take a rounding error."""
     draw = np.random.default_rng(6)
