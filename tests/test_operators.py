@@ -121,6 +121,17 @@ def test_global_rank_is_a_permutation(spark):
     assert max(sizes) - min(sizes) <= 1 and sum(sizes) == 5000
 
 
+def test_split_rows_are_spread_over_tasks(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        sizes = [r["count"] for r in splits.train_test_split(spark.range(80_000), "id", 0.3, 42).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set(setting, before)
+    assert sum(sizes) == 80_000 and max(sizes) < 40_000
+
+
 def test_regression_metrics_example(spark):
     df = spark.createDataFrame([(1.0, 1.0), (2.0, 2.0), (3.0, 5.0)], "actual double, prediction double")
     m = regression_metrics(df).first()
