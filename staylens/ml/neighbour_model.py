@@ -64,10 +64,11 @@ class NearestNeighbourModel(Model, _NeighbourParams, MLWritable, MLReadable):
             labels = F.transform(F.sort_array(F.collect_list(F.struct("rank", "label"))), lambda x: x.label)
             mean = F.aggregate(labels, F.lit(0.0), lambda total, x: total + x) / F.size(labels)
             known = found.groupBy("qid").agg(mean.alias(self.getPredictionCol()))
-            known = asked.join(known, asked["id"] == known["qid"]).select(F.col("features").alias("_features"), self.getPredictionCol())
+            known = asked.join(known.hint("merge"), asked["id"] == known["qid"]).select(F.col("features").alias("_features"), self.getPredictionCol())
         else:
             known = asked.select(F.col("features").alias("_features"), F.lit(None).cast("double").alias(self.getPredictionCol()))
-        return dataset.join(known, features == known["_features"], "left").drop("_features")
+        # Answers grow with the dataset: both joins shuffle them, so that none passes through the driver.
+        return dataset.join(known.hint("merge"), features == known["_features"], "left").drop("_features")
 
     def write(self) -> MLWriter:
         return _ModelWriter(self)

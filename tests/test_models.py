@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
@@ -126,6 +126,15 @@ def test_neighbour_model_predicts_the_mean_of_the_nearest_points(spark, tmp_path
         assert low - 1e-9 <= prediction <= high + 1e-9
 
 
+def test_neighbour_predictions_are_joined_by_shuffle(spark):
+    df = spark.range(300).select("id", array_to_vector(F.array((F.col("id") % 50).cast("double"), (F.col("id") % 7).cast("double"))).alias("features"), (F.col("id") % 90).cast("double").alias("price"))
+    predicted = NearestNeighbourRegressor(labelCol="price").fit(df).transform(df)
+    assert len(predicted.collect()) == 300
+    plan = predicted._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    broadcast = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert "SortMergeJoin" in plan and all("_leaf" in line for line in broadcast)  # one row per leaf may be sent to all
+
+
 def test_error_measures_by_hand(spark):
     pairs = spark.createDataFrame([(1.0, 1.0), (2.0, 2.0), (3.0, 5.0), (0.0, -1.0), (None, 4.0), (7.0, None)], "y double, p double")
     got = pairs.agg(*metrics.error_measures("y", "p")).first()
