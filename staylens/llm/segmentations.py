@@ -35,7 +35,7 @@ ZIPF = 20.0
 #: Weight of a single byte's piece, used where no other piece fits, and a scale per byte that keeps sums in range.
 BYTE_WEIGHT, SCALE = 1e-7, np.exp(3.0)
 #: Bytes of text whose lattices are held at once.
-SLICE_BYTES = 1 << 18
+SLICE_BYTES = 1 << 17
 #: Places in the table of pieces.
 _SLOTS = 1 << 22
 #: Places of the lattice that are looked up at once.
@@ -183,8 +183,9 @@ def draw(lattice: Lattice, kind: np.ndarray, sizes: np.ndarray, text: np.ndarray
     """
     texts = len(keys)
     parts = np.arange(len(kind))
+    place = (parts - np.searchsorted(text, text)).astype(np.uint64)  # in its own text: noise must not depend on the texts around
     noise = lambda turn, of: ta.mix(keys + np.uint64((turn + 1) * int(_STEP) % 2**64))[of]
-    steps = walk(lattice, kind, noise(0, text) + ta.mix(parts.astype(np.uint64)), parts, sizes, np.zeros(len(parts), np.int64), np.zeros(len(parts), np.int64))
+    steps = walk(lattice, kind, noise(0, text) + ta.mix(place), parts, sizes, np.zeros(len(parts), np.int64), np.zeros(len(parts), np.int64))
     value = -np.log(-np.log(_uniform(noise(1, np.arange(texts)))))
     alive, path, own = np.arange(texts), steps, np.ones(len(steps.part), bool)
     rounds, frontier = [], []
@@ -212,7 +213,7 @@ def draw(lattice: Lattice, kind: np.ndarray, sizes: np.ndarray, text: np.ndarray
         mine, rest = mine.pick(open_), rest[open_]
         location = mine.before + np.log(rest)
         bound = value[text[mine.part]]
-        luck = _uniform(noise(turn + 2, text[mine.part]) + ta.mix(mine.part.astype(np.uint64) * np.uint64(1 << 32) + mine.number.astype(np.uint64)))
+        luck = _uniform(noise(turn + 2, text[mine.part]) + ta.mix(place[mine.part] * np.uint64(1 << 32) + mine.number.astype(np.uint64)))
         frontier.append([mine, location - np.log(np.exp(np.clip(location - bound, -700, 700)) - np.log(luck)), np.full(len(rest), turn)])
         # The best open set of each text is where its next path leaves an earlier one.
         every = Steps(*(np.concatenate(x) for x in zip(*(f[0] for f in frontier), strict=True)))
@@ -240,7 +241,7 @@ def draw(lattice: Lattice, kind: np.ndarray, sizes: np.ndarray, text: np.ndarray
         later = np.flatnonzero(parts > np.where(at_part[text] >= 0, at_part[text], len(parts)))
         start = np.concatenate([leave.part, later])
         none = np.zeros(len(later), np.int64)
-        fresh = walk(lattice, kind, noise(turn + 100, text) + ta.mix(parts.astype(np.uint64)), start, np.concatenate([leave.left, sizes[later]]), np.concatenate([leave.number, none]), np.concatenate([leave.barred, none]))
+        fresh = walk(lattice, kind, noise(turn + 100, text) + ta.mix(place), start, np.concatenate([leave.left, sizes[later]]), np.concatenate([leave.number, none]), np.concatenate([leave.barred, none]))
         own = np.concatenate([np.zeros(sum(len(x.part) for x in old), bool), np.ones(len(fresh.part), bool)])
         path = Steps(*(np.concatenate(x) for x in zip(*old, fresh, strict=True)))
     return rounds
@@ -273,27 +274,31 @@ def sample_segmentations(docs: DataFrame, model: str | None = None, samples: int
     """
     path = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
+    def draws(piece: ta.TextSlice, doc_ids: pa.Array, words: Vocabulary) -> Iterator[pa.RecordBatch]:
+        """Results of one slice; its lattice is freed before the next one is built."""
+        data, text, first, sizes = word_parts(piece)
+        _, at, kind = np.unique(ta.span_hashes(data, first, first + sizes - 1), return_index=True, return_inverse=True)
+        order = np.argsort(-sizes[at], kind="stable")
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        at = at[order]
+        lattice = build_lattice(data, first[at] + sizes[at] - 1, sizes[at], words)
+        ids = doc_ids.slice(piece.first, len(piece.starts))
+        keys = ta.mix(ids.to_numpy().astype(np.uint64))
+        rounds = draw(lattice, place[kind], sizes, text, keys, samples)
+        for number, (alive, log_prob, _, steps) in enumerate(rounds[:-1]):
+            edge = np.full(len(keys), -np.inf)
+            edge[rounds[-1][0]] = rounds[-1][2]
+            inclusion = -np.expm1(-np.exp(np.clip(log_prob - edge[alive], -700, 700)))
+            counts = np.bincount(text[steps.part], minlength=len(keys))[alive]
+            pieces = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), pa.array(steps.piece.astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(alive)), pa.array(np.full(len(alive), number, np.int32)), pieces, pa.array(log_prob), pa.array(inclusion)], ["doc_id", "sample", "ids", "log_prob", "inclusion"])
+
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(path)
         for batch in batches:
             for piece in ta.text_slices(batch["text"], SLICE_BYTES):
-                data, text, first, sizes = word_parts(piece)
-                _, at, kind = np.unique(ta.span_hashes(data, first, first + sizes - 1), return_index=True, return_inverse=True)
-                order = np.argsort(-sizes[at], kind="stable")
-                place = np.empty(len(order), np.int64)
-                place[order] = np.arange(len(order))
-                at = at[order]
-                lattice = build_lattice(data, first[at] + sizes[at] - 1, sizes[at], words)
-                ids = batch["doc_id"].slice(piece.first, len(piece.starts))
-                keys = ta.mix(ids.to_numpy().astype(np.uint64))
-                rounds = draw(lattice, place[kind], sizes, text, keys, samples)
-                for number, (alive, log_prob, _, steps) in enumerate(rounds[:-1]):
-                    edge = np.full(len(keys), -np.inf)
-                    edge[rounds[-1][0]] = rounds[-1][2]
-                    inclusion = -np.expm1(-np.exp(np.clip(log_prob - edge[alive], -700, 700)))
-                    counts = np.bincount(text[steps.part], minlength=len(keys))[alive]
-                    pieces = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), pa.array(steps.piece.astype(np.int32)))
-                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(alive)), pa.array(np.full(len(alive), number, np.int32)), pieces, pa.array(log_prob), pa.array(inclusion)], ["doc_id", "sample", "ids", "log_prob", "inclusion"])
+                yield from draws(piece, batch["doc_id"], words)
 
     return docs.select("doc_id", "text").mapInArrow(sample, "doc_id long, sample int, ids array<int>, log_prob double, inclusion double")
 

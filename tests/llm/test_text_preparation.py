@@ -215,6 +215,13 @@ def test_segmentations_decode_to_the_text(docs, rows):
     assert found.where("inclusion < 0 or inclusion > 1 or log_prob > 1e-6").isEmpty()
 
 
+def test_segmentations_do_not_depend_on_the_texts_around(spark, docs, monkeypatch):
+    draws = lambda rows: {(r.doc_id, r.sample): r.ids for r in segmentations.sample_segmentations(rows).collect()}
+    together = draws(docs.coalesce(1))
+    monkeypatch.setattr(segmentations, "SLICE_BYTES", 256)
+    assert draws(docs.repartition(5)) == together
+
+
 def test_document_segmentations_tell_what_they_decode_to(spark, docs, rows, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     want = {r[0]: hashlib.sha256((r[1] or "").encode()).hexdigest() for r in rows}
