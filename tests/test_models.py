@@ -165,6 +165,23 @@ def test_validation_prices_stay_out_of_their_own_features(spark):
     assert board.rank == 1 and board.mae >= 0
 
 
+def test_concurrent_fits_read_few_large_tasks(spark):
+    """Made-up listings in many small pieces: a fit does not start a task for each of them."""
+    pieces = []
+
+    class Watched:
+        def copy(self):
+            return self
+
+        def fit(self, data):
+            pieces.append(data.rdd.getNumPartitions())
+            return selection.candidate_models()["ols"].fit(data)
+
+    rows = spark.range(0, 400, 1, 40).selectExpr("id", "concat('area ', id % 4) area", "double(id % 7) nights", "double(id % 11) price", "int(id % 2) fold")
+    board = selection.compare_models(rows, ["area"], ["nights"], "price", models={"ols": Watched()}).first()
+    assert pieces == [1, 1] and board.mae > 0
+
+
 def test_second_call_loads_the_stored_model_and_changed_listings_get_a_new_one(spark, tiny, monkeypatch):
     some = {name: selection.candidate_models()[name] for name in ("ols", "mean_baseline")}
     monkeypatch.setattr(selection, "candidate_models", lambda label="price": some)
