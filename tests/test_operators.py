@@ -252,3 +252,10 @@ def test_distinct_rows_by_key_keep_tasks_small(spark):
     kept = distinct_rows(twice, "listing_id", task_rows=200)
     sizes = kept.groupBy(F.spark_partition_id()).count().collect()
     assert sum(x["count"] for x in sizes) == 2000 and max(x["count"] for x in sizes) < 300
+
+
+def test_distinct_rows_by_key_are_written_without_sorting(spark):
+    """Made-up rows, each twice: more than 200 parts would make the tasks that read them hold all their rows."""
+    twice = spark.range(4000).select((F.col("id") % 1000).alias("listing_id"), (F.col("id") % 2000).alias("day"))
+    kept = distinct_rows(twice, "listing_id", task_rows=2)
+    assert kept.rdd.getNumPartitions() == 200 and kept.count() == 2000
