@@ -5,15 +5,18 @@ The calendar feed re-delivers rows as exact copies; rows equal in
 shuffled once, by listing, into parts of bounded size (see ``distinct_rows``);
 copies are dropped there, and what a report sums up per listing is summed up
 in the same tasks.
+
+A job that makes several reports shuffles the calendar once: it keeps
+``counted_days`` and passes them as ``days``, if no day has two versions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from staylens.operators.cleaning import distinct_rows
+from staylens.operators.cleaning import distinct_rows, spread_by_key
 from staylens.sources import tables
 
 CALENDAR_KEY = ["listing_id", "date"]
@@ -31,14 +34,28 @@ def distinct_calendar(calendar: DataFrame, *columns: str) -> DataFrame:
     return distinct_rows(calendar, "listing_id")
 
 
+def counted_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The distinct rows of the calendar with their number of ``copies``, each listing's in one part."""
+    calendar = tables.calendar(spark, base_dir)
+    return spread_by_key(calendar, "listing_id").groupBy(*calendar.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def _days(spark: SparkSession, base_dir: str, days: DataFrame | None, where: Column | None, *columns: str) -> DataFrame:
+    """Distinct days that meet ``where``: from ``days``, which has each (listing_id, date) once, or else from the table."""
+    cal = tables.calendar(spark, base_dir) if days is None else days
+    if where is not None:
+        cal = cal.where(where)
+    return distinct_calendar(cal, *columns) if days is None else cal.select(*CALENDAR_KEY, *columns)
+
+
 def weekday_name(date_col: str = "date"):
     """Full English day name (Monday … Sunday)."""
     return F.date_format(F.col(date_col), "EEEE")
 
 
-def calendar_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
+def calendar_enrich(spark: SparkSession, base_dir: str, days: DataFrame | None = None) -> DataFrame:
     """Every distinct calendar day with its listing's price, capacity and area."""
-    cal = distinct_calendar(tables.calendar(spark, base_dir), "available", "price")
+    cal = _days(spark, base_dir, days, None, "available", "price")
     lst = tables.listings(spark, base_dir).select(
         F.col("id").alias("listing_id"), F.col("price").alias("price_y"), "accommodates", "neighbourhood"
     )
@@ -47,26 +64,28 @@ def calendar_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def daily_availability(spark: SparkSession, base_dir: str) -> DataFrame:
+def daily_availability(spark: SparkSession, base_dir: str, days: DataFrame | None = None) -> DataFrame:
     """Listings open for booking per day; a re-delivered copy counts once."""
-    cal = tables.calendar(spark, base_dir).where(F.col("available") == "t")
+    cal = _days(spark, base_dir, days, F.col("available") == "t", "available")
     return (
         cal.groupBy("date")
-        .agg(F.countDistinct("listing_id").alias("available"))
+        .agg(F.count("listing_id").alias("available"))
         .withColumn("weekday", weekday_name())
         .orderBy("date")
     )
 
 
-def daily_mean_price(spark: SparkSession, base_dir: str, guests: int = 2) -> DataFrame:
+def daily_mean_price(spark: SparkSession, base_dir: str, guests: int = 2, days: DataFrame | None = None) -> DataFrame:
     """Mean asked price per day of available ``guests``-guest listings, truncated.
 
     The listing filter is a semi-join, so the calendar never carries listing
     columns; the planner broadcasts the listing side when it is small.
     """
-    cal = tables.calendar(spark, base_dir).where(F.col("available") == "t")
+    cal = (tables.calendar(spark, base_dir) if days is None else days).where(F.col("available") == "t")
     sized = tables.listings(spark, base_dir).where(F.col("accommodates") == guests).select(F.col("id").alias("listing_id"))
-    rows = distinct_calendar(cal.join(sized, "listing_id", "left_semi"), "price")
+    rows = cal.join(sized, "listing_id", "left_semi")
+    if days is None:
+        rows = distinct_calendar(rows, "price")
     return (
         rows.groupBy("date")
         .agg(F.avg("price").cast("long").alias("mean_price"), F.count(F.lit(1)).alias("rows"))
@@ -75,14 +94,14 @@ def daily_mean_price(spark: SparkSession, base_dir: str, guests: int = 2) -> Dat
     )
 
 
-def area_monthly_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
+def area_monthly_occupancy(spark: SparkSession, base_dir: str, days: DataFrame | None = None) -> DataFrame:
     """Booked share of listing-days per area and month of the forward calendar.
 
     Days are counted per listing and month before the join to areas, so the
     join carries one row per listing-month instead of one per listing-day.
     """
-    cal = tables.calendar(spark, base_dir).where(F.col("available").isin("t", "f"))
-    per_listing = distinct_calendar(cal, "available").groupBy("listing_id", F.trunc("date", "month").alias("month")).agg(
+    cal = _days(spark, base_dir, days, F.col("available").isin("t", "f"), "available")
+    per_listing = cal.groupBy("listing_id", F.trunc("date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("listing_days"),
         F.count(F.when(F.col("available") == "f", 1)).alias("booked_days"),
     )
@@ -95,9 +114,9 @@ def area_monthly_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def listing_availability_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def listing_availability_summary(spark: SparkSession, base_dir: str, days: DataFrame | None = None) -> DataFrame:
     """Per listing: open and closed days, next open day, mean asked price when open."""
-    cal = distinct_calendar(tables.calendar(spark, base_dir), "available", "price")
+    cal = _days(spark, base_dir, days, None, "available", "price")
     is_open = F.col("available") == "t"
     return cal.groupBy("listing_id").agg(
         F.count(F.when(is_open, 1)).alias("open_days"),
@@ -107,20 +126,19 @@ def listing_availability_summary(spark: SparkSession, base_dir: str) -> DataFram
     )
 
 
-def weekday_price_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+def weekday_price_profile(spark: SparkSession, base_dir: str, days: DataFrame | None = None) -> DataFrame:
     """Mean asked price of open days by weekday (the weekend premium)."""
-    cal = tables.calendar(spark, base_dir).where((F.col("available") == "t") & F.col("price").isNotNull())
+    cal = _days(spark, base_dir, days, (F.col("available") == "t") & F.col("price").isNotNull(), "price")
     return (
-        distinct_calendar(cal, "price")
-        .groupBy(weekday_name().alias("weekday"))
+        cal.groupBy(weekday_name().alias("weekday"))
         .agg(F.count(F.lit(1)).alias("days"), F.avg("price").alias("mean_price"))
     )
 
 
-def calendar_price_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+def calendar_price_gap(spark: SparkSession, base_dir: str, days: DataFrame | None = None) -> DataFrame:
     """Advertised listing price against its mean calendar price (stale or wrong prices)."""
-    cal = tables.calendar(spark, base_dir).where(F.col("price").isNotNull())
-    means = distinct_calendar(cal, "price").groupBy("listing_id").agg(F.avg("price").alias("calendar_mean"))
+    cal = _days(spark, base_dir, days, F.col("price").isNotNull(), "price")
+    means = cal.groupBy("listing_id").agg(F.avg("price").alias("calendar_mean"))
     lst = tables.listings(spark, base_dir).where(F.col("price").isNotNull()).select(
         F.col("id").alias("listing_id"), F.col("price").alias("listing_price")
     )
@@ -133,7 +151,7 @@ def calendar_price_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def seasonal_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
+def seasonal_price_index(spark: SparkSession, base_dir: str, days: DataFrame | None = None) -> DataFrame:
     """Seasonality of asked prices: mean open-day price per area and month against the area's year.
 
     One row per (neighbourhood, month) with open, priced days: ``open_days``,
@@ -145,8 +163,8 @@ def seasonal_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
     join carries one row per listing-month; the area-year means come from a
     window over the small (area × month) table.
     """
-    cal = tables.calendar(spark, base_dir).where((F.col("available") == "t") & F.col("price").isNotNull())
-    per_listing = distinct_calendar(cal, "price").groupBy("listing_id", F.trunc("date", "month").alias("month")).agg(
+    cal = _days(spark, base_dir, days, (F.col("available") == "t") & F.col("price").isNotNull(), "price")
+    per_listing = cal.groupBy("listing_id", F.trunc("date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("open_days"), F.sum("price").alias("price_sum")
     )
     areas = tables.listings(spark, base_dir).select(F.col("id").alias("listing_id"), "neighbourhood")

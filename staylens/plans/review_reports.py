@@ -36,19 +36,18 @@ def review_count_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("listing_id", "reported", "delivered", (F.col("reported") - F.col("delivered")).alias("difference"))
 
 
-def _delivery_counts(df: DataFrame, key: list[str], name: str) -> DataFrame:
-    """Copies and conflicting keys of one feed.
+def _row_copies(df: DataFrame) -> DataFrame:
+    """Distinct rows with their number of copies.
 
-    Copies are counted per distinct row first; that aggregate combines
-    map-side, so a row delivered many times reaches the shuffle at most once
-    per task.  Versions per key are then counted from the distinct rows.
+    The aggregate combines map-side, so a row delivered many times reaches the
+    shuffle at most once per task.
     """
-    versions = (
-        df.groupBy(*df.columns)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .groupBy(*key)
-        .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("versions"))
-    )
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def _delivery_counts(counted: DataFrame, key: list[str], name: str) -> DataFrame:
+    """Copies and conflicting keys of one feed, from its distinct rows with their ``copies``."""
+    versions = counted.groupBy(*key).agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("versions"))
     return versions.agg(
         F.lit(name).alias("table_name"),
         F.sum("rows").cast("long").alias("rows"),
@@ -58,10 +57,13 @@ def _delivery_counts(df: DataFrame, key: list[str], name: str) -> DataFrame:
     )
 
 
-def duplicate_delivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Row counts, exact copies and conflicting keys of the calendar and review feeds."""
-    cal = _delivery_counts(tables.calendar(spark, base_dir), CALENDAR_KEY, "calendar")
-    rev = _delivery_counts(tables.reviews(spark, base_dir), ["review_id"], "reviews")
+def duplicate_delivery_report(spark: SparkSession, base_dir: str, days: DataFrame | None = None) -> DataFrame:
+    """Row counts, exact copies and conflicting keys of the calendar and review feeds.
+
+    ``days`` are the calendar's ``counted_days``, if they are at hand.
+    """
+    cal = _delivery_counts(_row_copies(tables.calendar(spark, base_dir)) if days is None else days, CALENDAR_KEY, "calendar")
+    rev = _delivery_counts(_row_copies(tables.reviews(spark, base_dir)), ["review_id"], "reviews")
     return cal.unionByName(rev)
 
 

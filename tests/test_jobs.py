@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck, duck_rows, spark_rows
-from staylens.plans import reference_sql
+from staylens.plans import calendar_reports, reference_sql
 from staylens.sources import ingest, tables
 from staylens.sources.schemas import REVIEWS
 from staylens.streaming import calendar_latest, review_languages
@@ -109,6 +109,28 @@ def tables_written(spark, base):
     return market_report_refresh(spark, base, tempfile.mkdtemp(prefix="run-")).collect()
 
 
+@pytest.mark.parametrize("versions", [1, 2])
+def test_refresh_shuffles_the_calendar_once_and_reports_stay_the_same(spark, tiny, tmp_path, monkeypatch, versions):
+    from staylens.plans import batch
+
+    base, out = str(tmp_path / "market"), str(tmp_path / "out")
+    for name in ("listings", "reviews", "calendar"):
+        tables.read_table(spark, tiny, name).write.parquet(f"{base}/{name}.parquet")
+    if versions > 1:  # made-up second versions of some days, which the tables don't promise to be free of
+        other = tables.calendar(spark, tiny).limit(50).withColumn("price", F.coalesce("price", F.lit(1.0)) + 7).withColumn("available", F.lit("t"))
+        other.write.mode("append").parquet(f"{base}/calendar.parquet")
+    names = ["daily_availability", "area_monthly_occupancy", "calendar_price_gap", "duplicate_delivery_report"]
+    reports = {name: batch.DASHBOARD_REPORTS[name] for name in names}
+    scans = []
+    monkeypatch.setattr(batch, "DASHBOARD_REPORTS", reports)
+    spread = calendar_reports.distinct_rows
+    monkeypatch.setattr(calendar_reports, "distinct_rows", lambda *args: scans.append(args) or spread(*args))
+    batch.market_report_refresh(spark, base, out).collect()
+    assert bool(scans) == (versions > 1)
+    for name, (report, _) in reports.items():
+        assert_same_rows(spark_rows(spark.read.parquet(f"{out}/{name}")), spark_rows(report(spark, base)))
+
+
 @pytest.mark.parametrize("name", ["review_sentiment_report"])
 def test_review_sentiment_report_writes_tables(spark, sf001, name):
     from staylens.plans.text_reports import review_sentiment_report
